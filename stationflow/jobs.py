@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import core
+from stationflow.plans import analytics, core
 from stationflow.sources.tables import load_table
 
 
@@ -45,3 +45,88 @@ def hourly_weather_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the hourly weather of its station's grid cell."""
     return core.readings_with_weather(snapshots(spark, data_dir))
+
+
+def station_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, mean/min/max bikes and mean docks per station and hour."""
+    return analytics.station_hourly_availability(snapshots(spark, data_dir))
+
+
+def station_daily_empty_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily empty and full shares per station."""
+    return analytics.station_daily_empty_full(snapshots(spark, data_dir))
+
+
+def top_empty_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the ten stations most often empty."""
+    return analytics.top_empty_stations(snapshots(spark, data_dir))
+
+
+def station_bike_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes taken and returned per station and day."""
+    return analytics.station_bike_flows(snapshots(spark, data_dir))
+
+
+def top_flow_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the ten busiest stations."""
+    return analytics.top_flow_stations(snapshots(spark, data_dir))
+
+
+def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting gaps longer than an hour."""
+    return analytics.reading_gaps(snapshots(spark, data_dir))
+
+
+def station_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last reading time per station."""
+    return analytics.station_first_last_seen(snapshots(spark, data_dir))
+
+
+def network_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network-wide bikes and docks per hour."""
+    return analytics.network_hourly_status(snapshots(spark, data_dir))
+
+
+def cell_hourly_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes per grid cell and hour."""
+    return analytics.cell_hourly_bikes(snapshots(spark, data_dir))
+
+
+def station_empty_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per station and day spent empty."""
+    return analytics.station_empty_minutes(snapshots(spark, data_dir))
+
+
+def station_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean occupancy per station and hour of the day."""
+    return analytics.station_occupancy_profile(snapshots(spark, data_dir))
+
+
+def grid_cell_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations and docks per grid cell."""
+    return analytics.grid_cell_station_counts(snapshots(spark, data_dir))
+
+
+def daily_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, stations and negative-dock readings per day."""
+    return analytics.daily_load_summary(snapshots(spark, data_dir))
+
+
+def occupancy_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of bikes with temperature and rain per station."""
+    return analytics.occupancy_weather_correlation(snapshots(spark, data_dir))
+
+
+def overfull_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with more bikes than capacity."""
+    return analytics.overfull_readings(snapshots(spark, data_dir))
+
+
+def capacity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose capacity differs from the station table."""
+    return analytics.capacity_mismatches(snapshots(spark, data_dir))
+
+
+def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather per grid cell from the hourly weather table."""
+    return analytics.weather_daily_summary(core.hourly_weather(snapshots(spark, data_dir)))

@@ -134,7 +134,9 @@ def timed_readings(raw: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
     a following per-station sequence operator bucketed the same way reuses it,
     and a station that sends a large share of rows is spread over its buckets.
     """
-    rows = reading_rows(raw).where(F.col("ts_ms").isNotNull())
+    # station_id is never null (its cast fails instead); stating it keeps the
+    # plans of both branches of a sequence operator identical, so they share a shuffle.
+    rows = reading_rows(raw).where(F.col("ts_ms").isNotNull() & F.col("station_id").isNotNull())
     rows = rows.withColumn("bucket", floor_ms(F.col("ts_ms"), bucket_ms))
     first = keep_first_clustered(rows, ["station_id", "bucket"], ["ts_ms"], [ORDER_COLUMN])
     return first.select(*READING_COLUMNS, "ts_ms", "bucket")
