@@ -7,9 +7,12 @@ inputs and compose the library's DataFrame functions; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import analytics, core
+from stationflow.plans import analytics, core, lookups, quality, repair, sketches
+from stationflow.session import scratch_path
 from stationflow.sources.tables import load_table
 
 
@@ -130,3 +133,100 @@ def capacity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather per grid cell from the hourly weather table."""
     return analytics.weather_daily_summary(core.hourly_weather(snapshots(spark, data_dir)))
+
+
+def snapshot_cast_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw id, capacity and bike values that cannot become integers."""
+    return quality.snapshot_cast_check(snapshots(spark, data_dir))
+
+
+def snapshot_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required raw columns with their types and a status."""
+    from stationflow.sources.raw import schema_report
+    return schema_report(spark, snapshots(spark, data_dir).schema)
+
+
+def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports sent more than once, with their number of versions."""
+    return quality.duplicate_report(snapshots(spark, data_dir))
+
+
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and repeated keys per delivery."""
+    return quality.delivery_report(snapshots(spark, data_dir), load_table(spark, data_dir, "snapshot_batches"))
+
+
+def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports delivered after a newer report of the same station."""
+    return quality.late_rows_report(snapshots(spark, data_dir))
+
+
+def station_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations opened or retired since the stored station table."""
+    return quality.station_roster_changes(snapshots(spark, data_dir), load_table(spark, data_dir, "prior_station"))
+
+
+def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each station's name, position and capacity."""
+    return quality.station_history(snapshots(spark, data_dir))
+
+
+def releve_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or incomplete reading keys across stored and new rows."""
+    return quality.releve_key_violations(snapshots(spark, data_dir), load_table(spark, data_dir, "prior_releve"))
+
+
+def meteo_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or incomplete weather keys across stored and new rows."""
+    return quality.meteo_key_violations(snapshots(spark, data_dir), load_table(spark, data_dir, "prior_meteo"))
+
+
+def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings whose station leaves the replaced station table."""
+    return quality.orphan_readings(snapshots(spark, data_dir), load_table(spark, data_dir, "prior_releve"))
+
+
+def column_bound_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values over the column limits of the relational tables."""
+    return quality.column_bound_violations(snapshots(spark, data_dir))
+
+
+def load_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored fact rows per load run, with keys repeated from earlier runs."""
+    return repair.load_runs_report(load_table(spark, data_dir, "prior_releve"),
+                                   load_table(spark, data_dir, "prior_meteo"))
+
+
+def approx_distinct_stations_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct stations per hour."""
+    return sketches.approx_distinct_stations_hourly(snapshots(spark, data_dir))
+
+
+def approx_bikes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of bikes per station."""
+    return sketches.approx_bikes_quantiles(snapshots(spark, data_dir))
+
+
+def approx_heavy_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations sending more than 5 % of raw rows."""
+    return sketches.approx_heavy_stations(snapshots(spark, data_dir))
+
+
+def station_availability_asof(spark: SparkSession, data_dir: str,
+                              at: dt.datetime = dt.datetime(2025, 3, 15, 8, 0, 0)) -> DataFrame:
+    """Each station's last reading at or before an instant."""
+    return lookups.availability_asof(snapshots(spark, data_dir), at)
+
+
+def station_by_code(spark: SparkSession, data_dir: str, code: str = "99001") -> DataFrame:
+    """Store the station table sorted by code, then look one code up."""
+    path = scratch_path(spark, "station-by-code")
+    lookups.write_stations_by_code(core.station_dimension(snapshots(spark, data_dir)), path)
+    return lookups.station_by_code(spark, path, code)
+
+
+def latest_readings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Store readings laid out by day, then return each station's newest k."""
+    path = scratch_path(spark, "readings-by-day")
+    lookups.write_readings_by_day(core.availability_readings(snapshots(spark, data_dir), keep_ms=True), path)
+    return lookups.latest_readings(spark.read.parquet(path), k)
