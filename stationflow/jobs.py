@@ -11,9 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import analytics, core, lookups, quality, repair, sketches
-from stationflow.session import scratch_path
-from stationflow.sources.tables import load_table
+from stationflow.plans import analytics, core, loads, lookups, quality, repair, sketches
+from stationflow.session import fresh_name, scratch_path
+from stationflow.sinks.catalog import CatalogSink
+from stationflow.sources.raw import land_once, read_raw
+from stationflow.sources.tables import load_table, table_path
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,3 +232,63 @@ def latest_readings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
     path = scratch_path(spark, "readings-by-day")
     lookups.write_readings_by_day(core.availability_readings(snapshots(spark, data_dir), keep_ms=True), path)
     return lookups.latest_readings(spark.read.parquet(path), k)
+
+
+def _fresh_sink(spark: SparkSession, purpose: str) -> CatalogSink:
+    """A catalog namespace of its own on the session's shared storage."""
+    return CatalogSink(spark, fresh_name(purpose), location=scratch_path(spark, purpose))
+
+
+def land_raw_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw snapshot file at a fresh landing location and read the landed copy."""
+    landing = scratch_path(spark, "landing")
+    land_once(snapshots(spark, data_dir), landing)
+    return read_raw(spark, landing)
+
+
+def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, validate and load the three tables into a new namespace; rows written per table."""
+    raw = loads.open_raw(spark, table_path(data_dir, "snapshots"), scratch_path(spark, "landing"))
+    return loads.historical_load(raw, _fresh_sink(spark, "historical"))
+
+
+def strict_historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Historical load that writes only when every integrity check passes."""
+    raw = loads.open_raw(spark, table_path(data_dir, "snapshots"))
+    return loads.strict_historical_load(raw, _fresh_sink(spark, "strict"))
+
+
+def saved_station_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables, then count the saved station table by its three-part name."""
+    sink = _fresh_sink(spark, "notebook")
+    loads.historical_load(loads.open_raw(spark, table_path(data_dir, "snapshots")), sink)
+    return spark.sql(f"SELECT COUNT(*) AS n FROM {sink.qualified('station')}")
+
+
+def _incremental_sink(spark: SparkSession, data_dir: str) -> tuple[CatalogSink, DataFrame]:
+    sink = _fresh_sink(spark, "incremental")
+    loads.adopt_tables(sink, load_table(spark, data_dir, "prior_station"),
+                       load_table(spark, data_dir, "prior_releve"), load_table(spark, data_dir, "prior_meteo"))
+    deliveries = loads.deliveries_of(snapshots(spark, data_dir), load_table(spark, data_dir, "snapshot_batches"))
+    report = loads.incremental_load(deliveries, sink)
+    return sink, report
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the raw file and each later delivery on top of the earlier load's tables."""
+    return _incremental_sink(spark, data_dir)[1]
+
+
+def incremental_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station table after the incremental load."""
+    return _incremental_sink(spark, data_dir)[0].table("station")
+
+
+def incremental_meteo_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly weather table after the incremental load, without load times."""
+    return _incremental_sink(spark, data_dir)[0].table("meteo").drop("inserted_at")
+
+
+def incremental_releve_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings table after the incremental load, without load times."""
+    return _incremental_sink(spark, data_dir)[0].table("releve").drop("inserted_at")
