@@ -72,7 +72,10 @@ class CatalogSink:
             self.spark.sql(create_table_sql(self.qualified(spec.name), spec, self.fmt))
 
     def table(self, table_name: str) -> DataFrame:
-        return self.spark.table(self.qualified(table_name))
+        """The stored table as it is now, including writes made from other sessions."""
+        target = self.qualified(table_name)
+        self.spark.catalog.refreshTable(target)
+        return self.spark.table(target)
 
     def _stamp(self, df: DataFrame, spec: TableSpec) -> DataFrame:
         if not spec.stamped or "inserted_at" in df.columns:
@@ -95,4 +98,5 @@ class CatalogSink:
         observation = Observation(f"rows_{table_name}")
         observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
         observed.write.insertInto(target, overwrite=(mode == "overwrite"))
+        self.spark.catalog.refreshTable(target)
         return int(observation.get["rows"])

@@ -1 +1 @@
-
+"""Structured Streaming jobs that keep the stored tables up to date from arriving deliveries."""
