@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.plans import analytics, core, loads, lookups, quality, repair, sketches
 from stationflow.session import fresh_name, scratch_path
+from stationflow.sinks import jdbc
 from stationflow.sinks.catalog import CatalogSink
 from stationflow.sources.raw import land_once, read_raw
 from stationflow.sources.tables import load_table, table_path
+from stationflow.tables import RELEVE_SPEC
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,3 +294,15 @@ def incremental_meteo_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_releve_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table after the incremental load, without load times."""
     return _incremental_sink(spark, data_dir)[0].table("releve").drop("inserted_at")
+
+
+def jdbc_batch_insert(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Insert the readings table into an empty relational table and read it back.
+
+    Without ``url`` the job uses an in-memory database private to this
+    Spark process.
+    """
+    db = jdbc.JdbcDatabase(spark, url or f"jdbc:derby:memory:{fresh_name('stationflow')};create=true")
+    db.execute(jdbc.create_table_ddl(RELEVE_SPEC, primary_key=False))
+    jdbc.batch_insert(db, core.availability_readings(snapshots(spark, data_dir)), "releve")
+    return jdbc.without_load_time(db.read("releve"))
