@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import analytics, core, loads, lookups, quality, repair, sketches
+from stationflow.plans import analytics, core, forecast, loads, lookups, network, quality, repair, sketches
 from stationflow.session import fresh_name, scratch_path
 from stationflow.sinks import jdbc
 from stationflow.sinks.catalog import CatalogSink
@@ -306,3 +306,18 @@ def jdbc_batch_insert(spark: SparkSession, data_dir: str, url: str | None = None
     db.execute(jdbc.create_table_ddl(RELEVE_SPEC, primary_key=False))
     jdbc.batch_insert(db, core.availability_readings(snapshots(spark, data_dir)), "releve")
     return jdbc.without_load_time(db.read("releve"))
+
+
+def station_proximity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of stations linked by hops of at most 200 metres."""
+    return network.station_proximity_clusters(snapshots(spark, data_dir))
+
+
+def availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-ahead forecast of available bikes per station for the last week of March 2025."""
+    return forecast.availability_forecast(snapshots(spark, data_dir))
+
+
+def empty_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each station runs empty within the next hour, per hour of the last week."""
+    return forecast.empty_risk_classifier(snapshots(spark, data_dir))
