@@ -241,6 +241,10 @@ def _fresh_sink(spark: SparkSession, purpose: str) -> CatalogSink:
     return CatalogSink(spark, fresh_name(purpose), location=scratch_path(spark, purpose))
 
 
+# Reference SQL (DuckDB) for the landed copy: every raw row once, all columns unchanged.
+LAND_RAW_ONCE_SQL = "SELECT * FROM snapshots"
+
+
 def land_raw_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw snapshot file at a fresh landing location and read the landed copy."""
     landing = scratch_path(spark, "landing")
@@ -321,3 +325,21 @@ def availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each station runs empty within the next hour, per hour of the last week."""
     return forecast.empty_risk_classifier(snapshots(spark, data_dir))
+
+
+def _repaired(spark: SparkSession, data_dir: str, table_name: str, repair_rows) -> DataFrame:
+    sink = _fresh_sink(spark, "repair")
+    loads.adopt_tables(sink, load_table(spark, data_dir, "prior_station"),
+                       load_table(spark, data_dir, "prior_releve"), load_table(spark, data_dir, "prior_meteo"))
+    repair.replace_table(sink, table_name, repair_rows(sink.table(table_name)))
+    return sink.table(table_name)
+
+
+def releve_dedup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a readings table loaded twice by one row per station and instant, the earliest loaded."""
+    return _repaired(spark, data_dir, "releve", repair.releve_dedup_repair)
+
+
+def meteo_dedup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a weather table loaded twice by one row per cell and hour, the earliest loaded."""
+    return _repaired(spark, data_dir, "meteo", repair.meteo_dedup_repair)

@@ -444,3 +444,28 @@ FROM r LEFT JOIN cells USING (station_id)
 LEFT JOIN w ON w.lat_zone = cells.lat_zone AND w.lon_zone = cells.lon_zone
            AND w.meteo_time = date_trunc('hour', r.releve_time)
 """
+
+OCCUPANCY_WEATHER_CORRELATION_SQL = _READINGS + """,
+w AS (
+  SELECT round_even(CASE WHEN isnan(lat) THEN NULL ELSE lat END * 100, 0) / 100 AS lat_zone,
+         round_even(CASE WHEN isnan(lon) THEN NULL ELSE lon END * 100, 0) / 100 AS lon_zone,
+         date_trunc('hour', epoch_ms(ts_utc)) AS meteo_time,
+         temp_C AS temperature, precip_mm AS precipitation
+  FROM snapshots
+  QUALIFY row_number() OVER (PARTITION BY lat_zone, lon_zone, meteo_time ORDER BY src_order) = 1
+),
+j AS (
+  SELECT r.station_id, CAST(r.num_bikes_available AS DOUBLE) AS b, w.temperature AS t, w.precipitation AS p
+  FROM r LEFT JOIN cells USING (station_id)
+  LEFT JOIN w ON w.lat_zone = cells.lat_zone AND w.lon_zone = cells.lon_zone
+             AND w.meteo_time = date_trunc('hour', r.releve_time)
+)
+SELECT station_id,
+       count(t) AS pairs_temp,
+       CASE WHEN count(t) >= 2 AND var_pop(t) > 0 AND var_pop(CASE WHEN t IS NOT NULL THEN b END) > 0
+            THEN corr(b, t) END AS corr_temp,
+       count(p) AS pairs_rain,
+       CASE WHEN count(p) >= 2 AND var_pop(p) > 0 AND var_pop(CASE WHEN p IS NOT NULL THEN b END) > 0
+            THEN corr(b, p) END AS corr_rain
+FROM j GROUP BY station_id
+"""

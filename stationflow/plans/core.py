@@ -38,14 +38,15 @@ def _long(raw: DataFrame, column: str):
     return strict_long(column, raw.schema[column].dataType)
 
 
-def station_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row as a station row, before dedup, with its order column."""
+def station_rows(raw: DataFrame, *extra) -> DataFrame:
+    """Every raw row as a station row, before dedup, with its order column and ``extra`` columns."""
     require_columns(raw, STATION_COLUMNS)
     return raw.select(
         F.col(ORDER_COLUMN),
         _long(raw, "station_id").alias("station_id"),
         "name", "lat", "lon",
         _long(raw, "capacity").alias("capacity"),
+        *extra,
     ).withColumn("station_code", long_to_text(F.col("station_id")))
 
 
@@ -57,7 +58,7 @@ def station_dimension(raw: DataFrame) -> DataFrame:
 
 def station_dimension_latest(raw: DataFrame) -> DataFrame:
     """One row per station id from its latest report (largest time, then largest order)."""
-    rows = station_rows(raw).withColumn("__ms", ms_column(raw))
+    rows = station_rows(raw, ms_column(raw).alias("__ms"))
     latest = keep_first(rows, ["station_id"], [F.col("__ms").desc_nulls_last(), F.col(ORDER_COLUMN).desc()])
     return latest.select(*STATION_OUTPUT)
 
@@ -197,3 +198,24 @@ SELECT id AS station_id,
 FROM (SELECT *, CAST(station_id AS BIGINT) AS id FROM snapshots)
 QUALIFY row_number() OVER (PARTITION BY id, ts_utc ORDER BY src_order) = 1
 """
+
+STATION_DIMENSION_LATEST_SQL = """
+SELECT id AS station_id, name, lat, lon,
+       CAST(trunc(capacity) AS BIGINT) AS capacity,
+       CAST(id AS VARCHAR) AS station_code
+FROM (SELECT *, CAST(station_id AS BIGINT) AS id FROM snapshots)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_utc DESC NULLS LAST, src_order DESC) = 1
+"""
+
+HOURLY_WEATHER_MEAN_SQL = """
+WITH d AS (
+  SELECT DISTINCT station_id, name, lat, lon, capacity, bikes, ts_utc, temp_C, precip_mm, wind_mps
+  FROM snapshots
+)
+SELECT round_even(CASE WHEN isnan(lat) THEN NULL ELSE lat END * 100, 0) / 100 AS lat_zone,
+       round_even(CASE WHEN isnan(lon) THEN NULL ELSE lon END * 100, 0) / 100 AS lon_zone,
+       date_trunc('hour', epoch_ms(ts_utc)) AS meteo_time,
+       count(*) AS samples, avg(temp_C) AS avg_temperature, avg(precip_mm) AS avg_precipitation,
+       avg(wind_mps) AS avg_wind_speed
+FROM d GROUP BY 1, 2, 3
+"""

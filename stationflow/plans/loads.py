@@ -296,3 +296,47 @@ SELECT 'meteo', (SELECT count(*) FROM prior_meteo) + (SELECT count(*) FROM add_m
 UNION ALL
 SELECT 'releve', (SELECT count(*) FROM prior_releve) + (SELECT count(*) FROM add_releve)
 """
+
+SAVED_STATION_COUNT_SQL = """
+SELECT count(DISTINCT CAST(station_id AS BIGINT)) AS n FROM snapshots
+"""
+
+STRICT_HISTORICAL_LOAD_SQL = """
+WITH s AS (
+  SELECT id AS station_id, name, CAST(trunc(capacity) AS BIGINT) AS capacity, CAST(id AS VARCHAR) AS station_code
+  FROM (SELECT *, CAST(station_id AS BIGINT) AS id FROM snapshots)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY src_order) = 1
+),
+w AS (
+  SELECT DISTINCT round_even(CASE WHEN isnan(lat) THEN NULL ELSE lat END * 100, 0) / 100 AS lat_zone,
+         round_even(CASE WHEN isnan(lon) THEN NULL ELSE lon END * 100, 0) / 100 AS lon_zone,
+         date_trunc('hour', epoch_ms(ts_utc)) AS meteo_time
+  FROM snapshots
+),
+r AS (
+  SELECT id AS station_id, epoch_ms(ts_utc) AS releve_time,
+         CAST(trunc(bikes) AS BIGINT) AS bikes,
+         CAST(trunc(capacity) AS BIGINT) - CAST(trunc(bikes) AS BIGINT) AS docks
+  FROM (SELECT *, CAST(station_id AS BIGINT) AS id FROM snapshots)
+  QUALIFY row_number() OVER (PARTITION BY id, ts_utc ORDER BY src_order) = 1
+),
+c AS (
+  SELECT 'station' AS table_name,
+         (SELECT count(*) FROM (SELECT station_id FROM s GROUP BY 1 HAVING count(*) > 1 OR station_id IS NULL))
+           AS key_violations,
+         (SELECT count(*) FILTER (WHERE length(station_code) > 60) + count(*) FILTER (WHERE length(name) > 100)
+                 + count(*) FILTER (WHERE capacity NOT BETWEEN -2147483648 AND 2147483647) FROM s)
+           AS bound_violations
+  UNION ALL
+  SELECT 'meteo',
+         (SELECT count(*) FROM w WHERE lat_zone IS NULL OR lon_zone IS NULL OR meteo_time IS NULL), 0
+  UNION ALL
+  SELECT 'releve',
+         (SELECT count(*) FROM r WHERE station_id IS NULL OR releve_time IS NULL),
+         (SELECT count(*) FILTER (WHERE bikes NOT BETWEEN -2147483648 AND 2147483647)
+                 + count(*) FILTER (WHERE docks NOT BETWEEN -2147483648 AND 2147483647) FROM r)
+)
+SELECT table_name, key_violations, bound_violations,
+       (SELECT sum(key_violations + bound_violations) FROM c) = 0 AS written
+FROM c
+"""
