@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.geo import nan_to_null
+from stationflow.functions.time import ms_to_day
 from stationflow.operators.checks import bound_violations, key_violations
 from stationflow.plans import core
 from stationflow.plans.quality import snapshot_cast_check
 from stationflow.sinks.catalog import CatalogSink
-from stationflow.sources.raw import REQUIRED_COLUMNS, land_once, read_raw, require_columns
+from stationflow.sources.raw import REQUIRED_COLUMNS, land_once, ms_column, read_raw, require_columns
 from stationflow.tables import METEO, METEO_SPEC, RELEVE, RELEVE_SPEC, STATION, STATION_SPEC
 
 LOAD_ORDER = (STATION, METEO, RELEVE)
@@ -129,11 +130,12 @@ def _null_safe_on(left: DataFrame, right: DataFrame, key: Iterable[str]) -> Colu
 
 def unseen(new_rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``new_rows`` whose key the stored table does not hold; null parts match each other."""
-    stored_keys = stored.select(*key).distinct()
+    stored_keys = stored.select(*key)
     return new_rows.join(stored_keys, _null_safe_on(new_rows, stored_keys, key), "left_anti")
 
 
-def _stored_key(name: str, stored: DataFrame) -> DataFrame:
+def comparable_keys(name: str, stored: DataFrame) -> DataFrame:
+    """Stored rows with their keys as new rows have them (NaN cell parts as null)."""
     if name == METEO:
         return stored.withColumns({"lat_zone": nan_to_null(F.col("lat_zone")),
                                    "lon_zone": nan_to_null(F.col("lon_zone"))})
@@ -143,13 +145,44 @@ def _stored_key(name: str, stored: DataFrame) -> DataFrame:
 TABLE_KEYS = {STATION: ["station_id"], METEO: list(core.METEO_KEY), RELEVE: ["station_id", "releve_time"]}
 
 
+# A delivery spanning more days than this is checked against whole fact tables.
+MAX_PRUNED_DAYS = 400
+
+
+def delivery_days(raw: DataFrame) -> list | None:
+    """The UTC days a delivery's reports fall on (None for reports without a time).
+
+    Only the distinct days reach the driver, at most ``MAX_PRUNED_DAYS`` + 1
+    of them; beyond that the answer is None and no pruning is done.
+    """
+    days = raw.select(ms_to_day(ms_column(raw)).alias("d")).distinct().limit(MAX_PRUNED_DAYS + 1).collect()
+    if len(days) > MAX_PRUNED_DAYS:
+        return None
+    return [r["d"] for r in days]
+
+
+def stored_for(sink: CatalogSink, name: str, days: list | None) -> DataFrame:
+    """The stored rows a delivery's keys can clash with: only its days for fact tables.
+
+    A key holds its time, so a stored row with another day never matches.
+    """
+    if days is None or name == STATION:
+        return comparable_keys(name, sink.table(name))
+    return comparable_keys(name, sink.table(name, days=days))
+
+
 def apply_delivery(raw: DataFrame, sink: CatalogSink) -> dict[str, int]:
-    """Append one delivery's unseen keys to the three stored tables; returns rows appended."""
+    """Append one delivery's unseen keys to the three stored tables; returns rows appended.
+
+    Fact rows are compared only with the stored partitions of the days the
+    delivery covers, so the cost follows the delivery, not the table.
+    """
     validate_casts(raw)
     tables = build_tables(raw)
+    days = delivery_days(raw)
     appended = {}
     for name in LOAD_ORDER:
-        stored = _stored_key(name, sink.table(name))
+        stored = stored_for(sink, name, days)
         new_rows = unseen(tables[name], stored, TABLE_KEYS[name])
         appended[name] = sink.save(new_rows, name, "append")
     return appended

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.tables import SPECS, TableSpec, spec_for
+from stationflow.tables import DAY_COLUMN, SPECS, TableSpec, spec_for
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 
@@ -23,10 +23,23 @@ def _ddl_type(dtype) -> str:
 
 
 def create_table_sql(qualified: str, spec: TableSpec, fmt: str, location: str | None = None) -> str:
-    """``CREATE TABLE IF NOT EXISTS`` for a spec, its columns in spec order."""
-    columns = ", ".join(f"{f.name} {_ddl_type(f.dataType)}" for f in spec.stored_schema.fields)
+    """``CREATE TABLE IF NOT EXISTS`` for a spec, its columns in spec order.
+
+    Fact tables get a trailing ``day`` partition column (the UTC day of their
+    time), so loads and lookups that know their days read only those folders.
+    """
+    columns = [f"{f.name} {_ddl_type(f.dataType)}" for f in spec.stored_schema.fields]
+    partitioning = ""
+    if spec.time_column:
+        columns.append(f"{DAY_COLUMN} DATE")
+        partitioning = f" PARTITIONED BY ({DAY_COLUMN})"
     where = f" LOCATION '{location}'" if location else ""
-    return f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING {fmt}{where}"
+    return f"CREATE TABLE IF NOT EXISTS {qualified} ({', '.join(columns)}) USING {fmt}{partitioning}{where}"
+
+
+def stored_columns(spec: TableSpec) -> list[str]:
+    """Columns of the stored table in order, the partition column last."""
+    return spec.stored_schema.fieldNames() + ([DAY_COLUMN] if spec.time_column else [])
 
 
 class CatalogSink:
@@ -71,11 +84,25 @@ class CatalogSink:
         for spec in SPECS.values():
             self.spark.sql(create_table_sql(self.qualified(spec.name), spec, self.fmt))
 
-    def table(self, table_name: str) -> DataFrame:
-        """The stored table as it is now, including writes made from other sessions."""
+    def table(self, table_name: str, days: list | None = None) -> DataFrame:
+        """The stored table as it is now, including writes made from other sessions.
+
+        With ``days``, a fact table is read only in those day partitions
+        (``None`` in the list stands for rows without a time) and keeps its
+        ``day`` column; otherwise the partition column is left out.
+        """
         target = self.qualified(table_name)
         self.spark.catalog.refreshTable(target)
-        return self.spark.table(target)
+        table = self.spark.table(target)
+        if not spec_for(table_name).time_column:
+            return table
+        if days is None:
+            return table.drop(DAY_COLUMN)
+        dated = [d for d in days if d is not None]
+        wanted = F.col(DAY_COLUMN).isin(dated) if dated else F.lit(False)
+        if len(dated) < len(days):
+            wanted = wanted | F.col(DAY_COLUMN).isNull()
+        return table.where(wanted)
 
     def _stamp(self, df: DataFrame, spec: TableSpec) -> DataFrame:
         if not spec.stamped or "inserted_at" in df.columns:
@@ -89,7 +116,11 @@ class CatalogSink:
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}")
         target = self.qualified(table_name)
-        rows = self._stamp(df, spec).select(*spec.stored_schema.fieldNames())
+        rows = self._stamp(df, spec)
+        if spec.time_column:
+            # Casting a zone-less timestamp to DATE keeps its UTC day.
+            rows = rows.withColumn(DAY_COLUMN, F.col(spec.time_column).cast("date"))
+        rows = rows.select(*stored_columns(spec))
         exists = self.spark.catalog.tableExists(target)
         if exists and mode == "ignore":
             return 0

@@ -31,6 +31,8 @@ class TableSpec:
     stamped: bool = False
     # Column -> (referenced table, referenced column).
     references: dict[str, tuple[str, str]] = field(default_factory=dict)
+    # Time column whose UTC day partitions the stored table (fact tables).
+    time_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -71,6 +73,7 @@ METEO_SPEC = TableSpec(
     ]),
     key=("lat_zone", "lon_zone", "meteo_time"),
     stamped=True,
+    time_column="meteo_time",
 )
 
 RELEVE_SPEC = TableSpec(
@@ -85,8 +88,12 @@ RELEVE_SPEC = TableSpec(
     int32_columns=("num_bikes_available", "num_docks_available"),
     stamped=True,
     references={"station_id": (STATION, "station_id")},
+    time_column="releve_time",
 )
 
+# Partition column of the stored fact tables: the UTC day of their time column.
+DAY_COLUMN = "day"
+
 SPECS: dict[str, TableSpec] = {s.name: s for s in (STATION_SPEC, METEO_SPEC, RELEVE_SPEC)}
 
 
