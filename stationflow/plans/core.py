@@ -164,7 +164,19 @@ def readings_with_weather(raw: DataFrame) -> DataFrame:
     weather = hourly_weather(raw)
     joined = (readings.join(cells, "station_id", "left")
               .withColumn("meteo_time", ms_to_hour(F.col("ts_ms"))))
-    return joined.join(weather, METEO_KEY, "left").select(
+    # A reading with a null key part matches nothing.  Its join key gets a
+    # longitude far outside the globe, spread by a hash of the reading, so a
+    # station without a position does not pile its readings into one task.
+    incomplete = F.col("lat_zone").isNull() | F.col("lon_zone").isNull() | F.col("meteo_time").isNull()
+    spread = F.lit(-1000.0) - F.pmod(F.xxhash64("station_id", "ts_ms"), F.lit(1 << 20)).cast("double")
+    keyed = joined.withColumns({
+        "k_lat": F.col("lat_zone"),
+        "k_lon": F.when(incomplete, spread).otherwise(F.col("lon_zone")),
+        "k_time": F.col("meteo_time"),
+    })
+    weather = weather.select(F.col("lat_zone").alias("k_lat"), F.col("lon_zone").alias("k_lon"),
+                             F.col("meteo_time").alias("k_time"), "temperature", "precipitation", "wind_speed")
+    return keyed.join(weather, ["k_lat", "k_lon", "k_time"], "left").select(
         "station_id", "releve_time", "num_bikes_available", "num_docks_available",
         "lat_zone", "lon_zone", "temperature", "precipitation", "wind_speed",
     )

@@ -39,7 +39,9 @@ def write_readings_by_day(readings: DataFrame, path: str) -> None:
     readings without a time go to the ``day=__HIVE_DEFAULT_PARTITION__`` folder.
     """
     laid_out = readings.withColumn("day", ms_to_day(F.col("ts_ms"))).drop("ts_ms")
-    (laid_out.repartition("day")
+    # Range partitioning on (day, station, time) gives each day several
+    # balanced files, also when one station sends most of a day's rows.
+    (laid_out.repartitionByRange("day", "station_id", "releve_time")
      .sortWithinPartitions("day", "station_id", F.col("releve_time").desc())
      .write.mode("overwrite").partitionBy("day").parquet(path))
 

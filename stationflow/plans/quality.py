@@ -124,7 +124,10 @@ def station_history(raw: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
     ).where(F.col("station_id").isNotNull())
     rows = rows.withColumn("bucket", floor_ms(F.col("ts_ms"), bucket_ms))
     first = keep_first_clustered(rows, ["station_id", "bucket"], ["ts_ms"], [ORDER_COLUMN])
-    first = first.withColumn("name_key", comparable_name(F.col("name")))
+    # Names repeat on every report: normalise each distinct name once (a small
+    # table, broadcast by adaptive execution) instead of every row in Python.
+    names = first.select("name").distinct()
+    first = first.join(names.withColumn("name_key", comparable_name(F.col("name"))), "name")
     paired = with_previous(first.drop(ORDER_COLUMN), "station_id", "ts_ms", ["name_key", "lat", "lon", "capacity"])
     changed = (F.col("prev_ts_ms").isNull()
                | ~F.col("name_key").eqNullSafe(F.col("prev_name_key"))
