@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions.casts import try_long
 from stationflow.functions.geo import nan_to_null
 from stationflow.functions.time import ms_to_day
 from stationflow.operators.checks import bound_violations, key_violations
@@ -149,16 +150,21 @@ TABLE_KEYS = {STATION: ["station_id"], METEO: list(core.METEO_KEY), RELEVE: ["st
 MAX_PRUNED_DAYS = 400
 
 
-def delivery_days(raw: DataFrame) -> list | None:
-    """The UTC days a delivery's reports fall on (None for reports without a time).
+def inspect_delivery(raw: DataFrame) -> tuple[bool, list | None]:
+    """One pass over a delivery: whether any value cannot be cast, and its days.
 
-    Only the distinct days reach the driver, at most ``MAX_PRUNED_DAYS`` + 1
-    of them; beyond that the answer is None and no pruning is done.
+    Per day the pass keeps one flag, so what reaches the driver is bounded
+    by the number of days (at most ``MAX_PRUNED_DAYS`` + 1 rows).
     """
-    days = raw.select(ms_to_day(ms_column(raw)).alias("d")).distinct().limit(MAX_PRUNED_DAYS + 1).collect()
-    if len(days) > MAX_PRUNED_DAYS:
-        return None
-    return [r["d"] for r in days]
+    bad = F.lit(False)
+    for c in ("station_id", "capacity", "bikes"):
+        bad = bad | try_long(c, raw.schema[c].dataType).isNull()
+    per_day = (raw.select(ms_to_day(ms_column(raw)).alias("d"), bad.alias("bad"))
+               .groupBy("d").agg(F.max("bad").alias("bad")))
+    rows = per_day.limit(MAX_PRUNED_DAYS + 1).collect()
+    if len(rows) > MAX_PRUNED_DAYS:
+        return per_day.where("bad").limit(1).count() > 0, None
+    return any(r["bad"] for r in rows), [r["d"] for r in rows]
 
 
 def stored_for(sink: CatalogSink, name: str, days: list | None) -> DataFrame:
@@ -177,9 +183,10 @@ def apply_delivery(raw: DataFrame, sink: CatalogSink) -> dict[str, int]:
     Fact rows are compared only with the stored partitions of the days the
     delivery covers, so the cost follows the delivery, not the table.
     """
-    validate_casts(raw)
+    has_bad, days = inspect_delivery(raw)
+    if has_bad:
+        validate_casts(raw)
     tables = build_tables(raw)
-    days = delivery_days(raw)
     appended = {}
     for name in LOAD_ORDER:
         stored = stored_for(sink, name, days)
