@@ -38,11 +38,23 @@ def validate_casts(raw: DataFrame) -> None:
     value would otherwise surface only after earlier tables were written.
     The filter reads the checked values, so column pruning cannot skip it.
     """
-    bad = snapshot_cast_check(raw).take(1)
-    if bad:
-        row = bad[0]
-        raise InvalidInput(f"row {row['src_order']}: {row['column_name']} value {row['raw_value']!r} "
-                           "cannot be cast to an integer")
+    if not _any_uncastable(raw):
+        return
+    row = snapshot_cast_check(raw).take(1)[0]
+    raise InvalidInput(f"row {row['src_order']}: {row['column_name']} value {row['raw_value']!r} "
+                       "cannot be cast to an integer")
+
+
+def _uncastable(raw: DataFrame) -> Column:
+    bad = F.lit(False)
+    for c in ("station_id", "capacity", "bikes"):
+        bad = bad | try_long(c, raw.schema[c].dataType).isNull()
+    return bad
+
+
+def _any_uncastable(raw: DataFrame) -> bool:
+    """One aggregate pass (a single job at any size) over the three checked columns."""
+    return bool(raw.select(_uncastable(raw).alias("bad")).agg(F.max("bad")).collect()[0][0])
 
 
 def build_tables(raw: DataFrame) -> dict[str, DataFrame]:
@@ -156,10 +168,7 @@ def inspect_delivery(raw: DataFrame) -> tuple[bool, list | None]:
     Per day the pass keeps one flag, so what reaches the driver is bounded
     by the number of days (at most ``MAX_PRUNED_DAYS`` + 1 rows).
     """
-    bad = F.lit(False)
-    for c in ("station_id", "capacity", "bikes"):
-        bad = bad | try_long(c, raw.schema[c].dataType).isNull()
-    per_day = (raw.select(ms_to_day(ms_column(raw)).alias("d"), bad.alias("bad"))
+    per_day = (raw.select(ms_to_day(ms_column(raw)).alias("d"), _uncastable(raw).alias("bad"))
                .groupBy("d").agg(F.max("bad").alias("bad")))
     rows = per_day.limit(MAX_PRUNED_DAYS + 1).collect()
     if len(rows) > MAX_PRUNED_DAYS:
