@@ -58,7 +58,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v + 0.0  # -0.0 and 0.0 are one value
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
     if hasattr(v, "to_pydatetime"):
@@ -69,7 +69,13 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+    return tuple((0, "") if v is None else (1, f"{v:.4f}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def normalized(rows):
@@ -83,5 +89,5 @@ def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
     expected = normalized(expected_rel.fetchall())
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
     for g, e in zip(got, expected):
-        assert g == e, f"row {g} differs from expected {e}"
+        assert len(g) == len(e) and all(_same(x, y) for x, y in zip(g, e)), f"row {g} differs from expected {e}"
     return len(got)
