@@ -104,6 +104,11 @@ def station_empty_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.station_empty_minutes(snapshots(spark, data_dir))
 
 
+def station_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per station and day covered by readings at most an hour apart."""
+    return analytics.station_uptime_daily(snapshots(spark, data_dir))
+
+
 def station_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean occupancy per station and hour of the day."""
     return analytics.station_occupancy_profile(snapshots(spark, data_dir))

@@ -149,14 +149,12 @@ def cell_hourly_bikes(raw: DataFrame) -> DataFrame:
     )
 
 
-def station_empty_minutes(raw: DataFrame) -> DataFrame:
-    """Minutes per station and UTC day during which the latest reading showed no bikes.
+def minutes_per_day(pairs: DataFrame, name: str) -> DataFrame:
+    """Sum the intervals [prev_ts_ms, ts_ms) of ``pairs`` per station and UTC day.
 
-    An empty reading opens an interval up to the station's next reading; the
-    interval is cut at midnights and each piece counts toward its own day.
+    Intervals are cut at midnights and each piece counts toward its own day;
+    days whose total is zero are left out.
     """
-    pairs = consecutive_readings(raw).where(
-        F.col("prev_ts_ms").isNotNull() & (F.col("prev_num_bikes_available") == 0))
     start, end = F.col("prev_ts_ms"), F.col("ts_ms")
     first_day = F.floor(start / F.lit(MS_PER_DAY))
     last_day = F.floor((end - F.lit(1)) / F.lit(MS_PER_DAY))
@@ -171,8 +169,31 @@ def station_empty_minutes(raw: DataFrame) -> DataFrame:
         ms_to_day(day_start).alias("day"),
         (overlap / F.lit(float(MS_PER_MINUTE))).alias("minutes"),
     )
-    totals = pieces.groupBy("station_id", "day").agg(F.sum("minutes").alias("empty_minutes"))
-    return totals.where(F.col("empty_minutes") > 0)
+    totals = pieces.groupBy("station_id", "day").agg(F.sum("minutes").alias(name))
+    return totals.where(F.col(name) > 0)
+
+
+def station_empty_minutes(raw: DataFrame) -> DataFrame:
+    """Minutes per station and UTC day during which the latest reading showed no bikes.
+
+    An empty reading opens an interval up to the station's next reading; the
+    interval is cut at midnights and each piece counts toward its own day.
+    """
+    pairs = consecutive_readings(raw).where(
+        F.col("prev_ts_ms").isNotNull() & (F.col("prev_num_bikes_available") == 0))
+    return minutes_per_day(pairs, "empty_minutes")
+
+
+def station_uptime_daily(raw: DataFrame, max_gap_ms: int = MS_PER_HOUR) -> DataFrame:
+    """Per station and UTC day: minutes covered by reporting, and their share of the day.
+
+    The time between two consecutive readings at most ``max_gap_ms`` apart
+    counts as covered; longer silences are the outages ``reading_gaps`` lists.
+    """
+    pairs = consecutive_readings(raw).where(
+        F.col("prev_ts_ms").isNotNull() & (F.col("ts_ms") - F.col("prev_ts_ms") <= max_gap_ms))
+    covered = minutes_per_day(pairs, "covered_minutes")
+    return covered.withColumn("covered_share", F.col("covered_minutes") / F.lit(24 * 60.0))
 
 
 def station_occupancy_profile(raw: DataFrame) -> DataFrame:
@@ -469,3 +490,15 @@ SELECT station_id,
             THEN corr(b, p) END AS corr_rain
 FROM j GROUP BY station_id
 """
+
+STATION_UPTIME_DAILY_SQL = _READINGS + """,
+pieces AS (
+  SELECT station_id, prev_ts_ms AS a, ts_ms AS b,
+         unnest(range(prev_ts_ms // 86400000, (ts_ms - 1) // 86400000 + 1)) AS d
+  FROM pairs WHERE prev_ts_ms IS NOT NULL AND ts_ms - prev_ts_ms <= 3600000
+)
+SELECT station_id, CAST(epoch_ms(d * 86400000) AS DATE) AS day,
+       sum((least(b, (d + 1) * 86400000) - greatest(a, d * 86400000)) / 60000.0) AS covered_minutes,
+       sum((least(b, (d + 1) * 86400000) - greatest(a, d * 86400000)) / 60000.0) / 1440.0 AS covered_share
+FROM pieces GROUP BY 1, 2 HAVING covered_minutes > 0
+"""
