@@ -246,7 +246,7 @@ def _fresh_sink(spark: SparkSession, purpose: str) -> CatalogSink:
     return CatalogSink(spark, fresh_name(purpose), location=scratch_path(spark, purpose))
 
 
-# Reference SQL (DuckDB) for the landed copy: every raw row once, all columns unchanged.
+# Equivalent SQL (DuckDB) for the landed copy: every raw row once, all columns unchanged.
 LAND_RAW_ONCE_SQL = "SELECT * FROM snapshots"
 
 

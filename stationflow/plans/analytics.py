@@ -287,7 +287,7 @@ def capacity_mismatches(raw: DataFrame) -> DataFrame:
         "station_id", "releve_time", "reading_capacity", "station_capacity")
 
 
-# Reference SQL (DuckDB) over a view named ``snapshots``.  Each statement
+# Equivalent SQL (DuckDB) over a view named ``snapshots``.  Each statement
 # restates one analysis from the raw rows, so tests can compare the Spark
 # plans with an independent formulation.
 

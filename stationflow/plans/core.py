@@ -182,7 +182,7 @@ def readings_with_weather(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the three tables, over a view named ``snapshots``.
+# Equivalent SQL (DuckDB) for the three tables, over a view named ``snapshots``.
 # Tests compare the Spark jobs with these; they state the same rules in SQL.
 
 STATION_DIMENSION_SQL = """

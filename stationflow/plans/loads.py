@@ -240,7 +240,7 @@ def adopt_tables(sink: CatalogSink, station: DataFrame, releve: DataFrame, meteo
         sink.save(meteo, METEO, "overwrite")
 
 
-# Reference SQL (DuckDB) over views named after the input tables.  The
+# Equivalent SQL (DuckDB) over views named after the input tables.  The
 # incremental statements apply all deliveries at once: a key's first row over
 # every delivery is appended unless an earlier load stored that key.
 

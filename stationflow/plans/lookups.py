@@ -73,7 +73,7 @@ def availability_asof(raw: DataFrame, at: dt.datetime) -> DataFrame:
     return newest.select(*READING_COLUMNS)
 
 
-# Reference SQL (DuckDB) over a view named ``snapshots``.
+# Equivalent SQL (DuckDB) over a view named ``snapshots``.
 
 _READINGS = """
 WITH r AS (

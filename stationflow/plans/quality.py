@@ -172,7 +172,7 @@ def column_bound_violations(raw: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) over views named after the input tables.
+# Equivalent SQL (DuckDB) over views named after the input tables.
 
 SNAPSHOT_CAST_CHECK_SQL = """
 SELECT src_order, column_name, raw_value FROM (
