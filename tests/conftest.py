@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session and comparison with DuckDB reference SQL."""
+"""Shared fixtures: a local Spark session and comparison with equivalent SQL run by DuckDB."""
 
 from __future__ import annotations
 
