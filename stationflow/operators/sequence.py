@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.session import shared_dir
+
 
 def with_previous(df: DataFrame, entity: str, order: str, columns: Sequence[str],
                   bucket: str = "bucket", prefix: str = "prev_") -> DataFrame:
@@ -68,3 +70,36 @@ def max_before(df: DataFrame, entity: str, position: str, value: str,
     joined = staged.join(prefix, [entity, "__block"], "left")
     return (joined.withColumn(out, F.greatest("__in_block", "__earlier"))
             .drop("__block", "__in_block", "__earlier"))
+
+
+# Entities with more distinct values than this are sliced by whole days
+# instead of being given slice widths of their own.
+MAX_SIZED_ENTITIES = 2_000_000
+# Narrowest slice, in milliseconds.
+MIN_SLICE_MS = 1_000
+
+
+def sized_slices(rows: DataFrame, entity: str, order: str, base_ms: int,
+                 rows_per_slice: int = 1_000_000, bucket: str = "bucket") -> DataFrame:
+    """Add ``bucket``: ``order`` rounded down to a slice width chosen per entity.
+
+    An ordinary entity gets slices of ``base_ms``; an entity with more than
+    ``rows_per_slice`` rows per ``base_ms`` on average gets proportionally
+    narrower slices, so no slice of any entity holds much more than
+    ``rows_per_slice`` rows.  The widths are computed by one aggregation
+    (one row per entity), checkpointed, counted and broadcast only when the
+    count is at most ``MAX_SIZED_ENTITIES``; beyond that every entity uses
+    ``base_ms``.
+    """
+    spark = rows.sparkSession
+    shared_dir(spark)
+    stats = rows.groupBy(entity).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(order).alias("__lo"), F.max(order).alias("__hi"))
+    periods = F.floor((F.col("__hi") - F.col("__lo")) / F.lit(base_ms)) + 1
+    per_period = F.ceil(F.col("__n") / (periods * F.lit(rows_per_slice)))
+    width = F.greatest(F.lit(MIN_SLICE_MS), F.floor(F.lit(base_ms) / per_period)).cast("long")
+    widths = stats.select(entity, width.alias("__width")).checkpoint()
+    if widths.count() > MAX_SIZED_ENTITIES:
+        return rows.withColumn(bucket, F.col(order) - F.pmod(F.col(order), F.lit(base_ms)))
+    sized = rows.join(F.broadcast(widths), entity)
+    return sized.withColumn(bucket, F.col(order) - F.pmod(F.col(order), F.col("__width"))).drop("__width")

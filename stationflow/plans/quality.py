@@ -11,10 +11,10 @@ from pyspark.sql import types as T
 
 from stationflow.functions.casts import try_long
 from stationflow.functions.geo import nan_to_null
-from stationflow.functions.time import MS_PER_DAY, floor_ms, ms_to_ntz
+from stationflow.functions.time import MS_PER_DAY, ms_to_ntz
 from stationflow.operators.checks import bound_violations, key_violations, orphans
 from stationflow.operators.dedup import keep_first_clustered
-from stationflow.operators.sequence import max_before, with_previous
+from stationflow.operators.sequence import max_before, sized_slices, with_previous
 from stationflow.plans.core import METEO_KEY, availability_readings, hourly_weather, station_dimension
 from stationflow.sources.raw import ORDER_COLUMN, ms_column, require_columns
 from stationflow.tables import RELEVE_SPEC, STATION_SPEC
@@ -108,8 +108,8 @@ def station_history(raw: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
 
     Rows without time, name or a usable position are skipped; the first row
     of each station and time is used.  Consecutive rows are compared within
-    day slices of each station (``with_previous``), so a station with a huge
-    number of reports is still processed by many tasks.
+    slices of each station (a day, or less for a station with very many
+    reports) by ``with_previous``, so no task holds a whole busy station.
     """
     require_columns(raw, ("station_id", "name", "lat", "lon", "capacity", "ts_utc"))
     ms = ms_column(raw)
@@ -122,7 +122,7 @@ def station_history(raw: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
         "name", "lat", "lon",
         try_long("capacity", raw.schema["capacity"].dataType).alias("capacity"),
     ).where(F.col("station_id").isNotNull())
-    rows = rows.withColumn("bucket", floor_ms(F.col("ts_ms"), bucket_ms))
+    rows = sized_slices(rows, "station_id", "ts_ms", bucket_ms)
     first = keep_first_clustered(rows, ["station_id", "bucket"], ["ts_ms"], [ORDER_COLUMN])
     # Names repeat on every report: normalise each distinct name once (a small
     # table, broadcast by adaptive execution) instead of every row in Python.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.geo import grid_zone
 from stationflow.operators.graph import connected_components, proximity_links
-from stationflow.operators.sequence import max_before, with_previous
+from stationflow.operators.sequence import max_before, sized_slices, with_previous
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +38,20 @@ def test_with_previous_equals_plain_lag(sequence_rows):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("rows_per_slice", [3, 50, 1_000_000])
+def test_sized_slices_keep_the_sequence_and_split_the_big_entity(sequence_rows, rows_per_slice):
+    sliced = sized_slices(sequence_rows.drop("bucket"), "entity", "t", 10_000, rows_per_slice)
+    per_slice = sliced.groupBy("entity", "bucket").count()
+    if rows_per_slice == 3:
+        assert per_slice.where("entity = 0").count() > 20
+    got = with_previous(sliced.repartition("entity", "bucket"), "entity", "t", ["v"])
+    w = Window.partitionBy("entity").orderBy("t")
+    expected = sequence_rows.select("entity", "t", F.lag("t").over(w).alias("prev_t"),
+                                    F.lag("v").over(w).alias("prev_v"))
+    got = got.select("entity", "t", "prev_t", "prev_v")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
 @pytest.mark.parametrize("block", [1, 7, 1 << 20])
 def test_max_before_equals_running_max(spark, block):
     rng = random.Random(block)
@@ -80,7 +94,7 @@ def _haversine(a, b):
 def test_proximity_links_give_the_brute_force_components(spark):
     rng = random.Random(3)
     points = [(i, 46.0 + rng.random() * 0.02, 6.0 + rng.random() * 0.03) for i in range(1, 150)]
-    # A tight group on one spot and a pair exactly on a cube edge.
+    # A tight group of five made-up stations on one spot.
     points += [(200 + i, 46.01, 6.01) for i in range(5)]
     df = spark.createDataFrame(points, "id bigint, lat double, lon double")
     got = {r.id: r.component for r in connected_components(df.select("id"), proximity_links(df, 200.0)).collect()}
