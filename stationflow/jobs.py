@@ -109,6 +109,16 @@ def station_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.station_uptime_daily(snapshots(spark, data_dir))
 
 
+def station_rebalancing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes to bring or take away per station and hour to reach half-full."""
+    return analytics.station_rebalancing_needs(snapshots(spark, data_dir))
+
+
+def weather_effect_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly change in bikes per grid cell, in rainy and in dry hours."""
+    return analytics.weather_effect_by_cell(snapshots(spark, data_dir))
+
+
 def station_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean occupancy per station and hour of the day."""
     return analytics.station_occupancy_profile(snapshots(spark, data_dir))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.time import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, ms_hour_of_day, ms_to_day, ms_to_hour
 from stationflow.operators.sequence import with_previous
-from stationflow.plans.core import availability_readings, readings_with_weather, station_cells, station_dimension, timed_readings
+from stationflow.plans.core import (availability_readings, hourly_weather, readings_with_weather, station_cells,
+                                    station_dimension, timed_readings)
 
 
 def _timed(raw: DataFrame) -> DataFrame:
@@ -149,6 +150,71 @@ def cell_hourly_bikes(raw: DataFrame) -> DataFrame:
     )
 
 
+def station_rebalancing_needs(raw: DataFrame, target_fill: float = 0.5) -> DataFrame:
+    """Per station and UTC hour: bikes to bring (positive) or take away (negative).
+
+    The hour's state is the station's latest reading in it; the target is
+    ``target_fill`` of its docks (bikes plus free docks), rounded half up.  A
+    state without a positive dock count has no target and no move.
+    """
+    capacity = F.col("bikes") + F.col("docks")
+    target = F.when(capacity > 0, F.round(capacity * F.lit(float(target_fill))).cast("long"))
+    return latest_in_hour(raw).select(
+        "station_id", "hour", "bikes", "docks",
+        capacity.alias("capacity"),
+        target.alias("target_bikes"),
+        (target - F.col("bikes")).alias("bikes_to_move"),
+    )
+
+
+def hourly_bike_changes(raw: DataFrame) -> DataFrame:
+    """Change in bikes from one UTC hour's latest reading to the next hour's, per station.
+
+    Only stations that reported in both hours have a change.  The series is
+    joined with itself shifted by one hour on (station_id, hour), a key that
+    is unique on both sides, so a busy station spreads over all tasks.
+    """
+    hourly = latest_in_hour(raw)
+    previous = hourly.select(
+        "station_id",
+        F.timestamp_add("HOUR", F.lit(1), F.col("hour")).alias("hour"),
+        F.col("bikes").alias("prev_bikes"),
+    )
+    return hourly.join(previous, ["station_id", "hour"]).select(
+        "station_id", "hour", (F.col("bikes") - F.col("prev_bikes")).alias("bike_change"))
+
+
+def weather_effect_by_cell(raw: DataFrame) -> DataFrame:
+    """Per grid cell: mean hourly change in bikes in hours with and without rain.
+
+    Each station-hour change (see ``hourly_bike_changes``) takes the first
+    weather sample of its station's cell in the hour the change ends; it is
+    rainy when precipitation is above zero.  Changes without a known cell or
+    precipitation are left out.  The mean absolute change measures how much
+    the stations are used, the mean change whether bikes pile up or drain.
+    """
+    cells = station_cells(station_dimension(raw))
+    weather = hourly_weather(raw).where(F.col("precipitation").isNotNull()).select(
+        "lat_zone", "lon_zone", F.col("meteo_time").alias("hour"), "precipitation")
+    # Inner equi-joins drop null key parts before the shuffle, so stations
+    # without a position do not pile up in one task.
+    changes = hourly_bike_changes(raw).join(cells, "station_id").join(weather, ["lat_zone", "lon_zone", "hour"])
+    rainy = F.col("precipitation") > 0
+    change = F.col("bike_change")
+
+    def when_rain(flag: Column, value: Column) -> Column:
+        return F.when(rainy == flag, value)
+
+    return changes.groupBy("lat_zone", "lon_zone").agg(
+        F.count(when_rain(F.lit(True), change)).alias("rain_hours"),
+        F.avg(when_rain(F.lit(True), change)).alias("avg_change_rain"),
+        F.avg(when_rain(F.lit(True), F.abs(change))).alias("avg_abs_change_rain"),
+        F.count(when_rain(F.lit(False), change)).alias("dry_hours"),
+        F.avg(when_rain(F.lit(False), change)).alias("avg_change_dry"),
+        F.avg(when_rain(F.lit(False), F.abs(change))).alias("avg_abs_change_dry"),
+    )
+
+
 def minutes_per_day(pairs: DataFrame, name: str) -> DataFrame:
     """Sum the intervals [prev_ts_ms, ts_ms) of ``pairs`` per station and UTC day.
 
@@ -502,3 +568,41 @@ SELECT station_id, CAST(epoch_ms(d * 86400000) AS DATE) AS day,
        sum((least(b, (d + 1) * 86400000) - greatest(a, d * 86400000)) / 60000.0) / 1440.0 AS covered_share
 FROM pieces GROUP BY 1, 2 HAVING covered_minutes > 0
 """
+
+STATION_REBALANCING_NEEDS_SQL = _READINGS + """,
+h AS (
+  SELECT station_id, hour, bikes, docks, bikes + docks AS capacity,
+         CASE WHEN bikes + docks > 0 THEN CAST(round((bikes + docks) * 0.5) AS BIGINT) END AS target_bikes
+  FROM latest
+)
+SELECT station_id, hour, bikes, docks, capacity, target_bikes, target_bikes - bikes AS bikes_to_move FROM h
+"""
+
+WEATHER_EFFECT_BY_CELL_SQL = _READINGS + """,
+w AS (
+  SELECT round_even(CASE WHEN isnan(lat) THEN NULL ELSE lat END * 100, 0) / 100 AS lat_zone,
+         round_even(CASE WHEN isnan(lon) THEN NULL ELSE lon END * 100, 0) / 100 AS lon_zone,
+         date_trunc('hour', epoch_ms(ts_utc)) AS meteo_time, precip_mm AS precipitation
+  FROM snapshots
+  QUALIFY row_number() OVER (PARTITION BY lat_zone, lon_zone, meteo_time ORDER BY src_order) = 1
+),
+c AS (
+  SELECT cur.station_id, cur.hour, cur.bikes - prev.bikes AS d
+  FROM latest cur JOIN latest prev
+    ON prev.station_id = cur.station_id AND prev.hour + INTERVAL 1 HOUR = cur.hour
+),
+j AS (
+  SELECT cells.lat_zone, cells.lon_zone, c.d, w.precipitation > 0 AS rainy
+  FROM c JOIN cells USING (station_id)
+  JOIN w ON w.lat_zone = cells.lat_zone AND w.lon_zone = cells.lon_zone AND w.meteo_time = c.hour
+  WHERE w.precipitation IS NOT NULL
+)
+SELECT lat_zone, lon_zone,
+       count(*) FILTER (WHERE rainy) AS rain_hours,
+       avg(d) FILTER (WHERE rainy) AS avg_change_rain,
+       avg(abs(d)) FILTER (WHERE rainy) AS avg_abs_change_rain,
+       count(*) FILTER (WHERE NOT rainy) AS dry_hours,
+       avg(d) FILTER (WHERE NOT rainy) AS avg_change_dry,
+       avg(abs(d)) FILTER (WHERE NOT rainy) AS avg_abs_change_dry
+FROM j GROUP BY 1, 2
+"""
