@@ -8,7 +8,7 @@ folder after every round so the lineage stays short.
 Neighbour links avoid comparing all pairs: points are put in cubes of a 3-D
 grid over the unit sphere whose diagonal equals the link distance, so all
 points of one cube are linked to each other (each is linked to the cube's
-smallest id) and only points of nearby cubes are compared.
+smallest id) and only distinct positions of nearby cubes are compared.
 """
 
 from __future__ import annotations
@@ -74,15 +74,19 @@ def proximity_links(points: DataFrame, max_m: float) -> DataFrame:
               .where(F.col("id") != F.col("leader"))
               .select(F.col("leader").alias("src"), F.col("id").alias("dst")))
 
-    # Points of different nearby cubes are compared one by one.
+    # Points of different nearby cubes are compared one by one.  Distance
+    # depends only on position, and points sharing a position share a cube
+    # (so are linked above), so one point per distinct position is enough:
+    # a spot holding many stations costs one comparison, not one per station.
+    spots = cubed.groupBy("lat", "lon", "cx", "cy", "cz").agg(F.min("id").alias("id"))
     offsets = [o for o in itertools.product(range(-reach, reach + 1), repeat=3) if o != (0, 0, 0)]
     offset_array = F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in offsets])
-    probes = cubed.select(
+    probes = spots.select(
         F.col("id").alias("a_id"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
         F.explode(offset_array).alias("o"), "cx", "cy", "cz",
     ).select("a_id", "a_lat", "a_lon", (F.col("cx") + F.col("o")[0]).alias("cx"),
              (F.col("cy") + F.col("o")[1]).alias("cy"), (F.col("cz") + F.col("o")[2]).alias("cz"))
-    targets = cubed.select(F.col("id").alias("b_id"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"),
+    targets = spots.select(F.col("id").alias("b_id"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"),
                            "cx", "cy", "cz")
     near = probes.join(targets, ["cx", "cy", "cz"]).where(F.col("a_id") < F.col("b_id"))
     near = near.where(haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= max_m)

@@ -94,8 +94,11 @@ def _haversine(a, b):
 def test_proximity_links_give_the_brute_force_components(spark):
     rng = random.Random(3)
     points = [(i, 46.0 + rng.random() * 0.02, 6.0 + rng.random() * 0.03) for i in range(1, 150)]
-    # A tight group of five made-up stations on one spot.
+    # Tight groups of made-up stations sharing one spot, two of them about
+    # 150 m apart so they link only through a comparison across cubes.
     points += [(200 + i, 46.01, 6.01) for i in range(5)]
+    points += [(300 + i, 46.05, 6.05) for i in range(20)]
+    points += [(400 + i, 46.05135, 6.05) for i in range(20)]
     df = spark.createDataFrame(points, "id bigint, lat double, lon double")
     got = {r.id: r.component for r in connected_components(df.select("id"), proximity_links(df, 200.0)).collect()}
 
