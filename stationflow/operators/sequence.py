@@ -72,8 +72,8 @@ def max_before(df: DataFrame, entity: str, position: str, value: str,
             .drop("__block", "__in_block", "__earlier"))
 
 
-# Entities with more distinct values than this are sliced by whole days
-# instead of being given slice widths of their own.
+# Busy entities whose slice widths are broadcast; with more of them the
+# widths are joined by a shuffle instead.
 MAX_SIZED_ENTITIES = 2_000_000
 # Narrowest slice, in milliseconds.
 MIN_SLICE_MS = 1_000
@@ -86,10 +86,14 @@ def sized_slices(rows: DataFrame, entity: str, order: str, base_ms: int,
     An ordinary entity gets slices of ``base_ms``; an entity with more than
     ``rows_per_slice`` rows per ``base_ms`` on average gets proportionally
     narrower slices, so no slice of any entity holds much more than
-    ``rows_per_slice`` rows.  The widths are computed by one aggregation
-    (one row per entity), checkpointed, counted and broadcast only when the
-    count is at most ``MAX_SIZED_ENTITIES``; beyond that every entity uses
-    ``base_ms``.
+    ``rows_per_slice`` rows.  ``rows`` must have a non-null ``entity``.
+
+    The widths are computed by one aggregation (one row per entity, partial
+    aggregation before the shuffle) and only the busy entities are kept; each
+    of them has more than ``rows_per_slice`` rows, so there are at most
+    rows / ``rows_per_slice`` of them.  That table is checkpointed and
+    counted; it is broadcast when it has at most ``MAX_SIZED_ENTITIES`` rows
+    and joined by a shuffle otherwise.
     """
     spark = rows.sparkSession
     shared_dir(spark)
@@ -98,8 +102,11 @@ def sized_slices(rows: DataFrame, entity: str, order: str, base_ms: int,
     periods = F.floor((F.col("__hi") - F.col("__lo")) / F.lit(base_ms)) + 1
     per_period = F.ceil(F.col("__n") / (periods * F.lit(rows_per_slice)))
     width = F.greatest(F.lit(MIN_SLICE_MS), F.floor(F.lit(base_ms) / per_period)).cast("long")
-    widths = stats.select(entity, width.alias("__width")).checkpoint()
-    if widths.count() > MAX_SIZED_ENTITIES:
+    widths = stats.where(per_period > 1).select(entity, width.alias("__width")).checkpoint()
+    busy = widths.count()
+    if busy == 0:
         return rows.withColumn(bucket, F.col(order) - F.pmod(F.col(order), F.lit(base_ms)))
-    sized = rows.join(F.broadcast(widths), entity)
+    side = F.broadcast(widths) if busy <= MAX_SIZED_ENTITIES else widths
+    sized = rows.join(side, entity, "left").withColumn(
+        "__width", F.coalesce(F.col("__width"), F.lit(base_ms).cast("long")))
     return sized.withColumn(bucket, F.col(order) - F.pmod(F.col(order), F.col("__width"))).drop("__width")

@@ -6,6 +6,8 @@ rows, so that slicing by bucket or block is exercised.
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import random
 
@@ -14,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.geo import grid_zone
+from stationflow.operators import sequence
 from stationflow.operators.graph import connected_components, proximity_links
 from stationflow.operators.sequence import max_before, sized_slices, with_previous
 
@@ -52,6 +55,18 @@ def test_sized_slices_keep_the_sequence_and_split_the_big_entity(sequence_rows,
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_sized_slices_join_widths_by_shuffle_beyond_the_broadcast_limit(sequence_rows, monkeypatch):
+    monkeypatch.setattr(sequence, "MAX_SIZED_ENTITIES", 0)
+    plain = sequence_rows.drop("bucket")
+    sliced = sized_slices(plain, "entity", "t", 10_000, 3)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        sliced.explain("extended")
+    assert "strategy=broadcast" not in plan.getvalue()
+    assert sliced.where("entity = 0").select("bucket").distinct().count() > 20
+    assert sliced.drop("bucket").exceptAll(plain).count() == 0 and plain.exceptAll(sliced.drop("bucket")).count() == 0
+
+
 @pytest.mark.parametrize("block", [1, 7, 1 << 20])
 def test_max_before_equals_running_max(spark, block):
     rng = random.Random(block)
