@@ -1,9 +1,14 @@
 """Connected components and near-neighbour links on the sphere, as DataFrame jobs.
 
-Components use min-label propagation: every vertex takes the smallest label
-among itself and its neighbours until nothing changes.  Each round is a
-join and an aggregation; the labels are checkpointed to the session's shared
-folder after every round so the lineage stays short.
+Components use the large-star / small-star edge rewriting of Kiveris et al.
+("Connected Components in MapReduce and Beyond", 2014): each round links
+vertices to the smallest id of their neighbourhood, using only a per-vertex
+minimum (aggregated before the shuffle) and a join, never a vertex's whole
+neighbour list.  Every component ends as a star around its smallest id
+after O(log^2 n) rounds (about log n in practice), where propagating labels
+hop by hop would need one round per hop of the longest path.  The edges are
+checkpointed to the session's shared folder after every round so the
+lineage stays short.
 
 Neighbour links avoid comparing all pairs: points are put in cubes of a 3-D
 grid over the unit sphere whose diagonal equals the link distance, so all
@@ -23,29 +28,46 @@ from stationflow.functions.geo import EARTH_RADIUS_M, haversine_m
 from stationflow.session import shared_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of each vertex to the smallest of the vertex and its neighbours."""
+    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
+        edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
+    larger = both.where(F.col("v") > F.col("u")).join(smallest, "u")
+    return larger.select(F.least("m", "u").alias("src"), F.col("v").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each vertex and its smaller neighbours to the smallest of those neighbours."""
+    smallest = edges.groupBy("dst").agg(F.min("src").alias("m"))
+    moved = (edges.join(smallest, "dst").where(F.col("src") != F.col("m"))
+             .select(F.col("m").alias("src"), F.col("src").alias("dst")))
+    return moved.unionByName(smallest.select(F.col("m").alias("src"), "dst")).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1_000) -> DataFrame:
     """Label each vertex (column ``id``) with the smallest id of its component.
 
     ``edges`` has columns ``src`` and ``dst``; direction does not matter.
     Returns ``id`` and ``component``.
     """
     shared_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("component")).checkpoint()
+    current = (edges.where(F.col("src") != F.col("dst"))
+               .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+               .distinct().checkpoint())
+    size = current.count()
     for _ in range(max_rounds):
-        offered = (both.join(labels, both.src == labels.id)
-                   .select(F.col("dst").alias("id"), F.col("component").alias("offer")))
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "id", "left")
-                   .select("id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("changed")))
         # A reliable checkpoint per round: short lineage, and a lost executor
         # does not send the job back through earlier rounds.
-        updated = updated.checkpoint()
-        if updated.where("changed").isEmpty():
-            return updated.select("id", "component")
-        labels = updated.select("id", "component")
+        following = _small_star(_large_star(current)).checkpoint()
+        following_size = following.count()
+        settled = following_size == size and following.subtract(current).isEmpty()
+        current, size = following, following_size
+        if settled:
+            # Every component is now a star around its smallest id.
+            centre = current.groupBy("dst").agg(F.min("src").alias("centre"))
+            labelled = vertices.select("id").join(centre, vertices.id == centre.dst, "left")
+            return labelled.select("id", F.coalesce("centre", "id").alias("component"))
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 

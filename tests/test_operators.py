@@ -98,6 +98,15 @@ def test_connected_components_on_a_chain_and_singletons(spark):
     assert got == {1: 1, 2: 2, 3: 2, 4: 2, 5: 2, 6: 6, 7: 7, 8: 8, 9: 9, 10: 9}
 
 
+def test_connected_components_settle_a_long_shuffled_chain_in_few_rounds(spark):
+    ids = list(range(1, 401))
+    random.Random(11).shuffle(ids)
+    vertices = spark.createDataFrame([(i,) for i in range(1, 404)], "id bigint")
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [(402, 403), (403, 402)], "src bigint, dst bigint")
+    got = {r.id: r.component for r in connected_components(vertices, edges, max_rounds=20).collect()}
+    assert got == {**{i: 1 for i in range(1, 401)}, 401: 401, 402: 402, 403: 402}
+
+
 def _haversine(a, b):
     r = 6_371_008.8
     p1, p2 = math.radians(a[1]), math.radians(b[1])
