@@ -77,7 +77,11 @@ def _unit_vector(lat: F.Column, lon: F.Column) -> tuple[F.Column, F.Column, F.Co
 
 
 def proximity_links(points: DataFrame, max_m: float) -> DataFrame:
-    """Pairs of point ids (``src`` < ``dst``) at most ``max_m`` metres apart, plus cube links.
+    """Links between point ids (``src`` < ``dst``) whose components are the proximity clusters.
+
+    Each point is linked to its cube's smallest id, and the smallest ids of
+    two neighbouring cubes are linked when some pair of their points is at
+    most ``max_m`` metres apart.
 
     ``points`` has ``id``, ``lat`` and ``lon`` (degrees, no nulls).  The
     result's components are exactly the groups of points reachable through
@@ -100,17 +104,25 @@ def proximity_links(points: DataFrame, max_m: float) -> DataFrame:
     # depends only on position, and points sharing a position share a cube
     # (so are linked above), so one point per distinct position is enough:
     # a spot holding many stations costs one comparison, not one per station.
-    spots = cubed.groupBy("lat", "lon", "cx", "cy", "cz").agg(F.min("id").alias("id"))
+    # A cube's points already form one component, so a close pair across two
+    # cubes only needs to link the two cube leaders: the links handed to the
+    # component rounds are at most one per pair of neighbouring cubes, however
+    # many close pairs a dense spot holds.
+    spots = (cubed.groupBy("lat", "lon", "cx", "cy", "cz").agg(F.min("id").alias("id"))
+             .join(leaders, ["cx", "cy", "cz"]))
     offsets = [o for o in itertools.product(range(-reach, reach + 1), repeat=3) if o != (0, 0, 0)]
     offset_array = F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in offsets])
     probes = spots.select(
-        F.col("id").alias("a_id"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
+        F.col("id").alias("a_id"), F.col("leader").alias("a_leader"),
+        F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
         F.explode(offset_array).alias("o"), "cx", "cy", "cz",
-    ).select("a_id", "a_lat", "a_lon", (F.col("cx") + F.col("o")[0]).alias("cx"),
+    ).select("a_id", "a_leader", "a_lat", "a_lon", (F.col("cx") + F.col("o")[0]).alias("cx"),
              (F.col("cy") + F.col("o")[1]).alias("cy"), (F.col("cz") + F.col("o")[2]).alias("cz"))
-    targets = spots.select(F.col("id").alias("b_id"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"),
-                           "cx", "cy", "cz")
+    targets = spots.select(F.col("id").alias("b_id"), F.col("leader").alias("b_leader"),
+                           F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "cx", "cy", "cz")
     near = probes.join(targets, ["cx", "cy", "cz"]).where(F.col("a_id") < F.col("b_id"))
     near = near.where(haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= max_m)
-    across = near.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
+    # distinct() combines map-side, so each task ships each cube pair once.
+    across = near.select(F.least("a_leader", "b_leader").alias("src"),
+                         F.greatest("a_leader", "b_leader").alias("dst")).distinct()
     return inside.unionByName(across)
