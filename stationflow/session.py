@@ -8,10 +8,11 @@ private temporary folder.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,13 +35,34 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jvm.org.apache.hadoop.conf.Configuration()).delete(target, True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unused location under the shared folder for one run of one job."""
+    """A fresh, unused location under the shared folder for one run of one job.
+
+    Results may read from it for as long as the process lives; what was
+    written there is removed when the process ends.
+    """
     root = shared_dir(spark).rstrip("/")
-    return f"{root}/stationflow/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/stationflow/{purpose}-{uuid.uuid4().hex[:12]}"
+    atexit.register(_remove, spark, path)
+    return path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written to the shared folder and read back.
+
+    Cuts the lineage: later steps prune its columns, and a lost executor
+    costs a read instead of everything before it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fresh_name(prefix: str) -> str:
     """A catalog identifier not used by any earlier run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
