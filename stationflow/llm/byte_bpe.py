@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm.pretokens import PartEncoder, pretokens
+from stationflow.llm.pretokens import TextEncoder, pretokens
 from stationflow.sources.tables import load_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -168,9 +168,9 @@ def read_ranks(path: str) -> bytes:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(rank_lines: bytes) -> tuple[PrefixEncoder, PartEncoder]:
+def _encoder(rank_lines: bytes) -> tuple[PrefixEncoder, TextEncoder]:
     encoder = PrefixEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())})
-    return encoder, PartEncoder(lambda part: array("i", encoder.encode(part)).tobytes(), limit=600_000)
+    return encoder, TextEncoder(lambda word: array("i", encoder.encode_word(word.encode())).tobytes())
 
 
 def _lists(values: list[bytes], kind: type, arrow: pa.DataType) -> pa.Array:
@@ -191,11 +191,11 @@ def encode_texts(rows: DataFrame, rank_lines: bytes, text: str = "text") -> Data
     schema = rows.select(*kept, F.lit(None).cast("array<int>").alias("ids")).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, parts = _encoder(lines.value)
+        _, texts = _encoder(lines.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 1_000):
                 part = batch.slice(start, 1_000)
-                ids = [parts.encode_text(t) if t else b"" for t in part.column(text).to_pylist()]
+                ids = [texts.encode(t) if t else b"" for t in part.column(text).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), _lists(ids, np.int32, pa.int32())], names=[*kept, "ids"])
 
     return rows.mapInArrow(encode, schema)

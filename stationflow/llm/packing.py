@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.numbering import with_row_numbers
-from stationflow.llm.pretokens import PartEncoder
+from stationflow.llm.pretokens import TextEncoder
+from stationflow.session import stored
 from stationflow.sources.tables import load_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -209,7 +210,9 @@ def pack(pieces: DataFrame, length: str = "length", order: tuple[str, ...] = (),
     pieces of one length goes where.  All other columns are kept; columns
     named like the two results are replaced.  An empty table stays empty.
     """
-    numbered = with_row_numbers(pieces.drop("sequence_id", "offset"), [length, *order], out="__number")
+    # Stored first: dealing into ranges reads its input twice, and tokenizing is the costly part.
+    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    numbered = with_row_numbers(pieces, [length, *order], out="__number")
     counts = {r["length"]: r["n"] for r in numbered.groupBy(F.col(length).alias("length")).agg(F.count("*").alias("n")).collect()}
     wrong = [n for n in counts if n is None or not 1 <= n <= capacity]
     if wrong:
@@ -233,20 +236,26 @@ def pack(pieces: DataFrame, length: str = "length", order: tuple[str, ...] = (),
     return placed.select(*(c for c in numbered.columns if c != "__number"), "__place.sequence_id", "__place.offset")
 
 
+def _byte_letters() -> dict[int, int]:
+    """The character that byte-level vocabularies write for each byte: itself if printable, else one from 256 up."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
 @functools.lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> PartEncoder:
+def _tokenizer(definition: str) -> TextEncoder:
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return PartEncoder(lambda part: array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes())
+    model, letters = Tokenizer.from_str(definition).model, _byte_letters()
+    return TextEncoder(lambda word: array("I", [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))]).tobytes())
 
 
 def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Tokenize whole texts and cut those too long for one sequence.
 
     ``documents`` has ``doc_id`` and ``text`` (null: empty); ``definition`` is
-    a tokenizer file's content.  Each document ends in ``end_id``.  One longer
+    the content of a byte-level BPE tokenizer's file.  Each document ends in ``end_id``.  One longer
     than ``capacity`` becomes pieces of that length, of which the first may be
     shorter.  Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``
     (little-endian unsigned 32-bit ids); strings that look like special
@@ -256,13 +265,13 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY
     doc_id = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, end = _tokenizer(shared.value), array("I", [end_id]).tobytes()
+        texts, end = _tokenizer(shared.value), array("I", [end_id]).tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 1_000):
                 rows = batch.slice(first, 1_000)
                 source, piece, start, ids = [], [], [], []
                 for i, text in enumerate(rows.column("text").to_pylist()):
-                    tokens = (parts.encode_text(text) if text else b"") + end
+                    tokens = (texts.encode(text) if text else b"") + end
                     n = len(tokens) // 4
                     starts = [0, *range(n % capacity or capacity, n, capacity)]
                     source += [i] * len(starts)

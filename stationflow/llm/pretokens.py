@@ -13,36 +13,47 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPLIT = regex.compile(SPLIT_PATTERN)
 # Where a space is followed by white space or the end, the pattern looks past the space.
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
-_LONG_PART = 64
+_LONG = 64
 
 
-class PartEncoder(dict):
-    """Encoded texts, by way of a memory of the parts between spaces.
+class _Memory(dict):
+    """Results of ``compute`` for short strings, started afresh when it holds ``limit`` of them."""
 
-    The pattern always cuts before a single space that begins a word, so a
-    text without runs of white space is the sequence of its space-separated
-    parts, each encoded on its own.  ``encode`` maps one part to bytes.  The
-    memory holds at most ``limit`` short parts, then starts afresh.
-    """
-
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 1_000_000) -> None:
+    def __init__(self, compute: Callable[[str], bytes], limit: int) -> None:
         super().__init__()
-        self._encode = encode
+        self._compute = compute
         self._limit = limit
 
-    def __missing__(self, part: str) -> bytes:
-        value = self._encode(" " + part)
-        if len(part) <= _LONG_PART:
+    def __missing__(self, key: str) -> bytes:
+        value = self._compute(key)
+        if len(key) <= _LONG:
             if len(self) >= self._limit:
                 self.clear()
-            self[part] = value
+            self[key] = value
         return value
 
-    def encode_text(self, text: str) -> bytes:
+
+class TextEncoder:
+    """Encodes whole texts by way of a bounded memory of their parts.
+
+    ``encode_word`` maps one match of the split pattern to bytes.  The pattern
+    always cuts before a single space that begins a word, so a text without
+    runs of white space is the sequence of its space-separated parts.  These
+    are remembered as a whole, and the words in them besides.
+    """
+
+    def __init__(self, encode_word: Callable[[str], bytes], parts: int = 700_000, words: int = 500_000) -> None:
+        self._word = _Memory(encode_word, words).__getitem__
+        self._part = _Memory(lambda part: self._encode(" " + part), parts).__getitem__
+
+    def _encode(self, text: str) -> bytes:
+        return b"".join(map(self._word, _SPLIT.findall(text)))
+
+    def encode(self, text: str) -> bytes:
         if _SPACE_RUN.search(text):
-            return b"".join(map(self._encode, _SPLIT.findall(text)))
+            return self._encode(text)
         first, *rest = text.split(" ")
-        return self._encode(first) + b"".join(map(self.__getitem__, rest))
+        return self._encode(first) + b"".join(map(self._part, rest))
 
 
 def pretokens(text: str) -> list[str]:
