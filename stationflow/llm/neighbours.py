@@ -133,21 +133,23 @@ class _Graph:
     threshold: float
     edges: DataFrame | None = None
 
-    def linkable(self) -> DataFrame:
-        """Edges between nodes some of whose vectors may be linked."""
+    def linkable(self, edges: DataFrame) -> DataFrame:
+        """The edges between nodes some of whose vectors may be linked, with both radii."""
         a = self.nodes.select(F.col("row").alias("a"), F.col("radius").alias("radius_a"))
         b = self.nodes.select(F.col("row").alias("b"), F.col("radius").alias("radius_b"))
         reach = F.acos(F.lit(self.threshold)) + F.col("radius_a") + F.col("radius_b") + _SLACK
-        return self.edges.join(a, "a").join(b, "b").where(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "cosine"))) <= reach)
+        return edges.join(a, "a").join(b, "b").where(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "cosine"))) <= reach)
 
     def merge(self, found: DataFrame, k: int) -> None:
-        """Keep the best ``k`` of old and new neighbours, and all that may be linked."""
+        """Keep the best ``k`` of old and new neighbours, and in saturated lists all that may be linked."""
         both = found if self.edges is None else self.edges.unionByName(found)
         best = both.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
         ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b")))
-        # Saturated lists grow by whatever is similar enough for a link between two crowds.
+        # No crowd is wider than half the linking angle, so two reach at most twice that angle.
         widest = float(np.cos(min(np.pi, 2 * _angle(self.threshold))))
-        self.edges = stored(ranked.where((F.col("rank") <= k) | (F.col("cosine") >= widest)).drop("rank"), "neighbours")
+        longer = self.linkable(ranked.where((F.col("rank") > k) & (F.col("cosine") >= widest)))
+        kept = ranked.where(F.col("rank") <= k).select("a", "b", "cosine").unionByName(longer.select("a", "b", "cosine"))
+        self.edges = stored(kept, "neighbours")
 
     def descend(self) -> DataFrame:
         """Pairs of neighbours of one node that are better than what one of the two has."""
@@ -233,7 +235,7 @@ def neighbour_graph(nodes: DataFrame, threshold: float, k: int = NEIGHBOURS, rec
         known = graph.edges.select("a", "b").unionByName(graph.edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
         if truth.join(known, ["a", "b"], "left_semi").count() >= recall * expected and links <= before * 1.001:
             break
-    edges = graph.linkable()
+    edges = graph.linkable(graph.edges)
     swapped = edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", F.col("radius_b").alias("radius_a"), F.col("radius_a").alias("radius_b"))
     return edges.select(*swapped.columns).unionByName(swapped).dropDuplicates(["a", "b"])
 
