@@ -79,32 +79,40 @@ def unit_vectors(embeddings: DataFrame, vector: str = "embedding") -> DataFrame:
     return stored(rows.mapInArrow(scale, "row long, vec_id long, unit binary"), "unit-vectors")
 
 
-def _along_projection(vectors: DataFrame, seed: int, each: Callable[[np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-    """``each`` (row numbers, vectors) applied to stretches of the table sorted by the signs of random projections."""
+def _linkable(cosine: np.ndarray, radius: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different nodes some of whose vectors may be linked."""
+    limit = _angle(threshold) + _SLACK
+    a, b = np.nonzero(cosine >= np.cos(min(np.pi, limit + 2 * radius.max(initial=0))))
+    near = (a != b) & (_angle(cosine[a, b]) <= limit + radius[a] + radius[b])
+    return a[near], b[near]
+
+
+def _along_projection(vectors: DataFrame, seed: int, each: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """``each`` (row numbers, vectors, radii) applied to stretches of the table sorted by the signs of random projections."""
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _matrix(batch.column("unit"))
             planes = np.random.default_rng(seed).standard_normal((units.shape[1], _CODE_BITS)) if len(units) else np.zeros((0, _CODE_BITS))
             codes = (units @ planes > 0) @ (1 << np.arange(_CODE_BITS)) if len(units) else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("unit"), pa.array(codes, pa.int64())], names=["row", "unit", "code"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.int64())], names=["row", "unit", "radius", "code"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _TOGETHER):
                 part = batch.slice(start, _TOGETHER)
-                yield each(part.column("row").to_numpy(), _matrix(part.column("unit")))
+                yield each(part.column("row").to_numpy(), _matrix(part.column("unit")), part.column("radius").to_numpy())
 
-    coded = vectors.select("row", "unit").mapInArrow(code, "row long, unit binary, code long")
+    coded = vectors.select("row", "unit", "radius").mapInArrow(code, "row long, unit binary, radius double, code long")
     # The row number splits a code that very many vectors share.
-    return coded.repartitionByRange("code", "row").sortWithinPartitions("code", "row").select("row", "unit").mapInArrow(stretches, schema)
+    return coded.repartitionByRange("code", "row").sortWithinPartitions("code", "row").select("row", "unit", "radius").mapInArrow(stretches, schema)
 
 
 def condense(vectors: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
     """``row``, ``node`` (the lowest row of its crowd, or itself), ``centre`` and ``radius`` (angle) of each vector."""
     half = _angle(threshold) / 2 - _SLACK
 
-    def crowds(rows: np.ndarray, units: np.ndarray) -> pa.RecordBatch:
-        node, centre, radius = rows.copy(), units.copy(), np.zeros(len(rows))
+    def crowds(rows: np.ndarray, units: np.ndarray, radius: np.ndarray) -> pa.RecordBatch:
+        node, centre, radius = rows.copy(), units.copy(), radius.copy()
         if len(rows):
             close = units @ units.T >= np.cos(1.4 * half)
             free = close.sum(1) >= MIN_CROWD
@@ -122,7 +130,7 @@ def condense(vectors: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
                     node[members], centre[members], radius[members] = rows[members].min(), middle, angles.max() + _SLACK
         return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(node), _binary(centre), pa.array(radius)], names=["row", "node", "centre", "radius"])
 
-    return _along_projection(vectors, seed, crowds, "row long, node long, centre binary, radius double")
+    return _along_projection(vectors.withColumn("radius", F.lit(0.0)), seed, crowds, "row long, node long, centre binary, radius double")
 
 
 @dataclass
@@ -152,16 +160,18 @@ class _Graph:
         self.edges = stored(kept, "neighbours")
 
     def descend(self) -> DataFrame:
-        """Pairs of neighbours of one node that are better than what one of the two has."""
+        """Pairs of neighbours of one node that may be linked, or are better than what one of the two has."""
+        threshold = self.threshold
         worst = self.edges.groupBy("a").agg(F.min("cosine").alias("worst")).withColumnRenamed("a", "who")
         around = self.edges.select(F.col("a").alias("at"), F.col("b").alias("who")).unionByName(
             self.edges.select(F.col("b").alias("at"), F.col("a").alias("who"))).distinct()
-        vectors = self.nodes.select(F.col("row").alias("who"), "unit").join(worst, "who", "left")
+        vectors = self.nodes.select(F.col("row").alias("who"), "unit", "radius").join(worst, "who", "left")
         dealt = around.join(vectors, "who").repartition("at").sortWithinPartitions("at")
 
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 at, who = batch.column("at").to_numpy(), batch.column("who").to_numpy()
+                radius = batch.column("radius").to_numpy()
                 units, worst = _matrix(batch.column("unit")).astype(np.float32), batch.column("worst").to_numpy(zero_copy_only=False)
                 worst = np.where(np.isnan(worst), -1, worst)
                 starts = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else []
@@ -172,6 +182,8 @@ class _Graph:
                         if high - low < 2:
                             continue
                         cosine = units[low:high] @ units[low:high].T
+                        i, j = _linkable(cosine, radius[low:high], threshold)
+                        found.append((who[low:high][i], who[low:high][j], cosine[i, j].astype(np.float64)))
                         np.fill_diagonal(cosine, -2)
                         for _ in range(2):
                             best = cosine.argmax(1)
@@ -182,19 +194,21 @@ class _Graph:
                 columns = [np.concatenate([np.zeros(0, kind), *(f[i] for f in found)]) for i, kind in enumerate((np.int64, np.int64, np.float64))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "cosine"])
 
-        return dealt.select("at", "who", "unit", "worst").mapInArrow(join, "a long, b long, cosine double")
+        return dealt.select("at", "who", "unit", "radius", "worst").mapInArrow(join, "a long, b long, cosine double")
 
 
-def _first_neighbours(nodes: DataFrame, k: int, seed: int) -> DataFrame:
-    def nearest(rows: np.ndarray, units: np.ndarray) -> pa.RecordBatch:
+def _first_neighbours(nodes: DataFrame, threshold: float, k: int, seed: int) -> DataFrame:
+    def nearest(rows: np.ndarray, units: np.ndarray, radius: np.ndarray) -> pa.RecordBatch:
         n = min(k, len(rows) - 1)
         if n < 1:
             columns = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         else:
             cosine = units @ units.T
+            i, j = _linkable(cosine, radius, threshold)
+            linked = cosine[i, j]
             np.fill_diagonal(cosine, -2)
             best = np.argpartition(-cosine, n - 1, axis=1)[:, :n]
-            columns = [np.repeat(rows, n), rows[best].ravel(), np.take_along_axis(cosine, best, 1).ravel()]
+            columns = [np.append(np.repeat(rows, n), rows[i]), np.append(rows[best], rows[j]), np.append(np.take_along_axis(cosine, best, 1), linked)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "cosine"])
 
     return _along_projection(nodes, seed, nearest, "a long, b long, cosine double")
@@ -222,15 +236,15 @@ def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
 def neighbour_graph(nodes: DataFrame, threshold: float, k: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """Edges (``a``, ``b``, ``cosine``, radii) between nodes that may hold linked vectors, in both directions."""
     graph = _Graph(nodes, threshold)
-    found = _first_neighbours(nodes, k, 1)
+    found = _first_neighbours(nodes, threshold, k, 1)
     for seed in range(2, PROJECTIONS + 1):
-        found = found.unionByName(_first_neighbours(nodes, k, seed))
+        found = found.unionByName(_first_neighbours(nodes, threshold, k, seed))
     graph.merge(found, k)
     truth = _audit(nodes, threshold)
     expected, links = truth.count(), -1
     for number in range(MAX_ROUNDS):
         # A round of descent, with one more projection so that separate parts of the graph can meet.
-        graph.merge(graph.descend().unionByName(_first_neighbours(nodes, k, PROJECTIONS + 1 + number)), k)
+        graph.merge(graph.descend().unionByName(_first_neighbours(nodes, threshold, k, PROJECTIONS + 1 + number)), k)
         before, links = links, graph.edges.where(F.col("cosine") >= threshold).count()
         known = graph.edges.select("a", "b").unionByName(graph.edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
         if truth.join(known, ["a", "b"], "left_semi").count() >= recall * expected and links <= before * 1.001:
