@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An id written as text: an optional sign followed by decimal digits, nothing else.
-DIGITS_PATTERN = r"^[+-]?[0-9]+$"
+DIGITS_PATTERN = r"\A[+-]?[0-9]+\z"
 
 INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -31,9 +31,10 @@ def try_long(col: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return F.when(c.rlike(DIGITS_PATTERN), c.try_cast("long"))
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        # try_cast of a fractional number truncates, and returns null for
-        # NaN, infinity and values outside the 64-bit range.
-        return c.try_cast("long")
+        # try_cast of a fractional number truncates, and returns null for NaN,
+        # infinity and values outside the 64-bit range, but for 2**63 itself:
+        # as a double the largest long equals it.
+        return F.when(c < F.lit(2.0 ** 63), c.try_cast("long"))
     raise TypeError(f"column {col!r} has type {dtype.simpleString()}, not an integer, double or string")
 
 

@@ -216,6 +216,30 @@ def load_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                    load_table(spark, data_dir, "prior_meteo"))
 
 
+def frozen_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that reported the same bikes and docks for twelve hours or longer."""
+    return analytics.frozen_stations(snapshots(spark, data_dir))
+
+
+def station_lost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes that riders would have taken while each station was empty."""
+    return analytics.station_lost_demand(snapshots(spark, data_dir))
+
+
+def releve_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings that differ from what the raw file says."""
+    return repair.releve_reconciliation(snapshots(spark, data_dir), load_table(spark, data_dir, "prior_releve"))
+
+
+def releve_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings after rebuilding every day that the raw file covers."""
+    sink = _fresh_sink(spark, "backfill")
+    with sink:
+        sink.save(load_table(spark, data_dir, "prior_releve"), "releve", "overwrite")
+    repair.releve_backfill(snapshots(spark, data_dir), sink)
+    return sink.table("releve").drop("inserted_at")
+
+
 def approx_distinct_stations_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stations per hour."""
     return sketches.approx_distinct_stations_hourly(snapshots(spark, data_dir))
@@ -251,9 +275,9 @@ def latest_readings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
     return lookups.latest_readings(spark.read.parquet(path), k)
 
 
-def _fresh_sink(spark: SparkSession, purpose: str) -> CatalogSink:
+def _fresh_sink(spark: SparkSession, purpose: str, limits: bool = False) -> CatalogSink:
     """A catalog namespace of its own on the session's shared storage."""
-    return CatalogSink(spark, fresh_name(purpose), location=scratch_path(spark, purpose))
+    return CatalogSink(spark, fresh_name(purpose), location=scratch_path(spark, purpose), limits=limits)
 
 
 # Equivalent SQL (DuckDB) for the landed copy: every raw row once, all columns unchanged.
@@ -276,7 +300,15 @@ def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical load that writes only when every integrity check passes."""
     raw = loads.open_raw(spark, table_path(data_dir, "snapshots"))
-    return loads.strict_historical_load(raw, _fresh_sink(spark, "strict"))
+    return loads.strict_historical_load(raw, _fresh_sink(spark, "strict", limits=True)).drop("foreign_key_violations")
+
+
+def strict_load_on_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Historical load onto an earlier load's tables, written only if all checks hold over old and new rows."""
+    sink = _fresh_sink(spark, "strict_stored")
+    loads.adopt_tables(sink, load_table(spark, data_dir, "prior_station"),
+                       load_table(spark, data_dir, "prior_releve"), load_table(spark, data_dir, "prior_meteo"))
+    return loads.strict_historical_load(loads.open_raw(spark, table_path(data_dir, "snapshots")), sink)
 
 
 def saved_station_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.session import shared_dir
-
 
 def with_previous(df: DataFrame, entity: str, order: str, columns: Sequence[str],
                   bucket: str = "bucket", prefix: str = "prev_") -> DataFrame:
@@ -70,43 +68,3 @@ def max_before(df: DataFrame, entity: str, position: str, value: str,
     joined = staged.join(prefix, [entity, "__block"], "left")
     return (joined.withColumn(out, F.greatest("__in_block", "__earlier"))
             .drop("__block", "__in_block", "__earlier"))
-
-
-# Busy entities whose slice widths are broadcast; with more of them the
-# widths are joined by a shuffle instead.
-MAX_SIZED_ENTITIES = 2_000_000
-# Narrowest slice, in milliseconds.
-MIN_SLICE_MS = 1_000
-
-
-def sized_slices(rows: DataFrame, entity: str, order: str, base_ms: int,
-                 rows_per_slice: int = 1_000_000, bucket: str = "bucket") -> DataFrame:
-    """Add ``bucket``: ``order`` rounded down to a slice width chosen per entity.
-
-    An ordinary entity gets slices of ``base_ms``; an entity with more than
-    ``rows_per_slice`` rows per ``base_ms`` on average gets proportionally
-    narrower slices, so no slice of any entity holds much more than
-    ``rows_per_slice`` rows.  ``rows`` must have a non-null ``entity``.
-
-    The widths are computed by one aggregation (one row per entity, partial
-    aggregation before the shuffle) and only the busy entities are kept; each
-    of them has more than ``rows_per_slice`` rows, so there are at most
-    rows / ``rows_per_slice`` of them.  That table is checkpointed and
-    counted; it is broadcast when it has at most ``MAX_SIZED_ENTITIES`` rows
-    and joined by a shuffle otherwise.
-    """
-    spark = rows.sparkSession
-    shared_dir(spark)
-    stats = rows.groupBy(entity).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(order).alias("__lo"), F.max(order).alias("__hi"))
-    periods = F.floor((F.col("__hi") - F.col("__lo")) / F.lit(base_ms)) + 1
-    per_period = F.ceil(F.col("__n") / (periods * F.lit(rows_per_slice)))
-    width = F.greatest(F.lit(MIN_SLICE_MS), F.floor(F.lit(base_ms) / per_period)).cast("long")
-    widths = stats.where(per_period > 1).select(entity, width.alias("__width")).checkpoint()
-    busy = widths.count()
-    if busy == 0:
-        return rows.withColumn(bucket, F.col(order) - F.pmod(F.col(order), F.lit(base_ms)))
-    side = F.broadcast(widths) if busy <= MAX_SIZED_ENTITIES else widths
-    sized = rows.join(side, entity, "left").withColumn(
-        "__width", F.coalesce(F.col("__width"), F.lit(base_ms).cast("long")))
-    return sized.withColumn(bucket, F.col(order) - F.pmod(F.col(order), F.col("__width"))).drop("__width")

@@ -5,7 +5,7 @@ readings with ``plans.core`` and aggregates them with built-in Spark
 expressions.  Hours and days come from epoch milliseconds, so results do not
 depend on the session time zone.  Per-station sequences (consecutive
 readings) go through ``operators.sequence.with_previous``, which slices each
-station by day so a station with a huge share of rows is still spread over
+station by hour so a station with a huge share of rows is still spread over
 many tasks.
 """
 
@@ -14,11 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.time import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, ms_hour_of_day, ms_to_day, ms_to_hour
+from stationflow.functions.time import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, ms_hour_of_day, ms_to_day, ms_to_hour, ms_to_ntz
 from stationflow.operators.sequence import with_previous
 from stationflow.plans.core import (availability_readings, hourly_weather, readings_with_weather, station_cells,
                                     station_dimension, timed_readings)
 
+# Reported as capacity by terminals that have lost contact with their docks.
+CAPACITY_ERROR = 4294967295
+
 
 def _timed(raw: DataFrame) -> DataFrame:
     """Readings that have a time, with ``ts_ms``; the null-time key of each station is dropped."""
@@ -74,7 +77,7 @@ def top_empty_stations(raw: DataFrame, k: int = 10) -> DataFrame:
     return top.select("day", "rank", "station_id", "empty_share", "empty_readings", "readings")
 
 
-def consecutive_readings(raw: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
+def consecutive_readings(raw: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     """Each timed reading with the station's previous reading (``prev_*`` columns)."""
     readings = timed_readings(raw, bucket_ms)
     return with_previous(readings, "station_id", "ts_ms",
@@ -155,10 +158,11 @@ def station_rebalancing_needs(raw: DataFrame, target_fill: float = 0.5) -> DataF
 
     The hour's state is the station's latest reading in it; the target is
     ``target_fill`` of its docks (bikes plus free docks), rounded half up.  A
-    state without a positive dock count has no target and no move.
+    state whose dock count is not positive or is the terminals' error code has
+    no target and no move.
     """
     capacity = F.col("bikes") + F.col("docks")
-    target = F.when(capacity > 0, F.round(capacity * F.lit(float(target_fill))).cast("long"))
+    target = F.when((capacity > 0) & (capacity != CAPACITY_ERROR), F.round(capacity * F.lit(float(target_fill))).cast("long"))
     return latest_in_hour(raw).select(
         "station_id", "hour", "bikes", "docks",
         capacity.alias("capacity"),
@@ -279,8 +283,7 @@ def station_occupancy_profile(raw: DataFrame) -> DataFrame:
 
 def grid_cell_station_counts(raw: DataFrame) -> DataFrame:
     """Stations and docks per 0.01 degree grid cell (missing positions form one cell)."""
-    stations = station_dimension(raw)
-    cells = station_cells(stations).join(stations.select("station_id", "capacity"), "station_id")
+    cells = station_cells(station_dimension(raw), "capacity")
     return cells.groupBy("lat_zone", "lon_zone").agg(
         F.count(F.lit(1)).alias("stations"),
         F.sum("capacity").alias("total_capacity"),
@@ -317,7 +320,9 @@ def _correlation(x: str, y: str) -> Column:
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xs = F.when(both, F.col(x).cast("double"))
     ys = F.when(both, F.col(y).cast("double"))
-    return F.nanvl(F.corr(xs, ys), F.lit(None).cast("double"))
+    # Rounding can leave a constant side with a tiny deviation, so its range decides.
+    varied = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    return F.when(varied, F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys)))
 
 
 def occupancy_weather_correlation(raw: DataFrame) -> DataFrame:
@@ -353,6 +358,62 @@ def capacity_mismatches(raw: DataFrame) -> DataFrame:
         "station_id", "releve_time", "reading_capacity", "station_capacity")
 
 
+def _numbered(readings: DataFrame) -> DataFrame:
+    """Add ``nth``, each reading's place in its station's sequence, from 1, by way of the slices in ``bucket``."""
+    sizes = readings.groupBy("station_id", "bucket").agg(F.count("*").alias("size"))
+    earlier = Window.partitionBy("station_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("station_id", "bucket", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("station_id", "bucket").orderBy("ts_ms"))
+    return (readings.withColumn("inside", inside).join(before, ["station_id", "bucket"])
+            .withColumn("nth", F.col("before") + F.col("inside")).drop("before", "inside"))
+
+
+def frozen_stations(raw: DataFrame, min_ms: int = 12 * MS_PER_HOUR) -> DataFrame:
+    """Periods of at least ``min_ms`` in which every reading of a station had the same bikes and docks.
+
+    Only the readings that begin a run go on from the comparison of
+    neighbours; a run ends with the reading before the next one that begins a run.
+    """
+    values = ["num_bikes_available", "num_docks_available"]
+    readings = _numbered(consecutive_readings(raw))
+    same = F.lit(True)
+    for value in values:
+        same = same & F.col(value).eqNullSafe(F.col(f"prev_{value}"))
+    begins = readings.where(F.col("prev_ts_ms").isNull() | ~same).select(
+        "station_id", "ts_ms", "bucket", *values, "nth", F.col("prev_ts_ms").alias("ended_ms"))
+    closed = with_previous(begins, "station_id", "ts_ms", [*values, "nth"]).where(F.col("prev_ts_ms").isNotNull()).select(
+        "station_id", F.col("prev_ts_ms").alias("from_ms"), F.col("ended_ms").alias("to_ms"),
+        (F.col("nth") - F.col("prev_nth")).alias("readings"), *(F.col(f"prev_{v}").alias(v) for v in values))
+    last = begins.groupBy("station_id").agg(F.max_by(F.struct("ts_ms", "nth", *values), "ts_ms").alias("run"))
+    ends = readings.groupBy("station_id").agg(F.max("ts_ms").alias("to_ms"), F.max("nth").alias("total"))
+    still_open = last.join(ends, "station_id").select(
+        "station_id", F.col("run.ts_ms").alias("from_ms"), "to_ms", (F.col("total") - F.col("run.nth") + 1).alias("readings"),
+        *(F.col(f"run.{v}").alias(v) for v in values))
+    runs = closed.unionByName(still_open).where(F.col("to_ms") - F.col("from_ms") >= min_ms)
+    return runs.select("station_id", ms_to_ntz(F.col("from_ms")).alias("frozen_from"), ms_to_ntz(F.col("to_ms")).alias("frozen_to"),
+                       "readings", *values)
+
+
+def station_lost_demand(raw: DataFrame, max_gap_ms: int = MS_PER_HOUR) -> DataFrame:
+    """Bikes that riders would have taken while a station was empty, at its usual rate for the hour of day.
+
+    The rate is the fall in bikes between consecutive readings per minute in
+    which the station had bikes.  Readings further apart than ``max_gap_ms``
+    say nothing about the time between them.
+    """
+    length = F.col("ts_ms") - F.col("prev_ts_ms")
+    pairs = consecutive_readings(raw).where(length <= max_gap_ms)
+    empty = F.col("prev_num_bikes_available") == 0
+    fall = F.greatest(F.col("prev_num_bikes_available") - F.col("num_bikes_available"), F.lit(0))
+    by_hour = pairs.groupBy("station_id", ms_hour_of_day(F.col("prev_ts_ms")).alias("hour_of_day")).agg(
+        F.sum(F.when(~empty, length).otherwise(0)).alias("open_ms"), F.sum(F.when(empty, length).otherwise(0)).alias("empty_ms"),
+        F.sum(F.when(~empty, fall).otherwise(0)).alias("taken"))
+    lost = F.col("empty_ms") * F.coalesce(F.try_divide("taken", "open_ms"), F.lit(0.0))
+    return by_hour.groupBy("station_id").agg(
+        (F.sum("open_ms") / float(MS_PER_MINUTE)).alias("open_minutes"), (F.sum("empty_ms") / float(MS_PER_MINUTE)).alias("empty_minutes"),
+        F.sum("taken").alias("departures"), F.sum(lost).alias("lost_departures"))
+
+
 # Equivalent SQL (DuckDB) over a view named ``snapshots``.  Each statement
 # restates one analysis from the raw rows, so tests can compare the Spark
 # plans with an independent formulation.
@@ -572,7 +633,7 @@ FROM pieces GROUP BY 1, 2 HAVING covered_minutes > 0
 STATION_REBALANCING_NEEDS_SQL = _READINGS + """,
 h AS (
   SELECT station_id, hour, bikes, docks, bikes + docks AS capacity,
-         CASE WHEN bikes + docks > 0 THEN CAST(round((bikes + docks) * 0.5) AS BIGINT) END AS target_bikes
+         CASE WHEN bikes + docks > 0 AND bikes + docks <> 4294967295 THEN CAST(round((bikes + docks) * 0.5) AS BIGINT) END AS target_bikes
   FROM latest
 )
 SELECT station_id, hour, bikes, docks, capacity, target_bikes, target_bikes - bikes AS bikes_to_move FROM h
@@ -606,3 +667,38 @@ SELECT lat_zone, lon_zone,
        avg(abs(d)) FILTER (WHERE NOT rainy) AS avg_abs_change_dry
 FROM j GROUP BY 1, 2
 """
+
+_TIMED_READINGS = """
+WITH r AS (
+  SELECT id AS station_id, epoch_ms(ts_utc) AS t, ts_utc AS ms, CAST(trunc(bikes) AS BIGINT) AS bikes,
+         CAST(trunc(capacity) AS BIGINT) - CAST(trunc(bikes) AS BIGINT) AS docks
+  FROM (SELECT *, CAST(station_id AS BIGINT) AS id FROM snapshots WHERE ts_utc IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY id, ts_utc ORDER BY src_order) = 1
+)"""
+
+FROZEN_STATIONS_SQL = _TIMED_READINGS + """,
+marked AS (
+  SELECT *, (lag(bikes) OVER w IS NOT DISTINCT FROM bikes AND lag(docks) OVER w IS NOT DISTINCT FROM docks
+             AND lag(ms) OVER w IS NOT NULL) AS same
+  FROM r WINDOW w AS (PARTITION BY station_id ORDER BY ms)
+),
+runs AS (SELECT *, count(*) FILTER (WHERE NOT same) OVER (PARTITION BY station_id ORDER BY ms) AS run FROM marked)
+SELECT station_id, min(t) AS frozen_from, max(t) AS frozen_to, count(*) AS readings,
+       any_value(bikes) AS num_bikes_available, any_value(docks) AS num_docks_available
+FROM runs GROUP BY station_id, run HAVING max(ms) - min(ms) >= 12 * 3600000
+"""
+
+STATION_LOST_DEMAND_SQL = _TIMED_READINGS + """,
+pairs AS (
+  SELECT station_id, lead(ms) OVER w - ms AS length, hour(t) AS h, bikes, greatest(bikes - lead(bikes) OVER w, 0) AS fall
+  FROM r WINDOW w AS (PARTITION BY station_id ORDER BY ms)
+),
+hours AS (
+  SELECT station_id, h, coalesce(sum(length) FILTER (WHERE bikes <> 0), 0) AS open_ms,
+         coalesce(sum(length) FILTER (WHERE bikes = 0), 0) AS empty_ms, coalesce(sum(fall) FILTER (WHERE bikes <> 0), 0) AS taken
+  FROM pairs WHERE length <= 3600000 GROUP BY 1, 2
+)
+SELECT station_id, sum(open_ms) / 60000 AS open_minutes, sum(empty_ms) / 60000 AS empty_minutes,
+       CAST(sum(taken) AS BIGINT) AS departures, sum(CASE WHEN open_ms > 0 THEN empty_ms * taken / open_ms ELSE 0 END) AS lost_departures
+FROM hours GROUP BY 1
+"""

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.casts import long_to_text, strict_long
 from stationflow.functions.geo import grid_zone
-from stationflow.functions.time import MS_PER_DAY, ms_to_hour, ms_to_ntz
+from stationflow.functions.time import MS_PER_HOUR, floor_ms, ms_to_hour, ms_to_ntz
 from stationflow.operators.dedup import keep_first, keep_first_clustered
-from stationflow.operators.sequence import sized_slices
 from stationflow.sources.raw import (
     METEO_COLUMNS,
     ORDER_COLUMN,
@@ -128,30 +127,29 @@ def availability_readings(raw: DataFrame, keep_ms: bool = False) -> DataFrame:
     return first.select(*READING_COLUMNS, *(["ts_ms"] if keep_ms else []))
 
 
-def timed_readings(raw: DataFrame, bucket_ms: int = MS_PER_DAY, rows_per_slice: int = 1_000_000) -> DataFrame:
+def timed_readings(raw: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     """Readings that have a time, deduplicated and clustered by station and time slice.
 
-    Adds ``ts_ms`` and ``bucket``, the start of the slice holding the
-    reading: ``bucket_ms`` wide for ordinary stations, narrower for a station
-    sending more than ``rows_per_slice`` rows per ``bucket_ms``.  The one
-    shuffle hash-partitions on (station_id, bucket), so a following
-    per-station sequence operator reuses it, and no slice is much larger
-    than ``rows_per_slice`` however skewed the stations are.
+    Adds ``ts_ms`` and ``bucket``, the start of the slice of ``bucket_ms``
+    holding the reading.  The one shuffle hash-partitions on (station_id,
+    bucket), so a following per-station sequence operator reuses it, and a
+    station with very many readings is spread over as many tasks as it has slices.
     """
     # station_id is never null (its cast fails instead); stating it keeps the
     # plans of both branches of a sequence operator identical, so they share a shuffle.
     rows = reading_rows(raw).where(F.col("ts_ms").isNotNull() & F.col("station_id").isNotNull())
-    rows = sized_slices(rows, "station_id", "ts_ms", bucket_ms, rows_per_slice)
+    rows = rows.withColumn("bucket", floor_ms(F.col("ts_ms"), bucket_ms))
     first = keep_first_clustered(rows, ["station_id", "bucket"], ["ts_ms"], [ORDER_COLUMN])
     return first.select(*READING_COLUMNS, "ts_ms", "bucket")
 
 
-def station_cells(stations: DataFrame) -> DataFrame:
-    """Grid cell of each station's position (NaN counts as null)."""
+def station_cells(stations: DataFrame, *others: str) -> DataFrame:
+    """Grid cell of each station's position (NaN counts as null), with ``others`` of its columns."""
     return stations.select(
         "station_id",
         grid_zone(F.col("lat")).alias("lat_zone"),
         grid_zone(F.col("lon")).alias("lon_zone"),
+        *others,
     )
 
 

@@ -7,9 +7,11 @@ over hours without readings.  The series is built from per-hour aggregates
 not make any task large.
 
 * ``availability_forecast`` predicts the bikes one hour ahead as the current
-  state plus the median hour-ahead change learned per station and hour of
-  the day from the training period.  The median minimises absolute error,
-  so on typical days it does no worse than repeating the current state.
+  state plus the median hour-ahead change learned per station, hour of the
+  day and whether it rains, from the training period; in weather that a
+  station has not seen at that hour, per station and hour alone.  The median
+  minimises absolute error, so on typical days it does no worse than
+  repeating the current state.
 * ``empty_risk_classifier`` estimates the probability that a station reports
   no bikes within the next hour from the training frequency of that outcome
   per station, hour of the day and current number of bikes, smoothed towards
@@ -23,16 +25,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.time import MS_PER_HOUR, floor_ms, ms_hour_of_day, ms_to_ntz
-from stationflow.plans.core import availability_readings
+from stationflow.functions.time import MS_PER_HOUR, floor_ms, ms_hour_of_day, ms_to_ntz, ntz_to_ms
+from stationflow.plans.core import readings_with_weather
 
 EPOCH = dt.datetime(1970, 1, 1)
 FORECAST_START = dt.datetime(2025, 3, 25, 0, 0)
 FORECAST_END = dt.datetime(2025, 3, 31, 22, 0)
-# Bike counts above this share one bucket in the risk model.
-BIKE_BUCKETS = 10
 # Weight, in observations, of the overall frequency when smoothing a station's frequency.
 PRIOR_WEIGHT = 5.0
+# Hours of the same weather that a station needs before its change in that weather counts.
+MIN_WEATHER_HOURS = 5
 
 
 def _ms(t: dt.datetime) -> int:
@@ -42,18 +44,22 @@ def _ms(t: dt.datetime) -> int:
 def hourly_state(raw: DataFrame, end: dt.datetime) -> DataFrame:
     """Per station and full hour up to ``end`` + 1 h: bikes of the latest reading at or before it.
 
-    Also returns ``empty_next``: 1 when a reading in the following hour
+    ``rain`` tells whether it rained at that station at its latest report of
+    the last two hours.  Also returns ``empty_next``: 1 when a reading in the following hour
     (after the hour, up to and including the next) shows no bikes.
     """
-    readings = availability_readings(raw, keep_ms=True).where(F.col("ts_ms").isNotNull())
+    readings = (readings_with_weather(raw).where(F.col("releve_time").isNotNull())
+                .withColumn("ts_ms", ntz_to_ms(F.col("releve_time"))))
     # A reading at t is the state of every full hour H >= t; the first is ceil(t).
     ceil_hour = floor_ms(F.col("ts_ms") + F.lit(MS_PER_HOUR - 1), MS_PER_HOUR)
     per_hour = readings.groupBy("station_id", ceil_hour.alias("hour_ms")).agg(
         F.max_by("num_bikes_available", "ts_ms").alias("bikes"),
         F.min("num_bikes_available").alias("min_bikes"),
+        F.max_by(F.col("precipitation") > 0, "ts_ms").alias("rain"),
     )
     last_ms = _ms(end) + MS_PER_HOUR
-    spans = per_hour.groupBy("station_id").agg(F.min("hour_ms").alias("first_ms"))
+    # A station first seen after the last hour has no state to carry.
+    spans = per_hour.groupBy("station_id").agg(F.min("hour_ms").alias("first_ms")).where(F.col("first_ms") <= last_ms)
     grid = spans.select("station_id", F.explode(F.sequence(
         F.col("first_ms"), F.lit(last_ms).cast("long"), F.lit(MS_PER_HOUR).cast("long"))).alias("hour_ms"))
     series = grid.join(per_hour, ["station_id", "hour_ms"], "left")
@@ -63,6 +69,7 @@ def hourly_state(raw: DataFrame, end: dt.datetime) -> DataFrame:
     next_min = F.lead("min_bikes").over(ordered)
     return series.select(
         "station_id", "hour_ms", state.alias("state"),
+        F.coalesce(F.last("rain", ignorenulls=True).over(ordered.rowsBetween(-1, 0)), F.lit(False)).alias("rain"),
         F.coalesce((next_min == 0).cast("int"), F.lit(0)).alias("empty_next"),
     )
 
@@ -80,11 +87,13 @@ def availability_forecast(raw: DataFrame, start: dt.datetime = FORECAST_START,
     # Training pairs end at the first forecast hour, so they only use earlier readings.
     training = series.where((F.col("hour_ms") + MS_PER_HOUR <= start_ms)
                             & F.col("state").isNotNull() & F.col("target").isNotNull())
-    model = training.groupBy("station_id", "hod").agg(
-        F.percentile_approx(F.col("target") - F.col("state"), 0.5, 1000).alias("median_change"))
+    median = F.percentile_approx(F.col("target") - F.col("state"), 0.5, 1000)
+    model = training.groupBy("station_id", "hod").agg(median.alias("median_change"))
+    by_weather = training.groupBy("station_id", "hod", "rain").agg(median.alias("weather_change"), F.count("*").alias("seen"))
     scoring = series.where(F.col("hour_ms").between(start_ms, end_ms) & F.col("state").isNotNull())
-    scored = scoring.join(model, ["station_id", "hod"], "left")
-    predicted = F.greatest(F.lit(0.0), (F.col("state") + F.coalesce(F.col("median_change"), F.lit(0))).cast("double"))
+    scored = scoring.join(model, ["station_id", "hod"], "left").join(by_weather, ["station_id", "hod", "rain"], "left")
+    change = F.coalesce(F.when(F.col("seen") >= MIN_WEATHER_HOURS, F.col("weather_change")), F.col("median_change"), F.lit(0))
+    predicted = F.greatest(F.lit(0.0), (F.col("state") + change).cast("double"))
     return scored.select("station_id", ms_to_ntz(F.col("hour_ms")).alias("forecast_hour"),
                          predicted.alias("predicted_bikes"))
 
@@ -94,7 +103,7 @@ def empty_risk_classifier(raw: DataFrame, start: dt.datetime = FORECAST_START,
     """Probability that each station reports no bikes within the hour after each full hour."""
     series = hourly_state(raw, end).where(F.col("state").isNotNull()).withColumns({
         "hod": ms_hour_of_day(F.col("hour_ms")),
-        "level": F.least(F.col("state"), F.lit(BIKE_BUCKETS)),
+        "level": F.col("state"),
     })
     start_ms, end_ms = _ms(start), _ms(end)
     training = series.where(F.col("hour_ms") + MS_PER_HOUR <= start_ms)

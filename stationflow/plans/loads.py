@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from stationflow.functions.casts import try_long
 from stationflow.functions.geo import nan_to_null
 from stationflow.functions.time import ms_to_day
-from stationflow.operators.checks import bound_violations, key_violations
+from stationflow.operators.checks import bound_violations, key_violations, orphans
 from stationflow.plans import core
 from stationflow.plans.quality import snapshot_cast_check
-from stationflow.sinks.catalog import CatalogSink
+from stationflow.session import stored
+from stationflow.sinks.catalog import CatalogSink, DayRange
 from stationflow.sources.raw import REQUIRED_COLUMNS, land_once, ms_column, read_raw, require_columns
 from stationflow.tables import METEO, METEO_SPEC, RELEVE, RELEVE_SPEC, STATION, STATION_SPEC
 
@@ -80,6 +81,13 @@ def _report(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(list(rows), schema)
 
 
+def _write_tables(tables: dict[str, DataFrame], sink: CatalogSink) -> list[tuple[str, int]]:
+    """Overwrite station, append meteo and releve; rows written to each."""
+    modes = {STATION: "overwrite", METEO: "append", RELEVE: "append"}
+    with sink:
+        return [(name, sink.save(tables[name], name, modes[name])) for name in LOAD_ORDER]
+
+
 def historical_load(raw: DataFrame, sink: CatalogSink) -> DataFrame:
     """Rebuild all three tables from ``raw``: overwrite station, append meteo, append releve.
 
@@ -87,51 +95,46 @@ def historical_load(raw: DataFrame, sink: CatalogSink) -> DataFrame:
     when a raw value cannot be cast.
     """
     validate_casts(raw)
-    tables = build_tables(raw)
-    modes = {STATION: "overwrite", METEO: "append", RELEVE: "append"}
-    written = []
-    with sink:
-        for name in LOAD_ORDER:
-            written.append((name, sink.save(tables[name], name, modes[name])))
-    return _report(raw.sparkSession, written, "table_name string, rows_written bigint")
-
+    return _report(raw.sparkSession, _write_tables(build_tables(raw), sink), "table_name string, rows_written bigint")
 
-def _key_frame(name: str, table: DataFrame) -> tuple[DataFrame, list[str]]:
-    if name == STATION:
-        return table.select("station_id"), ["station_id"]
-    if name == METEO:
-        return table.select(nan_to_null(F.col("lat_zone")).alias("lat_zone"),
-                            nan_to_null(F.col("lon_zone")).alias("lon_zone"), "meteo_time"), list(core.METEO_KEY)
-    return table.select("station_id", "releve_time"), ["station_id", "releve_time"]
 
+def integrity_counts(tables: dict[str, DataFrame], sink: CatalogSink) -> dict[str, tuple[int, int, int]]:
+    """Per new table: keys, references and column limits that would be broken after the load.
 
-def integrity_counts(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
-    """Per table: distinct keys that repeat or have a null part, and column-limit violations."""
-    counts = {}
-    specs = {STATION: STATION_SPEC, METEO: METEO_SPEC, RELEVE: RELEVE_SPEC}
-    for name in LOAD_ORDER:
-        keys, key_cols = _key_frame(name, tables[name])
-        key_bad = key_violations(keys, key_cols).count()
-        time_column = "releve_time" if name == RELEVE else None
-        if name == METEO:
-            bound_bad = 0
-        else:
-            bound_bad = bound_violations(tables[name], specs[name], time_column=time_column).count()
-        counts[name] = (key_bad, bound_bad)
-    return counts
+    Fact tables are appended to, so their keys and references are checked over
+    stored and new rows together; the new station table replaces the stored one.
+    """
+    readings = sink.table(RELEVE).select("station_id", "releve_time").unionByName(tables[RELEVE].select("station_id", "releve_time"))
+    cells = [*core.METEO_KEY]
+    weather = comparable_keys(METEO, sink.table(METEO)).select(*cells).unionByName(
+        comparable_keys(METEO, tables[METEO]).select(*cells))
+    return {
+        STATION: (key_violations(tables[STATION].select("station_id"), ["station_id"]).count(), 0,
+                  bound_violations(tables[STATION], STATION_SPEC).count()),
+        METEO: (key_violations(weather, cells).count(), 0, 0),
+        RELEVE: (key_violations(readings, ["station_id", "releve_time"]).count(),
+                 orphans(readings, tables[STATION], "station_id", "readings").count(),
+                 bound_violations(tables[RELEVE], RELEVE_SPEC, time_column="releve_time").count()),
+    }
 
 
 def strict_historical_load(raw: DataFrame, sink: CatalogSink) -> DataFrame:
-    """Historical load that writes only when every key and column-limit check passes."""
+    """Historical load that writes only when every key, reference and column limit would hold afterwards.
+
+    The new tables are built once and stored; the checks and the writes read
+    them from there.  Loading the same file again therefore writes nothing:
+    its readings are stored already.
+    """
     validate_casts(raw)
-    tables = build_tables(raw)
-    counts = integrity_counts(tables)
-    clean = all(k == 0 and b == 0 for k, b in counts.values())
+    tables = {name: stored(table, f"new-{name}") for name, table in build_tables(raw).items()}
+    with sink:
+        counts = integrity_counts(tables, sink)
+    clean = not any(n for found in counts.values() for n in found)
     if clean:
-        historical_load(raw, sink)
-    rows = [(name, counts[name][0], counts[name][1], clean) for name in LOAD_ORDER]
-    return _report(raw.sparkSession, rows,
-                   "table_name string, key_violations bigint, bound_violations bigint, written boolean")
+        _write_tables(tables, sink)
+    return _report(raw.sparkSession, [(name, *counts[name], clean) for name in LOAD_ORDER],
+                   "table_name string, key_violations bigint, foreign_key_violations bigint, "
+                   "bound_violations bigint, written boolean")
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, key: Iterable[str]) -> Column:
@@ -141,47 +144,38 @@ def _null_safe_on(left: DataFrame, right: DataFrame, key: Iterable[str]) -> Colu
     return condition
 
 
-def unseen(new_rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+def unseen(new_rows: DataFrame, held: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``new_rows`` whose key the stored table does not hold; null parts match each other."""
-    stored_keys = stored.select(*key)
+    stored_keys = held.select(*key)
     return new_rows.join(stored_keys, _null_safe_on(new_rows, stored_keys, key), "left_anti")
 
 
-def comparable_keys(name: str, stored: DataFrame) -> DataFrame:
+def comparable_keys(name: str, table: DataFrame) -> DataFrame:
     """Stored rows with their keys as new rows have them (NaN cell parts as null)."""
     if name == METEO:
-        return stored.withColumns({"lat_zone": nan_to_null(F.col("lat_zone")),
-                                   "lon_zone": nan_to_null(F.col("lon_zone"))})
-    return stored
+        return table.withColumns({"lat_zone": nan_to_null(F.col("lat_zone")),
+                                  "lon_zone": nan_to_null(F.col("lon_zone"))})
+    return table
 
 
 TABLE_KEYS = {STATION: ["station_id"], METEO: list(core.METEO_KEY), RELEVE: ["station_id", "releve_time"]}
 
 
-# A delivery spanning more days than this is checked against whole fact tables.
-MAX_PRUNED_DAYS = 400
+def inspect_delivery(raw: DataFrame) -> tuple[bool, DayRange]:
+    """One pass over a delivery, to one row: whether any value cannot be cast, and its days."""
+    day = ms_to_day(ms_column(raw))
+    found = raw.select(day.alias("d"), _uncastable(raw).alias("bad")).agg(
+        F.max("bad").alias("bad"), F.min("d").alias("first"), F.max("d").alias("last"),
+        F.max(F.col("d").isNull()).alias("timeless")).first()
+    return bool(found["bad"]), DayRange(found["first"], found["last"], bool(found["timeless"]))
 
 
-def inspect_delivery(raw: DataFrame) -> tuple[bool, list | None]:
-    """One pass over a delivery: whether any value cannot be cast, and its days.
-
-    Per day the pass keeps one flag, so what reaches the driver is bounded
-    by the number of days (at most ``MAX_PRUNED_DAYS`` + 1 rows).
-    """
-    per_day = (raw.select(ms_to_day(ms_column(raw)).alias("d"), _uncastable(raw).alias("bad"))
-               .groupBy("d").agg(F.max("bad").alias("bad")))
-    rows = per_day.limit(MAX_PRUNED_DAYS + 1).collect()
-    if len(rows) > MAX_PRUNED_DAYS:
-        return per_day.where("bad").limit(1).count() > 0, None
-    return any(r["bad"] for r in rows), [r["d"] for r in rows]
-
-
-def stored_for(sink: CatalogSink, name: str, days: list | None) -> DataFrame:
-    """The stored rows a delivery's keys can clash with: only its days for fact tables.
+def stored_for(sink: CatalogSink, name: str, days: DayRange) -> DataFrame:
+    """The stored rows a delivery's keys can clash with: only its range of days for fact tables.
 
     A key holds its time, so a stored row with another day never matches.
     """
-    if days is None or name == STATION:
+    if name == STATION:
         return comparable_keys(name, sink.table(name))
     return comparable_keys(name, sink.table(name, days=days))
 
@@ -198,8 +192,7 @@ def apply_delivery(raw: DataFrame, sink: CatalogSink) -> dict[str, int]:
     tables = build_tables(raw)
     appended = {}
     for name in LOAD_ORDER:
-        stored = stored_for(sink, name, days)
-        new_rows = unseen(tables[name], stored, TABLE_KEYS[name])
+        new_rows = unseen(tables[name], stored_for(sink, name, days), TABLE_KEYS[name])
         appended[name] = sink.save(new_rows, name, "append")
     return appended
 
@@ -346,6 +339,48 @@ UNION ALL
 SELECT 'releve', (SELECT count(*) FROM prior_releve) + (SELECT count(*) FROM add_releve)
 """
 
+STRICT_LOAD_ON_STORED_SQL = """
+WITH s AS (
+  SELECT id AS station_id, name, CAST(trunc(capacity) AS BIGINT) AS capacity, CAST(id AS VARCHAR) AS station_code
+  FROM (SELECT *, CAST(station_id AS BIGINT) AS id FROM snapshots)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY src_order) = 1
+),
+w AS (
+  SELECT DISTINCT round_even(CASE WHEN isnan(lat) THEN NULL ELSE lat END * 100, 0) / 100 AS a,
+         round_even(CASE WHEN isnan(lon) THEN NULL ELSE lon END * 100, 0) / 100 AS b,
+         date_trunc('hour', epoch_ms(ts_utc)) AS t
+  FROM snapshots
+  UNION ALL
+  SELECT CASE WHEN isnan(lat_zone) THEN NULL ELSE lat_zone END, CASE WHEN isnan(lon_zone) THEN NULL ELSE lon_zone END, meteo_time
+  FROM prior_meteo
+),
+new_r AS (
+  SELECT id AS station_id, epoch_ms(ts_utc) AS releve_time, CAST(trunc(bikes) AS BIGINT) AS bikes,
+         CAST(trunc(capacity) AS BIGINT) - CAST(trunc(bikes) AS BIGINT) AS docks
+  FROM (SELECT *, CAST(station_id AS BIGINT) AS id FROM snapshots)
+  QUALIFY row_number() OVER (PARTITION BY id, ts_utc ORDER BY src_order) = 1
+),
+r AS (SELECT station_id, releve_time FROM new_r UNION ALL SELECT station_id, releve_time FROM prior_releve),
+c AS (
+  SELECT 'station' AS table_name,
+         (SELECT count(*) FROM (SELECT station_id FROM s GROUP BY 1 HAVING count(*) > 1 OR station_id IS NULL)) AS key_violations,
+         0 AS foreign_key_violations,
+         (SELECT count(*) FILTER (WHERE length(station_code) > 60) + count(*) FILTER (WHERE length(name) > 100)
+                 + count(*) FILTER (WHERE capacity NOT BETWEEN -2147483648 AND 2147483647) FROM s) AS bound_violations
+  UNION ALL
+  SELECT 'meteo',
+         (SELECT count(*) FROM (SELECT a, b, t FROM w GROUP BY ALL HAVING count(*) > 1 OR a IS NULL OR b IS NULL OR t IS NULL)), 0, 0
+  UNION ALL
+  SELECT 'releve',
+         (SELECT count(*) FROM (SELECT station_id, releve_time FROM r GROUP BY ALL
+                                HAVING count(*) > 1 OR station_id IS NULL OR releve_time IS NULL)),
+         (SELECT count(DISTINCT station_id) FROM r WHERE station_id NOT IN (SELECT station_id FROM s)),
+         (SELECT count(*) FILTER (WHERE bikes NOT BETWEEN -2147483648 AND 2147483647)
+                 + count(*) FILTER (WHERE docks NOT BETWEEN -2147483648 AND 2147483647) FROM new_r)
+)
+SELECT *, (SELECT sum(key_violations + foreign_key_violations + bound_violations) FROM c) = 0 AS written FROM c
+"""
+
 SAVED_STATION_COUNT_SQL = """
 SELECT count(DISTINCT CAST(station_id AS BIGINT)) AS n FROM snapshots
 """

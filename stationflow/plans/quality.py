@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationflow.functions.casts import try_long
+from stationflow.functions.casts import INTEGRAL_TYPES, try_long
 from stationflow.functions.geo import nan_to_null
-from stationflow.functions.time import MS_PER_DAY, ms_to_ntz
+from stationflow.functions.time import MS_PER_HOUR, floor_ms, ms_to_ntz
 from stationflow.operators.checks import bound_violations, key_violations, orphans
 from stationflow.operators.dedup import keep_first_clustered
-from stationflow.operators.sequence import max_before, sized_slices, with_previous
+from stationflow.operators.numbering import with_row_numbers
+from stationflow.operators.sequence import max_before, with_previous
 from stationflow.plans.core import METEO_KEY, availability_readings, hourly_weather, station_dimension
 from stationflow.sources.raw import ORDER_COLUMN, ms_column, require_columns
 from stationflow.tables import RELEVE_SPEC, STATION_SPEC
@@ -76,8 +77,13 @@ def delivery_report(raw: DataFrame, batches: DataFrame) -> DataFrame:
 
 def late_rows_report(raw: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     """Reports older than a report of the same station delivered before them, and by how much."""
-    rows = raw.select(ORDER_COLUMN, _id(raw).alias("station_id"), "ts_utc")
-    marked = max_before(rows, "station_id", ORDER_COLUMN, "ts_utc", block_size=block_size, out="newest_before")
+    rows = raw.select(ORDER_COLUMN, _id(raw).alias("station_id"), ms_column(raw).alias("ts_utc"))
+    position = ORDER_COLUMN
+    if not isinstance(raw.schema[ORDER_COLUMN].dataType, INTEGRAL_TYPES):
+        # A file without delivery positions is ordered by file and row; blocks need numbers.
+        position = "position"
+        rows = with_row_numbers(rows, [ORDER_COLUMN], position)
+    marked = max_before(rows, "station_id", position, "ts_utc", block_size=block_size, out="newest_before")
     late = marked.where(F.col("ts_utc") < F.col("newest_before"))
     return late.select(ORDER_COLUMN, "station_id", "ts_utc",
                        (F.col("newest_before") - F.col("ts_utc")).alias("lateness_ms"))
@@ -103,13 +109,13 @@ def comparable_name(names: pd.Series) -> pd.Series:
     return names.map(lambda v: unicodedata.normalize("NFC", v).strip().lower(), na_action="ignore")
 
 
-def station_history(raw: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
+def station_history(raw: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     """Versions of each station: periods with the same name, position and capacity.
 
     Rows without time, name or a usable position are skipped; the first row
     of each station and time is used.  Consecutive rows are compared within
-    slices of each station (a day, or less for a station with very many
-    reports) by ``with_previous``, so no task holds a whole busy station.
+    hourly slices of each station by ``with_previous``, so no task holds a
+    whole busy station.
     """
     require_columns(raw, ("station_id", "name", "lat", "lon", "capacity", "ts_utc"))
     ms = ms_column(raw)
@@ -122,18 +128,16 @@ def station_history(raw: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
         "name", "lat", "lon",
         try_long("capacity", raw.schema["capacity"].dataType).alias("capacity"),
     ).where(F.col("station_id").isNotNull())
-    rows = sized_slices(rows, "station_id", "ts_ms", bucket_ms)
+    rows = rows.withColumn("bucket", floor_ms(F.col("ts_ms"), bucket_ms))
     first = keep_first_clustered(rows, ["station_id", "bucket"], ["ts_ms"], [ORDER_COLUMN])
-    # Names repeat on every report: normalise each distinct name once (a small
-    # table, broadcast by adaptive execution) instead of every row in Python.
-    names = first.select("name").distinct()
-    first = first.join(names.withColumn("name_key", comparable_name(F.col("name"))), "name")
-    paired = with_previous(first.drop(ORDER_COLUMN), "station_id", "ts_ms", ["name_key", "lat", "lon", "capacity"])
+    paired = with_previous(first.drop(ORDER_COLUMN), "station_id", "ts_ms", ["name", "lat", "lon", "capacity"])
     changed = (F.col("prev_ts_ms").isNull()
-               | ~F.col("name_key").eqNullSafe(F.col("prev_name_key"))
                | (F.col("lat") != F.col("prev_lat")) | (F.col("lon") != F.col("prev_lon"))
                | ~F.col("capacity").eqNullSafe(F.col("prev_capacity")))
-    starts = paired.where(changed).select("station_id", "ts_ms", "name", "lat", "lon", "capacity")
+    # Most reports repeat the name before them to the letter; only the others are normalised, in Python.
+    differing = paired.where(changed | (F.col("name") != F.col("prev_name")))
+    renamed = comparable_name(F.col("name")) != comparable_name(F.col("prev_name"))
+    starts = differing.where(changed | renamed).select("station_id", "ts_ms", "name", "lat", "lon", "capacity")
     following = Window.partitionBy("station_id").orderBy("ts_ms")
     return starts.select(
         "station_id",

@@ -7,7 +7,7 @@ group ships a fixed-size sketch through the shuffle instead of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.casts import try_long
@@ -51,6 +51,5 @@ def approx_heavy_stations(raw: DataFrame, share: float = 0.05) -> DataFrame:
     """
     ids = raw.select(try_long("station_id", raw.schema["station_id"].dataType).alias("station_id"))
     counts = ids.groupBy("station_id").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = F.sum("approx_rows").over(Window.partitionBy(F.lit(0)))
-    with_total = counts.withColumn("__total", total)
-    return with_total.where(F.col("approx_rows") > F.col("__total") * share).select("station_id", "approx_rows")
+    total = counts.agg(F.sum("approx_rows")).scalar()
+    return counts.where(F.col("approx_rows") > total * F.lit(share))

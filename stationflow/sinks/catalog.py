@@ -9,8 +9,9 @@ without a second scan).
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.tables import DAY_COLUMN, SPECS, TableSpec, spec_for
@@ -22,13 +23,17 @@ def _ddl_type(dtype) -> str:
     return dtype.simpleString().upper()
 
 
-def create_table_sql(qualified: str, spec: TableSpec, fmt: str, location: str | None = None) -> str:
+def create_table_sql(qualified: str, spec: TableSpec, fmt: str, location: str | None = None, limits: bool = False) -> str:
     """``CREATE TABLE IF NOT EXISTS`` for a spec, its columns in spec order.
 
+    With ``limits``, text columns get their greatest length and counts 32
+    bits, and Spark refuses to write values beyond them.
+
     Fact tables get a trailing ``day`` partition column (the UTC day of their
     time), so loads and lookups that know their days read only those folders.
     """
-    columns = [f"{f.name} {_ddl_type(f.dataType)}" for f in spec.stored_schema.fields]
+    bounded = {c: f"VARCHAR({n})" for c, n in spec.max_length.items()} | dict.fromkeys(spec.int32_columns, "INT") if limits else {}
+    columns = [f"{f.name} {bounded.get(f.name) or _ddl_type(f.dataType)}" for f in spec.stored_schema.fields]
     partitioning = ""
     if spec.time_column:
         columns.append(f"{DAY_COLUMN} DATE")
@@ -42,23 +47,38 @@ def stored_columns(spec: TableSpec) -> list[str]:
     return spec.stored_schema.fieldNames() + ([DAY_COLUMN] if spec.time_column else [])
 
 
+@dataclass(frozen=True)
+class DayRange:
+    """The days from ``first`` to ``last`` (none if null), and rows without a time if ``timeless``."""
+
+    first: dt.date | None
+    last: dt.date | None
+    timeless: bool = False
+
+    def holds(self, day: Column) -> Column:
+        dated = day.between(F.lit(self.first), F.lit(self.last)) if self.first else F.lit(False)
+        return dated | day.isNull() if self.timeless else dated
+
+
 class CatalogSink:
     """Writes the three tables into ``catalog.database`` as managed tables.
 
     ``fmt`` is any table format the session supports; it defaults to Parquet,
     which lacks the atomic multi-file commits of a transactional format.
     ``location`` puts the namespace on shared storage of the caller's choice.
+    ``limits`` creates missing tables with their column limits.
     """
 
     def __init__(self, spark: SparkSession, database: str, catalog: str = "spark_catalog",
                  fmt: str = "parquet", location: str | None = None,
-                 load_time: dt.datetime | None = None) -> None:
+                 load_time: dt.datetime | None = None, limits: bool = False) -> None:
         self.spark = spark
         self.catalog = catalog
         self.database = database
         self.fmt = fmt
         self.location = location
         self.load_time = load_time
+        self.limits = limits
 
     def __enter__(self) -> "CatalogSink":
         self.ensure_namespace()
@@ -82,14 +102,13 @@ class CatalogSink:
 
     def ensure_tables(self) -> None:
         for spec in SPECS.values():
-            self.spark.sql(create_table_sql(self.qualified(spec.name), spec, self.fmt))
+            self.spark.sql(create_table_sql(self.qualified(spec.name), spec, self.fmt, limits=self.limits))
 
-    def table(self, table_name: str, days: list | None = None) -> DataFrame:
+    def table(self, table_name: str, days: DayRange | None = None) -> DataFrame:
         """The stored table as it is now, including writes made from other sessions.
 
-        With ``days``, a fact table is read only in those day partitions
-        (``None`` in the list stands for rows without a time) and keeps its
-        ``day`` column; otherwise the partition column is left out.
+        With ``days``, a fact table is read only in those day partitions and
+        keeps its ``day`` column; otherwise the partition column is left out.
         """
         target = self.qualified(table_name)
         self.spark.catalog.refreshTable(target)
@@ -98,11 +117,7 @@ class CatalogSink:
             return table
         if days is None:
             return table.drop(DAY_COLUMN)
-        dated = [d for d in days if d is not None]
-        wanted = F.col(DAY_COLUMN).isin(dated) if dated else F.lit(False)
-        if len(dated) < len(days):
-            wanted = wanted | F.col(DAY_COLUMN).isNull()
-        return table.where(wanted)
+        return table.where(days.holds(F.col(DAY_COLUMN)))
 
     def _stamp(self, df: DataFrame, spec: TableSpec) -> DataFrame:
         if not spec.stamped or "inserted_at" in df.columns:
@@ -110,24 +125,44 @@ class CatalogSink:
         stamp = F.lit(self.load_time).cast("timestamp") if self.load_time else F.current_timestamp()
         return df.withColumn("inserted_at", stamp)
 
+    def _stored_rows(self, df: DataFrame, spec: TableSpec) -> DataFrame:
+        """``df`` with the columns of the stored table in their order, dealt out by day if it has days."""
+        rows = self._stamp(df, spec)
+        if not spec.time_column:
+            return rows.select(*stored_columns(spec))
+        # Casting a zone-less timestamp to DATE keeps its UTC day.
+        rows = rows.withColumn(DAY_COLUMN, F.col(spec.time_column).cast("date")).select(*stored_columns(spec))
+        # Otherwise every task would write a file for every day.  Adaptive
+        # execution puts small days together and splits large ones.
+        return rows.hint("rebalance", DAY_COLUMN)
+
+    def replace_days(self, df: DataFrame, table_name: str) -> None:
+        """Put ``df`` in place of all stored rows of the days it has rows of, in one commit.
+
+        ``df`` must not read the table.  Rows of other days keep their files.
+        """
+        target, setting = self.qualified(table_name), "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            self._stored_rows(df, spec_for(table_name)).write.insertInto(target, overwrite=True)
+        finally:
+            self.spark.conf.set(setting, before)
+        self.spark.catalog.refreshTable(target)
+
     def save(self, df: DataFrame, table_name: str, mode: str = "append") -> int:
         """Write ``df`` into a registered table, matching columns by name; returns rows written."""
         spec = spec_for(table_name)
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}")
         target = self.qualified(table_name)
-        rows = self._stamp(df, spec)
-        if spec.time_column:
-            # Casting a zone-less timestamp to DATE keeps its UTC day.
-            rows = rows.withColumn(DAY_COLUMN, F.col(spec.time_column).cast("date"))
-        rows = rows.select(*stored_columns(spec))
         exists = self.spark.catalog.tableExists(target)
         if exists and mode == "ignore":
             return 0
         if exists and mode in ("error", "errorifexists"):
             raise ValueError(f"table {target} already exists")
         observation = Observation(f"rows_{table_name}")
-        observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
+        observed = self._stored_rows(df, spec).observe(observation, F.count(F.lit(1)).alias("rows"))
         observed.write.insertInto(target, overwrite=(mode == "overwrite"))
         self.spark.catalog.refreshTable(target)
         return int(observation.get["rows"])

@@ -6,6 +6,9 @@ rule orders by it, so the result never depends on how Spark splits files.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,16 +65,16 @@ def require_columns(df: DataFrame, columns) -> None:
 def parquet_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every ``.parquet`` file under ``path``, ignoring other files.
 
-    Fails when there is none: Spark alone would return an empty frame when a
-    schema is given, or a vague inference error when it is not.
+    Fails clearly when there is none; Spark alone reports a vague inference
+    error.  Other errors, such as a lack of permission, are passed on.
     """
     reader = spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
     try:
         df = reader.parquet(path)
-    except Exception as exc:
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         raise FileNotFoundError(f"no Parquet file found under {path}") from exc
-    if not df.inputFiles():
-        raise FileNotFoundError(f"no Parquet file found under {path}")
     return df
 
 
@@ -88,20 +91,35 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def land_once(df: DataFrame, landing_path: str) -> bool:
-    """Write the raw rows to ``landing_path`` unless a copy is already there.
+    """Write the raw rows to ``landing_path`` unless a complete copy is already there.
 
-    Returns True when this call wrote the copy.  ``src_order`` is stored with
-    the rows, so the order survives the rewrite into new files.
+    Returns True when this call wrote the copy.  The copy is written beside
+    its place and moved there when complete, so an interrupted landing is done
+    again in full.  A folder that holds no complete copy is not this function's
+    work and is left alone: the landing fails.  ``src_order`` is stored
+    with the rows, so the order survives the rewrite into new files.
     """
     if ORDER_COLUMN not in df.columns:
         raise ValueError(f"landing needs the {ORDER_COLUMN!r} column so that row order survives")
     spark = df.sparkSession
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(landing_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    existed = fs.exists(jvm_path)
-    # mode("ignore") makes the check and the write one step for Spark as well.
-    df.write.mode("ignore").parquet(landing_path)
-    return not existed
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    target, complete = path(landing_path), path(landing_path, "_SUCCESS")
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def landed() -> bool:
+        if fs.exists(target) and not fs.exists(complete):
+            raise FileExistsError(f"{landing_path} holds something other than a complete copy")
+        return fs.exists(target)
+
+    if landed():
+        return False
+    beside = f"{landing_path.rstrip('/')}.{uuid.uuid4().hex[:12]}.partial"
+    df.write.parquet(beside)
+    # Another job may have landed the file meanwhile; its copy stays.
+    if landed() or not fs.rename(path(beside), target):
+        fs.delete(path(beside), True)
+        return False
+    return True
 
 
 def ms_column(df: DataFrame) -> F.Column:

@@ -1,25 +1,13 @@
-"""Shared fixtures: a local Spark session and comparison with equivalent SQL run by DuckDB."""
+"""Shared Spark session of the tests."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-SNAPSHOT_TABLES = ("snapshots", "snapshot_batches", "prior_station", "prior_releve", "prior_meteo")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,54 +28,3 @@ def spark():
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in SNAPSHOT_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v + 0.0  # -0.0 and 0.0 are one value
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
-    if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, f"{v:.4f}" if isinstance(v, float) else str(v)) for v in row)
-
-
-def _same(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
-
-
-def normalized(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
-
-
-def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """The Spark frame and the DuckDB query hold the same multiset of rows."""
-    got = normalized(tuple(r) for r in df.collect())
-    expected_rel = con.execute(sql)
-    expected = normalized(expected_rel.fetchall())
-    assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
-    for g, e in zip(got, expected):
-        assert len(g) == len(e) and all(_same(x, y) for x, y in zip(g, e)), f"row {g} differs from expected {e}"
-    return len(got)

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from stationflow import jobs
 from stationflow.plans import core, forecast
 from stationflow.sources.tables import load_table

@@ -115,9 +115,9 @@ def test_historical_load_twice_duplicates_facts_only(spark, raw):
     assert sink.table("releve").where(F.col("inserted_at").isNull()).count() == 0
 
 
-def test_key_check_reports_null_keys_of_the_golden_tables(raw):
-    tables = loads.build_tables(raw)
-    counts = loads.integrity_counts(tables)
+def test_key_check_reports_null_keys_of_the_golden_tables(spark, raw):
+    with _sink(spark) as sink:
+        counts = loads.integrity_counts(loads.build_tables(raw), sink)
     assert counts["station"][0] == 0
     assert counts["meteo"][0] == 1
     assert counts["releve"][0] == 1
@@ -127,7 +127,7 @@ def test_strict_load_writes_nothing_when_a_check_fails(spark, raw):
     sink = _sink(spark)
     report = {r.table_name: r for r in loads.strict_historical_load(raw, sink).collect()}
     assert not report["station"].written
-    assert not spark.catalog.tableExists(f"{sink.namespace}.releve")
+    assert all(sink.table(name).isEmpty() for name in ("station", "meteo", "releve"))
 
 
 def test_strict_load_writes_clean_input(spark, raw):
@@ -136,6 +136,21 @@ def test_strict_load_writes_clean_input(spark, raw):
     report = {r.table_name: r for r in loads.strict_historical_load(clean, sink).collect()}
     assert all(r.written for r in report.values())
     assert sink.table("releve").count() == 5
+    # The same file again would store every reading twice.
+    again = {r.table_name: r for r in loads.strict_historical_load(clean, sink).collect()}
+    assert not any(r.written for r in again.values())
+    assert again["releve"].key_violations == 5 and sink.table("releve").count() == 5
+
+
+def test_strict_load_refuses_readings_left_without_a_station(spark, raw):
+    clean = raw.where("ts_utc is not null")
+    sink = _sink(spark)
+    loads.historical_load(clean, sink)
+    # A later file with new times from which station 8 is gone.
+    later = clean.where("station_id <> '8'").withColumn("ts_utc", F.col("ts_utc") + 86_400_000)
+    report = {r.table_name: r for r in loads.strict_historical_load(later, sink).collect()}
+    assert report["releve"].foreign_key_violations == 1 and report["releve"].key_violations == 0
+    assert not report["releve"].written and sink.table("releve").count() == 5
 
 
 def test_orphans_after_a_station_disappears(spark, raw):

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_root, sf_dir
+from table_checks import data_root, sf_dir
 from stationflow import jobs
 from stationflow.functions.geo import EARTH_RADIUS_M
 from stationflow.plans.core import station_dimension

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from stationflow import jobs
 from stationflow.plans import analytics, core, lookups
 from stationflow.sources.tables import load_table
