@@ -59,7 +59,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     costs a read instead of everything before it.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
