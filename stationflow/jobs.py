@@ -216,6 +216,11 @@ def load_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                    load_table(spark, data_dir, "prior_meteo"))
 
 
+def empty_station_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often another station with a bike is within walking distance of an empty one."""
+    return network.empty_station_alternatives(snapshots(spark, data_dir))
+
+
 def frozen_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that reported the same bikes and docks for twelve hours or longer."""
     return analytics.frozen_stations(snapshots(spark, data_dir))

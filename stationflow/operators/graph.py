@@ -126,3 +126,19 @@ def proximity_links(points: DataFrame, max_m: float) -> DataFrame:
     across = near.select(F.least("a_leader", "b_leader").alias("src"),
                          F.greatest("a_leader", "b_leader").alias("dst")).distinct()
     return inside.unionByName(across)
+
+
+def neighbours_within(points: DataFrame, max_m: float) -> DataFrame:
+    """Pairs (``id``, ``neighbour``) of different points at most ``max_m`` metres apart, in both directions.
+
+    ``points`` has ``id``, ``lat`` and ``lon`` (degrees, no nulls).  Points are
+    compared within cubes as wide as the distance and with the cubes around.
+    """
+    side = 2 * math.sin(max_m / (2 * EARTH_RADIUS_M)) * (1 + 1e-9)
+    cubed = points.select("id", "lat", "lon", *(F.floor(x / side).alias(c) for x, c in zip(_unit_vector(F.col("lat"), F.col("lon")), ("cx", "cy", "cz"))))
+    around = F.array(*[F.struct(*(F.lit(d).alias(c) for d, c in zip(o, "xyz"))) for o in itertools.product((-1, 0, 1), repeat=3)])
+    probes = cubed.withColumn("o", F.explode(around)).select(
+        "id", "lat", "lon", *((F.col(f"c{c}") + F.col("o")[c]).alias(f"c{c}") for c in "xyz"))
+    others = cubed.select(F.col("id").alias("neighbour"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), "cx", "cy", "cz")
+    near = haversine_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")) <= max_m
+    return probes.join(others, ["cx", "cy", "cz"]).where((F.col("id") != F.col("neighbour")) & near).select("id", "neighbour")

@@ -125,27 +125,30 @@ class CatalogSink:
         stamp = F.lit(self.load_time).cast("timestamp") if self.load_time else F.current_timestamp()
         return df.withColumn("inserted_at", stamp)
 
-    def _stored_rows(self, df: DataFrame, spec: TableSpec) -> DataFrame:
-        """``df`` with the columns of the stored table in their order, dealt out by day if it has days."""
+    def _stored_rows(self, df: DataFrame, spec: TableSpec, dealt: bool = False) -> DataFrame:
+        """``df`` with the columns of the stored table in their order, dealt out by day unless it is already."""
         rows = self._stamp(df, spec)
         if not spec.time_column:
             return rows.select(*stored_columns(spec))
         # Casting a zone-less timestamp to DATE keeps its UTC day.
         rows = rows.withColumn(DAY_COLUMN, F.col(spec.time_column).cast("date")).select(*stored_columns(spec))
+        if dealt:
+            return rows
         # Otherwise every task would write a file for every day.  Adaptive
         # execution puts small days together and splits large ones.
         return rows.hint("rebalance", DAY_COLUMN)
 
-    def replace_days(self, df: DataFrame, table_name: str) -> None:
+    def replace_days(self, df: DataFrame, table_name: str, dealt: bool = False) -> None:
         """Put ``df`` in place of all stored rows of the days it has rows of, in one commit.
 
         ``df`` must not read the table.  Rows of other days keep their files.
+        With ``dealt``, each partition of ``df`` becomes a file for each of its days.
         """
         target, setting = self.qualified(table_name), "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(setting)
         self.spark.conf.set(setting, "dynamic")
         try:
-            self._stored_rows(df, spec_for(table_name)).write.insertInto(target, overwrite=True)
+            self._stored_rows(df, spec_for(table_name), dealt).write.insertInto(target, overwrite=True)
         finally:
             self.spark.conf.set(setting, before)
         self.spark.catalog.refreshTable(target)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from stationflow import cli
 from stationflow.functions.casts import try_long
-from stationflow.plans import analytics, core, forecast, loads, quality, repair, sketches
+from stationflow.functions.geo import EARTH_RADIUS_M
+from stationflow.operators.graph import neighbours_within
+from stationflow.plans import analytics, core, forecast, loads, network, quality, repair, sketches
 from stationflow.session import fresh_name
 from stationflow.sinks.catalog import CatalogSink, DayRange
 from stationflow.sources.raw import land_once, read_raw
@@ -178,3 +182,58 @@ def test_command_line_modes(spark, frame, tmp_path, monkeypatch):
     cli.main(["--mode", "incremental", "--raw", paths[0], "--deliveries", *paths[1:], "--database", database])
     spark.catalog.refreshTable(f"{database}.releve")
     assert spark.table(f"{database}.releve").count() == 3
+
+
+def test_compaction_changes_files_and_no_row(spark, frame, tmp_path):
+    sink = CatalogSink(spark, fresh_name("compact"), location=str(tmp_path / "store"))
+    rows = [report(i, i % 7, None if i % 5 == 0 else MARCH + i * HOUR, i % 4) for i in range(60)]
+    for part in range(3):
+        loads.historical_load(frame(rows[part::3]), sink)
+    columns = ["station_id", "num_bikes_available", "num_docks_available", "releve_time", "inserted_at"]
+    before = sorted(map(str, sink.table("releve").select(*columns).collect()))
+    assert repair.data_files(sink, "releve").agg(F.max("files")).first()[0] == 3
+    for _ in range(2):
+        repair.compact_days(sink, "releve")
+        assert {r.files for r in repair.data_files(sink, "releve").collect()} == {1}
+        assert sorted(map(str, sink.table("releve").select(*columns).collect())) == before
+
+
+def test_reconciliation_tells_missing_extra_and_different(spark, frame):
+    # Times in hours; the stored side covers 1 to 5, the file 0 to 4.
+    raw = frame([report(i, 1, MARCH + t * HOUR, 5) for i, t in enumerate([0, 1, 2, 4])])
+    start = dt.datetime(2025, 3, 1)
+    held = spark.createDataFrame([(1, b, 15, str(start + dt.timedelta(hours=t)), load) for t, b, load in
+                                  [(1, 5, 1), (1, 9, 2), (2, 6, 1), (3, 5, 1), (5, 5, 1)]],
+                                 "station_id bigint, num_bikes_available bigint, num_docks_available bigint, t string, load int").select(
+        "station_id", "num_bikes_available", "num_docks_available", F.col("t").cast("timestamp_ntz").alias("releve_time"),
+        F.timestamp_seconds("load").alias("inserted_at"))
+    found = {r.releve_time.hour: (r.status, r.stored_bikes, r.expected_bikes) for r in repair.releve_reconciliation(raw, held).collect()}
+    assert found == {2: ("different", 6, 5), 3: ("extra", 5, None), 4: ("missing", None, 5)}
+
+
+def test_neighbours_equal_comparing_all_points(spark):
+    rng = random.Random(9)
+    # Around the pole, the date line and a town.
+    centres = [(89.999, 0.0), (0.0, 180.0), (46.0, 6.0)]
+    points = [(i, *(c + rng.uniform(-0.006, 0.006) for c in centres[i % 3])) for i in range(120)]
+    points = [(i, min(lat, 90.0), lon) for i, lat, lon in points]
+
+    def metres(a, b):
+        la, lb, d = math.radians(a[1]), math.radians(b[1]), math.radians(b[2] - a[2])
+        h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin(d / 2) ** 2
+        return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(h))
+
+    found = neighbours_within(spark.createDataFrame(points, "id bigint, lat double, lon double"), 500)
+    wanted = {(a[0], b[0]) for a in points for b in points if a[0] != b[0] and metres(a, b) <= 500}
+    assert {tuple(r) for r in found.collect()} == wanted and wanted
+
+
+def test_an_alternative_needs_a_fresh_reading_with_bikes(spark):
+    def at(order, station, lat, minute, bikes):
+        return (order, str(station), "Made-up", lat, 6.0, 20.0, float(bikes), MARCH + minute * MINUTE, 1.0, 0.0, 1.0)
+
+    # Station 2 is 333 m from station 1, station 3 is far away.
+    rows = [at(1, 1, 46.0, 0, 0), at(2, 1, 46.0, 30, 0), at(3, 1, 46.0, 95, 0), at(4, 2, 46.003, 10, 4), at(5, 2, 46.003, 200, 0), at(6, 3, 47.0, 0, 9)]
+    found = sorted(tuple(r)[:4] for r in network.empty_station_alternatives(spark.createDataFrame(rows, SCHEMA)).collect())
+    # Minute 30 only: nothing is known at minute 0, and at 95 the reading is 85 minutes old.
+    assert found == [(1, 1, 3, 1), (2, 1, 1, 0)]
