@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import analytics, core, forecast, loads, lookups, network, quality, repair, sketches
+from stationflow.plans import analytics, core, forecast, loads, lookups, network, quality, repair, sketches, usage
 from stationflow.session import fresh_name, scratch_path
 from stationflow.sinks import jdbc
 from stationflow.sinks.catalog import CatalogSink
@@ -221,6 +221,11 @@ def empty_station_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.empty_station_alternatives(snapshots(spark, data_dir))
 
 
+def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations grouped by the shape of their typical day."""
+    return usage.station_usage_clusters(snapshots(spark, data_dir))
+
+
 def frozen_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that reported the same bikes and docks for twelve hours or longer."""
     return analytics.frozen_stations(snapshots(spark, data_dir))
