@@ -12,6 +12,7 @@ import atexit
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -35,9 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jvm.org.apache.hadoop.conf.Configuration()).delete(target, True)
+def _remove(target: JavaObject, settings: JavaObject) -> None:
+    target.getFileSystem(settings).delete(target, True)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -48,7 +48,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """
     root = shared_dir(spark).rstrip("/")
     path = f"{root}/stationflow/{purpose}-{uuid.uuid4().hex[:12]}"
-    atexit.register(_remove, spark, path)
+    atexit.register(_remove, spark._jvm.org.apache.hadoop.fs.Path(path), spark._jsc.hadoopConfiguration())
     return path
 
 
