@@ -254,6 +254,7 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     are.  A null ``doc_id`` is in a group like any other but does not name it
     unless all are null.
     """
+    prints = prints.drop("component_id")
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
     masks = probe_masks(classes, max_bits)
     if not masks:
@@ -268,7 +269,8 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     names = member.groupBy("component").agg(F.min("first").alias("name"))
     named = member.join(names, "component").select("fingerprint", "name")
     labels = classes.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("name", "first").alias("component_id"))
-    return prints.join(labels, "fingerprint")
+    # Stored, so that the join can split the fingerprint of a text with very many copies over several tasks.
+    return prints.join(stored(labels, "fingerprint-groups"), "fingerprint")
 
 
 def documents_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
