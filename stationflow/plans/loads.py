@@ -218,8 +218,10 @@ def incremental_load(deliveries: Iterable[tuple[int, DataFrame]], sink: CatalogS
 def deliveries_of(snapshots: DataFrame, batches: DataFrame) -> list[tuple[int, DataFrame]]:
     """The initial file as delivery 0, then each later delivery in ``batch_id`` order.
 
-    Only the distinct delivery numbers are brought to the driver.
+    Only the distinct delivery numbers are brought to the driver.  The later
+    deliveries are laid out by number first, because each is read several times.
     """
+    batches = stored(batches, "deliveries", "batch_id")
     ids = sorted(r["batch_id"] for r in batches.select("batch_id").distinct().collect())
     later = [(int(b), batches.where(F.col("batch_id") == b).drop("batch_id")) for b in ids]
     return [(0, snapshots)] + later

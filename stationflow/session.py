@@ -52,14 +52,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *folders: str) -> DataFrame:
     """``df`` computed once, written to the shared folder and read back.
 
+    With ``folders``, rows are laid out by these columns, and a filter on them
+    reads only its own folders.
+
     Cuts the lineage: later steps prune its columns, and a lost executor
     costs a read instead of everything before it.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
