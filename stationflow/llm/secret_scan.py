@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.session import stored
 from stationflow.sources.tables import load_table
 
 # A match needs one set of trigrams from each clause.
@@ -163,7 +164,8 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     # Equal texts share a key; if others ever do too, that only adds candidates.
     keyed = documents.withColumn("__key", F.xxhash64(text))
     if indexed:
-        found = candidates(postings(keyed.select(F.col("__key").alias("key"), text.alias("text")), trigrams), indexed)
+        # Stored, so that the join can split the key of a text with very many copies over several tasks.
+        found = stored(candidates(postings(keyed.select(F.col("__key").alias("key"), text.alias("text")), trigrams), indexed), "secret-candidates")
         keyed = keyed.join(found.select(F.col("key").alias("__key"), F.col("kinds").alias("__kinds")), "__key", "left")
     else:
         keyed = keyed.withColumn("__kinds", F.array().cast("array<string>"))
