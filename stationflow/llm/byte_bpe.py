@@ -85,7 +85,7 @@ class PrefixEncoder:
             pair = last[before] << _SHIFT | token
             fits = apart.get(pair)
             if fits is None:
-                if len(apart) > 500_000:
+                if len(apart) > 200_000:
                     apart.clear()
                 fits = apart[pair] = self._stay_apart(last[before], token)
             if fits:
@@ -167,10 +167,20 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+def parse_ranks(rank_lines: bytes) -> dict[bytes, int]:
+    """Tokens with their ranks."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+
+
 @functools.lru_cache(maxsize=1)
 def _encoder(rank_lines: bytes) -> tuple[PrefixEncoder, TextEncoder]:
-    encoder = PrefixEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())})
-    return encoder, TextEncoder(lambda word: array("i", encoder.encode_word(word.encode())).tobytes())
+    encoder = PrefixEncoder(parse_ranks(rank_lines))
+    return encoder, TextEncoder(lambda word: array("i", encoder.encode_word(word.encode())).tobytes(), parts=300_000, words=400_000)
+
+
+@functools.lru_cache(maxsize=1)
+def _tokens(rank_lines: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(rank_lines).items()}
 
 
 def _lists(values: list[bytes], kind: type, arrow: pa.DataType) -> pa.Array:
@@ -208,11 +218,14 @@ def decode_ids(rows: DataFrame, rank_lines: bytes) -> DataFrame:
     schema = rows.withColumn("decoded", F.lit(None).cast("binary")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = _encoder(lines.value)
+        token = _tokens(lines.value).__getitem__
         for batch in batches:
             for start in range(0, batch.num_rows, 1_000):
                 part = batch.slice(start, 1_000)
-                texts = [encoder.decode(ids or []) for ids in part.column("ids").to_pylist()]
+                ids = part.column("ids")
+                ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+                tokens = list(map(token, ids.flatten().to_numpy().tolist()))
+                texts = [b"".join(tokens[a:b]) for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "decoded"])
 
     return rows.mapInArrow(decode, schema)
