@@ -151,7 +151,8 @@ class _Graph:
     def merge(self, found: DataFrame, k: int) -> None:
         """Keep the best ``k`` of old and new neighbours, and in saturated lists all that may be linked."""
         both = found if self.edges is None else self.edges.unionByName(found)
-        best = both.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+        # Stored, because it is read twice below.
+        best = stored(both.groupBy("a", "b").agg(F.max("cosine").alias("cosine")), "candidates")
         ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b")))
         # No crowd is wider than half the linking angle, so two reach at most twice that angle.
         widest = float(np.cos(min(np.pi, 2 * _angle(self.threshold))))
