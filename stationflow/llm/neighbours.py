@@ -7,6 +7,10 @@ neighbours.  A list whose worst entry is still similar enough for a link is
 saturated and gets longer.  Every round is audited: a sample of vectors is
 compared with all others, and the search ends once the graph has what that finds.
 
+Vectors whose lists get very long leave the graph.  They are compared with all
+others, block by block, and their links are counted rather than listed.  The
+same is done with all vectors if the graph never passes its audit.
+
 Crowds of near copies are condensed first.  Vectors within half the linking
 angle of a common centre are all linked to each other, so a crowd enters the
 graph as one node, and its links are counted rather than listed.
@@ -33,8 +37,12 @@ RECALL = 0.99
 MAX_ROUNDS = 8
 AUDITED = 400
 MIN_CROWD = 4
+# A node with more neighbours than this that may be linked is compared with all others.
+LONGEST = 500
 _CODE_BITS = 24
 _TOGETHER = 1024
+# Nodes that one job compares with all others: few enough for each task to hold.
+_COMPARED = 8192
 # Rounding cannot turn a pair near the limit into a sure link or a sure miss.
 _SLACK = 1e-6
 
@@ -140,6 +148,8 @@ class _Graph:
     nodes: DataFrame
     threshold: float
     edges: DataFrame | None = None
+    # ``row`` of the nodes that left because their lists got too long.
+    left: DataFrame | None = None
 
     def linkable(self, edges: DataFrame) -> DataFrame:
         """The edges between nodes some of whose vectors may be linked, with both radii."""
@@ -159,15 +169,32 @@ class _Graph:
         longer = self.linkable(ranked.where((F.col("rank") > k) & (F.col("cosine") >= widest)))
         kept = ranked.where(F.col("rank") <= k).select("a", "b", "cosine").unionByName(longer.select("a", "b", "cosine"))
         self.edges = stored(kept, "neighbours")
+        self.leave(stored(self.edges.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") > LONGEST).select(F.col("a").alias("row")), "long-lists"))
+
+    def leave(self, rows: DataFrame) -> None:
+        """Take nodes and their edges out of the graph."""
+        if rows.isEmpty():
+            return
+        self.left = rows if self.left is None else self.left.unionByName(rows)
+        self.nodes = stored(self.nodes.join(rows, "row", "left_anti"), "nodes")
+        self.edges = stored(self.inside(self.edges), "neighbours")
+
+    def inside(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``a``, ``b`` of which both are still in the graph."""
+        return pairs.join(self.nodes.select(F.col("row").alias("a")), "a", "left_semi").join(self.nodes.select(F.col("row").alias("b")), "b", "left_semi")
 
     def descend(self) -> DataFrame:
-        """Pairs of neighbours of one node that may be linked, or are better than what one of the two has."""
+        """Pairs of neighbours of one node that may be linked, or are better than what one of the two has.
+
+        Long neighbourhoods are compared in slices.  Each is in an order of
+        its own, so that two vectors apart in one are together in others.
+        """
         threshold = self.threshold
         worst = self.edges.groupBy("a").agg(F.min("cosine").alias("worst")).withColumnRenamed("a", "who")
         around = self.edges.select(F.col("a").alias("at"), F.col("b").alias("who")).unionByName(
             self.edges.select(F.col("b").alias("at"), F.col("a").alias("who"))).distinct()
         vectors = self.nodes.select(F.col("row").alias("who"), "unit", "radius").join(worst, "who", "left")
-        dealt = around.join(vectors, "who").repartition("at").sortWithinPartitions("at")
+        dealt = around.join(vectors, "who").repartition("at").sortWithinPartitions("at", F.xxhash64("at", "who"))
 
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -234,25 +261,101 @@ def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
     return stored(nodes.select("row", "unit").mapInArrow(compare, "a long, b long"), "audit")
 
 
-def neighbour_graph(nodes: DataFrame, threshold: float, k: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
-    """Edges (``a``, ``b``, ``cosine``, radii) between nodes that may hold linked vectors, in both directions."""
+def _compare_with_all(some: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Everything that links the nodes ``some`` (``row``) with any node, in rows of three kinds.
+
+    ``a`` and ``n``: so many links of ``a`` between single vectors.  ``a``, ``b``
+    and ``cosine``: a pair with a crowd that may hold linked vectors.  ``a`` and
+    ``b`` alone: in one component.
+    """
+    marked = stored(nodes.select("row", "unit", "radius").join(some.withColumn("chosen", F.lit(True)), "row", "left").fillna(False, "chosen"), "marked-nodes")
+    chosen = marked.where("chosen")
+    jobs = -(-chosen.count() // _COMPARED)
+    schema = "a long, b long, cosine double, n long"
+    found = marked.sparkSession.createDataFrame([], schema)
+    for job in range(jobs):
+        block = chosen.where(F.pmod(F.xxhash64("row"), F.lit(jobs)) == job).select("row", "unit", "radius").toArrow()
+        if block.num_rows:
+            compare = _comparison(block.column("row").to_numpy(), _matrix(block.column("unit")), block.column("radius").to_numpy(), threshold)
+            found = found.unionByName(stored(marked.mapInArrow(compare, schema), "compared"))
+    return found
+
+
+def _comparison(rows: np.ndarray, units: np.ndarray, radii: np.ndarray, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that compares the given nodes with its part of the table."""
+    limit = float(_angle(threshold)) + _SLACK
+
+    def result(a: np.ndarray, b: np.ndarray | None = None, cosine: np.ndarray | None = None, n: np.ndarray | None = None) -> pa.RecordBatch:
+        columns = [pa.nulls(len(a), kind) if x is None else pa.array(x, kind)
+                   for x, kind in ((a, pa.int64()), (b, pa.int64()), (cosine, pa.float64()), (n, pa.int64()))]
+        return pa.RecordBatch.from_arrays(columns, names=["a", "b", "cosine", "n"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, component = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for batch in batches:
+            for start in range(0, batch.num_rows, _TOGETHER):
+                part = batch.slice(start, _TOGETHER)
+                others, radius = part.column("row").to_numpy(), part.column("radius").to_numpy()
+                cosine = _matrix(part.column("unit")) @ units.T
+                _, i, j = np.intersect1d(others, rows, return_indices=True)
+                cosine[i, j] = -2
+                single = (radius == 0)[:, None] & (radii == 0)
+                linked = single & (cosine >= threshold)
+                links += linked.sum(0)
+                # The chosen nodes get their counts from the job that holds them.
+                theirs = linked.sum(1)
+                listed = (theirs > 0) & ~part.column("chosen").to_numpy(zero_copy_only=False)
+                yield result(others[listed], n=theirs[listed])
+                linking = np.flatnonzero(theirs)
+                yield result(others[linking], rows[linked[linking].argmax(1)])
+                for i in linking:
+                    met = component[linked[i]]
+                    if met.min() < met.max():
+                        component[np.isin(component, met)] = met.min()
+                i, j = np.nonzero(~single & (cosine >= np.cos(min(np.pi, limit + radius.max() + radii.max()))))
+                near = _angle(cosine[i, j]) <= limit + radius[i] + radii[j]
+                yield result(others[i[near]], rows[j[near]], cosine[i[near], j[near]])
+        yield result(rows[links > 0], n=links[links > 0])
+        joined = component != np.arange(len(rows))
+        yield result(rows[joined], rows[component[joined]])
+
+    return compare
+
+
+def neighbour_graph(nodes: DataFrame, threshold: float, k: int = NEIGHBOURS, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
+    """Edges between nodes that may hold linked vectors, and what was counted instead.
+
+    Edges have ``a``, ``b``, ``cosine`` and both radii, and go in both
+    directions.  The second table has ``a`` and ``n`` (links that no edge
+    stands for), or ``a`` and ``b`` (in one component).
+    """
     graph = _Graph(nodes, threshold)
     found = _first_neighbours(nodes, threshold, k, 1)
     for seed in range(2, PROJECTIONS + 1):
         found = found.unionByName(_first_neighbours(nodes, threshold, k, seed))
     graph.merge(found, k)
     truth = _audit(nodes, threshold)
-    expected, links = truth.count(), -1
+    links, passed = -1, False
     for number in range(MAX_ROUNDS):
         # A round of descent, with one more projection so that separate parts of the graph can meet.
-        graph.merge(graph.descend().unionByName(_first_neighbours(nodes, threshold, k, PROJECTIONS + 1 + number)), k)
+        graph.merge(graph.descend().unionByName(_first_neighbours(graph.nodes, threshold, k, PROJECTIONS + 1 + number)), k)
         before, links = links, graph.edges.where(F.col("cosine") >= threshold).count()
         known = graph.edges.select("a", "b").unionByName(graph.edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-        if truth.join(known, ["a", "b"], "left_semi").count() >= recall * expected and links <= before * 1.001:
+        expected = graph.inside(truth)
+        passed = expected.join(known, ["a", "b"], "left_semi").count() >= recall * expected.count()
+        if passed and links <= before * 1.001:
             break
-    edges = graph.linkable(graph.edges)
+    if not passed:
+        graph.leave(graph.nodes.select("row"))
+    edges = graph.edges
+    counted = nodes.sparkSession.createDataFrame([], "a long, b long, n long")
+    if graph.left is not None:
+        compared = _compare_with_all(graph.left, nodes, threshold)
+        edges = edges.unionByName(compared.where(F.col("cosine").isNotNull()).select("a", "b", "cosine"))
+        counted = compared.where(F.col("cosine").isNull()).select("a", "b", "n")
+    edges = _Graph(nodes, threshold).linkable(edges)
     swapped = edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", F.col("radius_b").alias("radius_a"), F.col("radius_a").alias("radius_b"))
-    return edges.select(*swapped.columns).unionByName(swapped).dropDuplicates(["a", "b"])
+    return edges.select(*swapped.columns).unionByName(swapped).dropDuplicates(["a", "b"]), counted
 
 
 def _cosines(pairs: DataFrame) -> DataFrame:
@@ -280,7 +383,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD,
     members = stored(condense(usable, threshold).join(usable.select("row", "unit"), "row"), "crowds")
     nodes = stored(members.groupBy("node").agg(F.first("centre").alias("unit"), F.max("radius").alias("radius"), F.count("*").alias("size"))
                    .withColumnRenamed("node", "row"), "nodes")
-    edges = stored(neighbour_graph(nodes, threshold), "node-links")
+    edges, counted = neighbour_graph(nodes, threshold)
+    edges = stored(edges, "node-links")
 
     # Each vector against the crowds near its own: all of a crowd is linked, or none, or its vectors decide.
     limit = float(_angle(threshold))
@@ -296,8 +400,11 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD,
     linked = stored(whole.select("row", "a", "b", "size").unionByName(part), "links")
 
     own = members.join(nodes.select(F.col("row").alias("node"), F.col("size").alias("own")), "node").select("row", "node", "own")
-    counts = linked.groupBy("row").agg(F.sum("size").alias("others"))
-    groups = connected_components(nodes.select(F.col("row").alias("id")), linked.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    # Only single vectors have links that were counted, and these are nodes under their own row.
+    sizes = linked.select("row", "size").unionByName(counted.where(F.col("n").isNotNull()).select(F.col("a").alias("row"), F.col("n").alias("size")))
+    counts = sizes.groupBy("row").agg(F.sum("size").alias("others"))
+    ties = linked.select("a", "b").unionByName(counted.where(F.col("b").isNotNull()).select("a", "b"))
+    groups = connected_components(nodes.select(F.col("row").alias("id")), ties.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
     labelled = (own.join(counts, "row", "left").join(groups, own.node == groups.id)
                 .select("row", (F.col("own") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component"))
     rows = stored(vectors.select("row", "vec_id").join(labelled, "row", "left"), "labelled-vectors")

@@ -137,6 +137,23 @@ def test_vector_links_equal_comparing_all_pairs(spark):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found)
 
 
+def test_a_large_loose_group_loses_no_link(spark):
+    rng = np.random.default_rng(5)
+    # Cosines of about 0.96: nearly all are linked, but too far apart to be a crowd.
+    x = np.eye(64)[0] + 0.2 / 8 * rng.standard_normal((3_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in neighbours.near_duplicate_vectors(rows).collect()}
+    assert [found[i]["n_links"] for i in range(len(x))] == ((x @ x.T >= neighbours.THRESHOLD).sum(1) - 1).tolist()
+    assert {r["component_id"] for r in found.values()} == {0}
+
+
+def test_a_search_that_fails_its_audit_compares_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_ROUNDS", 0)
+    monkeypatch.setattr(neighbours, "_COMPARED", 100)
+    test_vector_links_equal_comparing_all_pairs(spark)
+
+
 def test_no_vectors_have_no_links(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.near_duplicate_vectors(none).count() == 0
