@@ -64,17 +64,14 @@ def unit_vectors(embeddings: DataFrame, vector: str = "embedding") -> DataFrame:
     """``row`` (a number of its own), ``vec_id`` and ``unit``: the direction in doubles.
 
     ``unit`` is null for vectors without a direction: null, zero, or with null
-    or non-finite components, and for those not of the table's most common length.
+    or non-finite components.
     """
-    sizes = embeddings.groupBy(F.size(vector).alias("size")).agg(F.count("*").alias("n")).where("size > 0").orderBy(F.desc("n"), "size").first()
-    size = sizes["size"] if sizes else 0
-
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = []
             for values in batch.column("vector").to_pylist():
                 unit = None
-                if values is not None and len(values) == size and None not in values:
+                if values and None not in values:
                     x = np.array(values, np.float64)
                     largest = np.abs(x).max()
                     if np.isfinite(largest) and largest > 0:
@@ -370,16 +367,8 @@ def _cosines(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(multiply, pairs.select(*kept, F.lit(0.0).alias("cosine")).schema)
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD, vector: str = "embedding") -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
-
-    Two vectors are linked if their cosine is at least ``threshold``.
-    ``component_id`` is the smallest ``vec_id`` reachable by links, and the
-    vector with that id is the one kept.  Vectors without a direction link
-    with nothing.  Rows with one ``vec_id`` are vectors of their own.
-    """
-    vectors = unit_vectors(embeddings, vector)
-    usable = vectors.where(F.col("unit").isNotNull())
+def _labelled(usable: DataFrame, threshold: float) -> DataFrame:
+    """``row``, ``n_links`` and ``component`` of vectors of one length."""
     members = stored(condense(usable, threshold).join(usable.select("row", "unit"), "row"), "crowds")
     nodes = stored(members.groupBy("node").agg(F.first("centre").alias("unit"), F.max("radius").alias("radius"), F.count("*").alias("size"))
                    .withColumnRenamed("node", "row"), "nodes")
@@ -405,8 +394,24 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD,
     counts = sizes.groupBy("row").agg(F.sum("size").alias("others"))
     ties = linked.select("a", "b").unionByName(counted.where(F.col("b").isNotNull()).select("a", "b"))
     groups = connected_components(nodes.select(F.col("row").alias("id")), ties.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
-    labelled = (own.join(counts, "row", "left").join(groups, own.node == groups.id)
-                .select("row", (F.col("own") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component"))
+    return (own.join(counts, "row", "left").join(groups, own.node == groups.id)
+            .select("row", (F.col("own") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component"))
+
+
+def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD, vector: str = "embedding") -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
+
+    Two vectors are linked if they have the same length and a cosine of at
+    least ``threshold``.  ``component_id`` is the smallest ``vec_id`` reachable
+    by links, and the vector with that id is the one kept.  Vectors without a
+    direction link with nothing.  Rows with one ``vec_id`` are vectors of their own.
+    """
+    vectors = unit_vectors(embeddings, vector)
+    size = F.length("unit")
+    sizes = vectors.where(F.col("unit").isNotNull()).groupBy(size.alias("size")).agg(F.count("*").alias("n")).where("n > 1").orderBy("size").collect()
+    labelled = vectors.sparkSession.createDataFrame([], "row long, n_links long, component long")
+    for r in sizes:
+        labelled = labelled.unionByName(_labelled(vectors.where(size == r["size"]), threshold))
     rows = stored(vectors.select("row", "vec_id").join(labelled, "row", "left"), "labelled-vectors")
     names = rows.groupBy("component").agg(F.min("vec_id").alias("name")).where(F.col("component").isNotNull())
     component = F.coalesce("name", "vec_id")

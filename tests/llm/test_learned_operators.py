@@ -154,6 +154,13 @@ def test_a_search_that_fails_its_audit_compares_all_pairs(spark, monkeypatch):
     test_vector_links_equal_comparing_all_pairs(spark)
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(0, [1.0, 0.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [1.0, 0.0]), (4, [2.0, 0.0]), (5, [1.0]), (6, [])]
+    found = neighbours.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in found) == [
+        (0, 1, 0), (1, 1, 0), (2, 0, 2), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)]
+
+
 def test_no_vectors_have_no_links(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.near_duplicate_vectors(none).count() == 0
