@@ -103,18 +103,29 @@ class LanguageFilters:
 _MASKS = np.arange(256)
 
 
+def sampling_chance(rows: DataFrame, content: str) -> Column:
+    """A number from 0 to 1 for each row, from a hash of ``content`` and ``doc_id``.
+
+    Copies get numbers of their own, so a sample thins them like other rows.
+    Where there is no ``doc_id``, the row's place in the table stands for it.
+    """
+    place = F.monotonically_increasing_id()
+    name = F.coalesce(F.col("doc_id").cast("string"), place.cast("string")) if "doc_id" in rows.columns else place
+    return F.pmod(F.xxhash64(content, name), F.lit(1 << 30)) / F.lit(float(1 << 30))
+
+
 def learn_languages(examples: DataFrame, sample: int = SAMPLE, min_share: float = MIN_SHARE) -> LanguageFilters:
     """Fit filters on ``text`` and ``lang`` of about ``sample`` rows for each language.
 
     Rows without text or language teach nothing.  The sample goes by a hash
-    of the text, so it does not depend on how the table is stored.
+    of text and ``doc_id``, so for rows with both it does not depend on how
+    the table is stored.
     """
-    examples = examples.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
+    examples = examples.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["n"] for r in examples.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").collect()}
     if not sizes:
         return LanguageFilters([], np.zeros(1 << SLOT_BITS, np.uint8), np.zeros(0))
     rate = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +137,7 @@ def learn_languages(examples: DataFrame, sample: int = SAMPLE, min_share: float
                     [pa.array([lang] * (len(gram) + 1)), pa.array([*gram.tolist(), None], pa.int64()), pa.array([*n.tolist(), len(texts)], pa.int64())],
                     names=["lang", "gram", "n"])
 
-    counted = (examples.where(chance < rate[F.col("lang")]).mapInArrow(count, "lang string, gram long, n long")
+    counted = (examples.where(sampling_chance(examples, "text") < rate[F.col("lang")]).select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     # Each document has a bounded share of frequent n-grams, so few pass whatever the corpus.
     documents = F.broadcast(counted.where(F.col("gram").isNull()).select("lang", F.col("n").alias("documents")))

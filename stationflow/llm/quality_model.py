@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm.language import held_out
+from stationflow.llm.language import held_out, sampling_chance
 from stationflow.session import stored
 from stationflow.sources.tables import load_table
 
@@ -117,12 +117,12 @@ def fit_rules(examples: DataFrame, sample: int = SAMPLE) -> RuleEnsemble:
     With one kind of label only, every text gets the label's share, held off
     0 and 1 by one imagined row of each; without labels, one half.
     """
-    examples = examples.where(F.col("label").isin(0, 1)).select("statistics", F.col("label").cast("double").alias("label"))
+    examples = examples.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("double"))
     counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     if len(counts) < 2:
         return RuleEnsemble([], math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)))
-    chance = F.pmod(F.xxhash64("statistics"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rows = stored(examples.where(chance < sample / sum(counts.values())), "quality-examples")
+    chosen = examples.where(sampling_chance(examples, "statistics") < sample / sum(counts.values()))
+    rows = stored(chosen.select("statistics", "label"), "quality-examples")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=SEED)
     trees = forest.fit(rows.select("label", array_to_vector("statistics").alias("features"))).trees
     rules = sorted({rule for tree in trees for rule in _paths(tree._java_obj.rootNode(), {})})

@@ -38,6 +38,13 @@ def test_language_without_examples_is_unknown(spark):
     assert language.predict_languages(none, language.learn_languages(none)).first()["lang_pred"] == "und"
 
 
+@pytest.mark.parametrize("doc_id", ["id", "cast(null as long)"])
+def test_samples_thin_copies_like_other_rows(spark, doc_id):
+    copies = spark.range(20_000).selectExpr(f"{doc_id} as doc_id", "'one text' as text")
+    chance = language.sampling_chance(copies, "text")
+    assert 1_700 < copies.where(chance < 0.1).count() < 2_300
+
+
 def test_false_answers_of_full_filters_are_corrected():
     rng = np.random.default_rng(0)
     filters = language.LanguageFilters.build({"full": rng.integers(0, 1 << 32, 900_000).astype(np.uint32), "small": np.unique(np.concatenate(list(language.grams("kalomite sukalo"))))})
