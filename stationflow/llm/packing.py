@@ -31,8 +31,9 @@ from stationflow.sources.tables import load_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY = 1024
 END_ID = 2
-# Fillings tried beside one longest piece, and plan steps tried in all, before the best packing so far is taken.
+# Fillings tried beside one longest piece in the first search, which thereby gets to differ in early bins too.
 BRANCHES = 4
+# Plan steps tried in all before the best packing so far is taken.
 MAX_STEPS = 20_000
 
 # Lengths in one bin, longest first, and the number of bins filled so.
@@ -118,9 +119,11 @@ def plan_bins(counts: dict[int, int], capacity: int = CAPACITY,
               branches: int = BRANCHES, max_steps: int = MAX_STEPS) -> list[Run]:
     """Fillings and their numbers that hold exactly ``counts`` pieces of each length.
 
-    The search ends when it reaches the lower bound (all tokens over
-    ``capacity``, rounded up) or after ``max_steps`` steps, and returns the
-    best packing found, never one worse than best-fit decreasing.
+    A first search tries ``branches`` fillings beside each longest piece, a
+    second one all of them, each in many bins and in few.  They end when they
+    reach the lower bound (all tokens over ``capacity``, rounded up), when no
+    smaller packing is left to try, or after ``max_steps`` steps.  The result
+    is the best packing found, never one worse than best-fit decreasing.
     """
     left = {length: n for length, n in counts.items() if n}
     total = sum(length * n for length, n in left.items())
@@ -135,29 +138,37 @@ def plan_bins(counts: dict[int, int], capacity: int = CAPACITY,
         beside = {k: n - (k == longest) for k, n in left.items()}
         return _Step(fillings(beside, capacity - longest), longest)
 
-    if left and fewest > bound:
-        steps.append(step())
-    while steps and fewest > bound and steps_taken < max_steps:
+    complete = False
+    while fewest > bound and steps_taken < max_steps:
+        if not steps:
+            steps.append(step())
         steps_taken += 1
-        top = steps[-1]
+        top, filling, most = steps[-1], None, total
         if top.run:  # take back what was tried before
             lengths, bins = top.run
             for length in lengths:
                 left[length] = left.get(length, 0) + bins
             waste -= (capacity - sum(lengths)) * bins
             top.run = None
-        filling = next(top.options, None) if top.tried < branches else None
+            if complete and bins > 1:
+                filling, most = lengths[1:], bins // 2
+        if filling is None:
+            filling = next(top.options, None) if complete or top.tried < branches else None
+            top.tried += 1
         if filling is None:
             steps.pop()
+            if not steps:
+                if complete:
+                    break
+                complete = True
             continue
-        top.tried += 1
         lengths = (top.longest, *filling)
         spare = (fewest - 1) * capacity - total - waste
         each = capacity - sum(lengths)
         if each > spare:
-            steps.pop()  # later fillings waste no less
+            top.options, top.tried = iter(()), branches  # later fillings waste no less
             continue
-        bins = min(left[length] // lengths.count(length) for length in set(lengths))
+        bins = min(most, *(left[length] // lengths.count(length) for length in set(lengths)))
         if each:
             bins = min(bins, spare // each)
         for length in lengths:
