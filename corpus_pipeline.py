@@ -28,8 +28,14 @@ def _with_text(changed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in none of the languages that the corpus is labelled with."""
-    judged = language.predict_languages(docs, language.learn_languages(docs))
+    """Drop documents without letters and those in none of the languages that the corpus is labelled with.
+
+    In a corpus without labels no language can be learned, and all documents with letters stay.
+    """
+    filters = language.learn_languages(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.predict_languages(docs, filters)
     known = (F.col("score") >= MIN_LANGUAGE_SCORE) | (F.length("text") < MIN_JUDGED_CHARS)
     return judged.where((F.col("lang_pred") != language.UNKNOWN) & known).select(*docs.columns)
 
