@@ -46,13 +46,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    prints = stored(simhash.fingerprints(docs), "document-fingerprints")
-    none = F.lit(-(1 << 63))
-    first = (simhash.near_duplicate_groups(prints).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.coalesce("doc_id", none).alias("__first")).distinct())
-    kept = docs.withColumn("__first", F.coalesce("doc_id", none)).join(first, "__first", "left_semi")
-    return kept.dropDuplicates(["__first"]).select(*docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest ``doc_id``.
+
+    Rows are told apart by a stored number of their own, so different texts
+    stay even if their ``doc_id`` is null or the same.
+    """
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    prints = stored(simhash.fingerprints(numbered.select(F.col("__row").alias("doc_id"), "text")), "document-fingerprints")
+    groups = simhash.near_duplicate_groups(prints).select(F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    first = groups.join(numbered.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(order).alias("first")).select("first.__row")
+    return numbered.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

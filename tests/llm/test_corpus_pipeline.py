@@ -8,3 +8,13 @@ import corpus_pipeline
 def test_a_corpus_without_labels_keeps_texts_with_letters(spark):
     docs = spark.createDataFrame([(1, "a text with letters", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [1]
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = ["the river rose above its banks after a week of rain", "seven bakers opened their shops before the sun came up",
+             "old maps show a road where the forest now stands", "a violin needs new strings long before it needs a new bow"]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (7, texts[2]), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert {r["text"]: r["doc_id"] for r in kept} == {texts[0]: None, texts[1]: None, texts[2]: 5, texts[3]: 5}
+    assert len(kept) == 4
