@@ -63,7 +63,8 @@ def test_clusters_equal_comparing_all_centroids(spark, kind):
 def test_odd_ids_huge_components_and_empty_tables(spark):
     rows = [(1, [3e38] * 64), (1, [3e38] * 64), (None, [-3e38] * 64), (None, [0.0] * 64)]
     found = cluster_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), clusters=2)[0].collect()
-    assert sorted((r["vec_id"] or 0, r["cluster"]) for r in found) == [(0, 0), (0, 0), (1, 0), (1, 0)]
+    # Both centroids start as the repeated vector; the first of them then moves away from it.
+    assert sorted((r["vec_id"] or 0, r["cluster"]) for r in found) == [(0, 0), (0, 0), (1, 1), (1, 1)]
     assert max(r["distance"] for r in found) == 2**63 - 1
     assert cluster_vectors(spark.createDataFrame([], SCHEMA))[0].collect() == []
 
