@@ -1,6 +1,6 @@
 """Language identification with bit-sliced Bloom filters of n-grams.
 
-One table serves all languages: each slot holds a bit mask with one bit per
+One table serves all languages: each slot holds a bit mask with one bit for each
 language.  An n-gram's slots, combined by AND, give in one look-up every
 language that knows the n-gram.  Counting these answers over a text gives the
 share of its n-grams that each language knows; a filter also says yes to some
@@ -53,9 +53,18 @@ def _slots(gram: np.ndarray) -> Iterator[np.ndarray]:
         yield (mixed >> np.uint64(64 - SLOT_BITS - 20 * (HASHES - 1 - i))) & np.uint64((1 << SLOT_BITS) - 1)
 
 
+def distinct_grams(text: str) -> np.ndarray:
+    """Each n-gram of the text once; none for a text without letters."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint32), *grams(text)]))
+
+
 @dataclass
 class LanguageFilters:
-    """Bloom filters of up to 64 languages, the most frequent language first."""
+    """Bloom filters of any number of languages, the most frequent language first.
+
+    ``table`` has a column for every slot, and as many rows as it takes to
+    give each language a bit.
+    """
 
     languages: list[str]
     table: np.ndarray
@@ -64,29 +73,32 @@ class LanguageFilters:
     @classmethod
     def build(cls, known: dict[str, np.ndarray]) -> LanguageFilters:
         """Filters for languages with their n-grams."""
-        if len(known) > 64:
-            raise ValueError(f"{len(known)} languages; a mask has 64 bits")
-        table = np.zeros(1 << SLOT_BITS, np.uint64 if len(known) > 8 else np.uint8)
+        kind = np.dtype(np.uint8 if len(known) <= 8 else np.uint64)
+        bits = kind.itemsize * 8
+        table = np.zeros((-(-len(known) // bits), 1 << SLOT_BITS), kind)
         full = []
-        for bit, gram in enumerate(known.values()):
+        for number, gram in enumerate(known.values()):
+            row, bit = table[number // bits], kind.type(1 << number % bits)
             for slots in _slots(gram):
-                table[slots] |= table.dtype.type(1 << bit)
-            full.append(np.count_nonzero(table & table.dtype.type(1 << bit)) / len(table))
+                row[slots] |= bit
+            full.append(np.count_nonzero(row & bit) / len(row))
         return cls(list(known), table, np.array(full) ** HASHES)
 
     def shares(self, text: str) -> np.ndarray:
         """Share of the text's n-grams that each language knows, corrected for false answers."""
         yes, total = np.zeros(len(self.languages)), 0
+        bits = self.table.dtype.itemsize * 8
         for gram in grams(text):
-            found = None
-            for slots in _slots(gram):
-                found = self.table[slots] if found is None else found & self.table[slots]
             total += len(gram)
-            if self.table.dtype == np.uint8:
-                by_mask = np.bincount(found, minlength=256)
-                yes += [by_mask[_MASKS >> bit & 1 == 1].sum() for bit in range(len(yes))]
-            else:
-                yes += [np.count_nonzero(found >> np.uint64(bit) & np.uint64(1)) for bit in range(len(yes))]
+            slots = list(_slots(gram))
+            for first, row in zip(range(0, len(yes), bits), self.table):
+                found = np.bitwise_and.reduce([row[s] for s in slots])
+                here = range(min(bits, len(yes) - first))
+                if bits == 8:
+                    by_mask = np.bincount(found, minlength=256)
+                    yes[first:first + bits] += [by_mask[_MASKS >> bit & 1 == 1].sum() for bit in here]
+                else:
+                    yes[first:first + bits] += [np.count_nonzero(found & np.uint64(1 << bit)) for bit in here]
         if not total:
             return np.zeros(len(yes))
         return np.clip((yes / total - self.false_yes) / (1 - self.false_yes), 0, 1)
@@ -117,21 +129,22 @@ def sampling_chance(rows: DataFrame, content: str) -> Column:
 def learn_languages(examples: DataFrame, sample: int = SAMPLE, min_share: float = MIN_SHARE) -> LanguageFilters:
     """Fit filters on ``text`` and ``lang`` of about ``sample`` rows for each language.
 
-    Rows without text or language teach nothing.  The sample goes by a hash
+    Rows without text or language teach nothing, and a language known only
+    from texts without letters is never predicted by its n-grams.  The sample goes by a hash
     of text and ``doc_id``, so for rows with both it does not depend on how
     the table is stored.
     """
     examples = examples.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["n"] for r in examples.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").collect()}
     if not sizes:
-        return LanguageFilters([], np.zeros(1 << SLOT_BITS, np.uint8), np.zeros(0))
+        return LanguageFilters.build({})
     rate = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pd.DataFrame({"text": batch.column("text").to_pylist(), "lang": batch.column("lang").to_pylist()})
             for lang, texts in rows.groupby("lang")["text"]:
-                gram, n = np.unique(np.concatenate([np.unique(np.concatenate(list(grams(t)))) for t in texts]), return_counts=True)
+                gram, n = np.unique(np.concatenate([distinct_grams(t) for t in texts]), return_counts=True)
                 # Row with a null n-gram: the number of documents.
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * (len(gram) + 1)), pa.array([*gram.tolist(), None], pa.int64()), pa.array([*n.tolist(), len(texts)], pa.int64())],

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.session import fresh_name, stored
+from stationflow.session import fresh_name, scratch_path, stored
 from stationflow.sources.tables import load_table
 
 MIN_CHARS = 20
@@ -46,10 +46,13 @@ class LineRuns:
         self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._fan_in = fan_in
         self._levels: list[list[str]] = []
+        self._tables: list[str] = []
 
     def _write(self, lines: DataFrame) -> str:
         name = fresh_name("line_run")
-        (lines.repartition(self._buckets, *_KEY).write.format("parquet")
+        self._tables.append(name)
+        # In the shared folder: the session's warehouse may be one that only this machine sees.
+        (lines.repartition(self._buckets, *_KEY).write.format("parquet").option("path", scratch_path(self._spark, name))
          .bucketBy(self._buckets, *_KEY).sortBy(*_KEY).saveAsTable(name))
         return name
 
@@ -86,11 +89,10 @@ class LineRuns:
         return self._total([name for level in self._levels for name in level])
 
     def close(self) -> None:
-        """Drop the tables of the runs."""
-        for level in self._levels:
-            for name in level:
-                self._spark.sql(f"DROP TABLE {name}")
-        self._levels = []
+        """Drop all tables written so far."""
+        for name in self._tables:
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._levels, self._tables = [], []
 
 
 def _repeated_lines(documents: DataFrame, batches: int, min_chars: int, min_documents: int) -> DataFrame:
@@ -106,17 +108,19 @@ def _repeated_lines(documents: DataFrame, batches: int, min_chars: int, min_docu
     hashed = stored(keyed.select("__doc", "__text", "position", F.xxhash64("key").alias("h1"),
                                  F.xxhash64(F.lit(1), "key").alias("h2"), batch.alias("batch")), "lines")
     runs, holders = LineRuns(spark), None
-    for number in range(len(cuts) + 1):
-        # One row for each document first, so that a very common line is spread over all tasks.
-        own = (hashed.where(F.col("batch") == number).select(*_KEY, "__doc").distinct().groupBy(*_KEY)
-               .agg(F.count("*").alias("documents"), F.max("__doc").alias("holder")))
-        own = stored(own, "batch-lines")
-        first = runs.not_held(own).select(*_KEY, "holder")
-        first = stored(first, "holders")
-        holders = first if holders is None else holders.unionByName(first)
-        runs.add(own.drop("holder"))
-    repeated = stored(runs.held().where(F.col("documents") >= min_documents).join(holders, _KEY), "repeated-lines")
-    runs.close()
+    try:
+        for number in range(len(cuts) + 1):
+            # One row for each document first, so that a very common line is spread over all tasks.
+            own = (hashed.where(F.col("batch") == number).select(*_KEY, "__doc").distinct().groupBy(*_KEY)
+                   .agg(F.count("*").alias("documents"), F.max("__doc").alias("holder")))
+            own = stored(own, "batch-lines")
+            first = runs.not_held(own).select(*_KEY, "holder")
+            first = stored(first, "holders")
+            holders = first if holders is None else holders.unionByName(first)
+            runs.add(own.drop("holder"))
+        repeated = stored(runs.held().where(F.col("documents") >= min_documents).join(holders, _KEY), "repeated-lines")
+    finally:
+        runs.close()
     return (hashed.join(repeated, _KEY).where(F.col("__doc") != F.col("holder"))
             .groupBy("__doc", "__text").agg(F.array_sort(F.collect_set("position")).alias("__dropped")))
 

@@ -112,12 +112,16 @@ def _along_projection(vectors: DataFrame, seed: int, each: Callable[[np.ndarray,
     return coded.repartitionByRange("code", "row").sortWithinPartitions("code", "row").select("row", "unit", "radius").mapInArrow(stretches, schema)
 
 
-def condense(vectors: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
-    """``row``, ``node`` (the lowest row of its crowd, or itself), ``centre`` and ``radius`` (angle) of each vector."""
+def _crowds(nodes: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Nodes put together where all of their vectors are within half the linking angle of a common centre.
+
+    For each ``row``: its ``node`` (the lowest row of its crowd, or itself),
+    that node's ``centre`` and ``radius`` (angle), and whether it is in a new ``crowd``.
+    """
     half = _angle(threshold) / 2 - _SLACK
 
-    def crowds(rows: np.ndarray, units: np.ndarray, radius: np.ndarray) -> pa.RecordBatch:
-        node, centre, radius = rows.copy(), units.copy(), radius.copy()
+    def gather(rows: np.ndarray, units: np.ndarray, radii: np.ndarray) -> pa.RecordBatch:
+        node, centre, radius, crowd = rows.copy(), units.copy(), radii.copy(), np.zeros(len(rows), bool)
         if len(rows):
             close = units @ units.T >= np.cos(1.4 * half)
             free = close.sum(1) >= MIN_CROWD
@@ -127,15 +131,35 @@ def condense(vectors: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
                 members = np.flatnonzero(close[i] & free)
                 middle = units[members].sum(0)
                 middle /= np.linalg.norm(middle)
-                angles = _angle(units[members] @ middle)
+                angles = _angle(units[members] @ middle) + radii[members]
                 members, angles = members[angles <= half], angles[angles <= half]
                 free[i] = False
                 if len(members) >= MIN_CROWD:
-                    free[members] = False
+                    free[members], crowd[members] = False, True
                     node[members], centre[members], radius[members] = rows[members].min(), middle, angles.max() + _SLACK
-        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(node), _binary(centre), pa.array(radius)], names=["row", "node", "centre", "radius"])
+        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(node), _binary(centre), pa.array(radius), pa.array(crowd)],
+                                          names=["row", "node", "centre", "radius", "crowd"])
+
+    return _along_projection(nodes, seed, gather, "row long, node long, centre binary, radius double, crowd boolean")
+
 
-    return _along_projection(vectors.withColumn("radius", F.lit(0.0)), seed, crowds, "row long, node long, centre binary, radius double")
+def condense(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``row``, ``node`` (the lowest row of its crowd, or itself), ``centre`` and ``radius`` (angle) of each vector.
+
+    A task sees only a stretch of a large crowd.  So crowds are put together
+    in turn until none can be: all copies of a vector end in a few.
+    """
+    members = stored(_crowds(vectors.withColumn("radius", F.lit(0.0)), threshold, 0), "crowds")
+    seed = 0
+    while True:
+        seed += 1
+        crowds = members.where("crowd").groupBy(F.col("node").alias("row")).agg(F.first("centre").alias("unit"), F.first("radius").alias("radius"))
+        larger = stored(_crowds(crowds, threshold, seed).where("crowd"), "larger-crowds")
+        if larger.isEmpty():
+            return members.drop("crowd")
+        new = larger.select(F.col("row").alias("node"), F.struct("node", "centre", "radius").alias("new"))
+        members = stored(members.join(new, "node", "left").select(
+            "row", *(F.coalesce(f"new.{c}", c).alias(c) for c in ("node", "centre", "radius")), "crowd"), "crowds")
 
 
 @dataclass
@@ -239,9 +263,15 @@ def _first_neighbours(nodes: DataFrame, threshold: float, k: int, seed: int) ->
     return _along_projection(nodes, seed, nearest, "a long, b long, cosine double")
 
 
-def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
-    """True links of ``AUDITED`` nodes, from comparing them with every node."""
-    sample = nodes.orderBy(F.xxhash64("row")).limit(AUDITED).select("row", "unit").collect()
+def _audit(nodes: DataFrame, linked: DataFrame, threshold: float) -> DataFrame:
+    """True links of some nodes, from comparing them with every node.
+
+    Where links are rare, few of any ``AUDITED`` nodes have one.  So as many
+    more are taken from ``linked``, the nodes that have one already: they show
+    whether the others were found too.
+    """
+    some = [rows.select("row", "unit").orderBy(F.xxhash64("row")).limit(AUDITED) for rows in (nodes, nodes.join(linked, "row", "left_semi"))]
+    sample = some[0].unionByName(some[1]).dropDuplicates(["row"]).collect()
     if not sample:
         return nodes.select(F.col("row").alias("a"), F.col("row").alias("b")).limit(0)
     rows = np.array([r["row"] for r in sample])
@@ -331,7 +361,7 @@ def neighbour_graph(nodes: DataFrame, threshold: float, k: int = NEIGHBOURS, rec
     for seed in range(2, PROJECTIONS + 1):
         found = found.unionByName(_first_neighbours(nodes, threshold, k, seed))
     graph.merge(found, k)
-    truth = _audit(nodes, threshold)
+    truth = _audit(nodes, graph.edges.where(F.col("cosine") >= threshold).select(F.col("a").alias("row")), threshold)
     links, passed = -1, False
     for number in range(MAX_ROUNDS):
         # A round of descent, with one more projection so that separate parts of the graph can meet.

@@ -33,8 +33,9 @@ CAPACITY = 1024
 END_ID = 2
 # Fillings tried beside one longest piece in the first search, which thereby gets to differ in early bins too.
 BRANCHES = 4
-# Plan steps tried in all before the best packing so far is taken.
+# Fillings tried in all before the best packing so far is taken, and sets looked at to find them.
 MAX_STEPS = 20_000
+MAX_LOOKED_AT = 200_000
 
 # Lengths in one bin, longest first, and the number of bins filled so.
 Run = tuple[tuple[int, ...], int]
@@ -70,13 +71,45 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Run]:
     return [run for runs in open_bins.values() for run in runs]
 
 
-def fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
+def _dominated(lengths: tuple[int, ...], beside: int, spare: int) -> bool:
+    """Whether one more piece could join the set or replace some of its pieces.
+
+    ``beside`` has a bit for the length of every piece that is not in the set.
+    The newcomer must fit within the ``spare`` room and be no shorter than
+    what it replaces.  Trying the set that results is never worse.
+    """
+    sums, several = 1, 0  # bit s: some pieces, or at least two, add up to s
+    for length in lengths:
+        several |= several << length | (sums & ~1) << length
+        sums |= sums << length
+    if several & beside:
+        return True
+    # Sums raised by 1 to ``spare``.
+    raised, reach = sums << 1, 1
+    while reach < spare:
+        by = min(reach, spare - reach)
+        raised |= raised << by
+        reach += by
+    return spare > 0 and raised & beside != 0
+
+
+@dataclass
+class Effort:
+    """Sets of pieces that a search may still look at."""
+
+    left: int
+
+
+def fillings(counts: dict[int, int], room: int, effort: Effort | None = None) -> Iterator[tuple[int, ...]]:
     """Undominated sets of remaining pieces for ``room``, least waste first.
 
     Among sets of one sum, the one with the longest pieces comes first: it
-    leaves the short pieces, which fit anywhere, for later bins.
+    leaves the short pieces, which fit anywhere, for later bins.  The list
+    ends early once ``effort`` is used up.
     """
-    lengths = sorted(length for length, n in counts.items() if n and length <= room)
+    counts = {length: n for length, n in counts.items() if n and length <= room}
+    effort = effort or Effort(1 << 62)
+    lengths = sorted(counts)
     mask = (1 << room + 1) - 1
     # sums[i]: bit s is set if some of the i shortest lengths' pieces add up to s.
     sums = [1]
@@ -88,6 +121,7 @@ def fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
                 break
             reached = more
         sums.append(reached)
+    all_lengths = sum(1 << length for length in lengths)
 
     def chosen(total: int, upto: int) -> Iterator[tuple[int, ...]]:
         if total == 0:
@@ -104,7 +138,13 @@ def fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
 
     for total in range(room, -1, -1):
         if sums[-1] >> total & 1:
-            yield from chosen(total, len(lengths))
+            for found in chosen(total, len(lengths)):
+                effort.left -= 1
+                if effort.left < 0:
+                    return
+                used_up = sum(1 << length for length in set(found) if found.count(length) == counts[length])
+                if not _dominated(found, all_lengths & ~used_up, room - total):
+                    yield found
 
 
 @dataclass
@@ -122,7 +162,8 @@ def plan_bins(counts: dict[int, int], capacity: int = CAPACITY,
     A first search tries ``branches`` fillings beside each longest piece, a
     second one all of them, each in many bins and in few.  They end when they
     reach the lower bound (all tokens over ``capacity``, rounded up), when no
-    smaller packing is left to try, or after ``max_steps`` steps.  The result
+    smaller packing is left to try, or after ``max_steps`` steps and
+    ``MAX_LOOKED_AT`` sets of pieces.  The result
     is the best packing found, never one worse than best-fit decreasing.
     """
     left = {length: n for length, n in counts.items() if n}
@@ -132,14 +173,15 @@ def plan_bins(counts: dict[int, int], capacity: int = CAPACITY,
     bound = -(-total // capacity)
     steps: list[_Step] = []
     waste = steps_taken = 0
+    effort = Effort(MAX_LOOKED_AT)
 
     def step() -> _Step:
         longest = max(left)
         beside = {k: n - (k == longest) for k, n in left.items()}
-        return _Step(fillings(beside, capacity - longest), longest)
+        return _Step(fillings(beside, capacity - longest, effort), longest)
 
     complete = False
-    while fewest > bound and steps_taken < max_steps:
+    while fewest > bound and steps_taken < max_steps and effort.left >= 0:
         if not steps:
             steps.append(step())
         steps_taken += 1

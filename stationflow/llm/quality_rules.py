@@ -13,10 +13,12 @@ guarantees hold at once.
 
 from __future__ import annotations
 
+import io
 import math
-from collections import Counter
+import re
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,36 +34,65 @@ WINDOW = 3
 _SPACE = b" \t\n\x0b\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(65, 91))
+_ANY_SPACE = re.compile(b"[" + _SPACE + b"]")
+_BLOCK = 1 << 22
+# An odd multiplier, so that the order of the words in a window matters.
+_MIX = np.int64(0x5851F42D4C957F2D)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_exclamations")
 
 
+def _word_hashes(data: bytes) -> np.ndarray:
+    """A hash of every word in order, taken block by block: a long text never becomes one long list."""
+    found, start = [np.zeros(0, np.int64)], 0
+    while start < len(data):
+        cut = _ANY_SPACE.search(data, start + _BLOCK)
+        end = cut.end() if cut else len(data)
+        found.append(np.fromiter(map(hash, data[start:end].split()), np.int64))
+        start = end
+    return np.concatenate(found)
+
+
+def _in_repeated_windows(words: np.ndarray) -> int:
+    """How many words lie in a window of ``WINDOW`` words that occurs more than once."""
+    n = len(words) - WINDOW + 1
+    if n < 2:
+        return 0
+    windows = np.zeros(n, np.int64)
+    for i in range(WINDOW):
+        windows = windows * _MIX + words[i:i + n]
+    order = np.argsort(windows)
+    same = np.diff(windows[order]) == 0
+    again = np.zeros(n, bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    covered = np.zeros(len(words), bool)
+    for i in range(WINDOW):
+        covered[i:i + n] |= again
+    return int(covered.sum())
+
+
 def text_counts(text: str | None) -> tuple[int, ...]:
     """The ``COUNTS`` of a whole text, all 0 if it is null.
 
     Words end at ASCII white space.  A line counts as repeated if it has a
     word and an earlier line is the same; a word, if a window of three words
-    around it occurs more than once.
+    around it occurs more than once.  Words and lines are compared by 64-bit hashes.
     """
     if not text:
         return (0,) * len(COUNTS)
     data = text.encode("utf-8", "replace")
-    words = data.split()
+    words = _word_hashes(data)
 
     def count(chars: bytes) -> int:
         return len(data) - len(data.translate(None, chars))
 
-    windows = list(zip(*(words[i:] for i in range(WINDOW))))
-    repeated = 0
-    if len(set(windows)) < len(windows):
-        times, end = Counter(windows), 0
-        for start, window in enumerate(windows):
-            if times[window] > 1:
-                repeated += start + WINDOW - max(start, end)
-                end = start + WINDOW
-    lines = [line for line in data.split(b"\n") if line.strip(_SPACE)]
-    return (len(words), len(text) - count(_SPACE), count(_SYMBOLS), len(lines) - len(set(lines)), repeated,
-            len(lines), count(_CAPITALS), count(b"!"))
+    n_lines, lines = 0, set()
+    for line in io.BytesIO(data):
+        if line.strip(_SPACE):
+            n_lines += 1
+            lines.add(hash(line.removesuffix(b"\n")))
+    return (len(words), len(text) - count(_SPACE), count(_SYMBOLS), n_lines - len(lines), _in_repeated_windows(words),
+            n_lines, count(_CAPITALS), count(b"!"))
 
 
 def with_counts(documents: DataFrame) -> DataFrame:
@@ -119,6 +150,7 @@ def certify(good: DataFrame, max_risk: float = MAX_RISK, error: float = ERROR) -
     """Cutoffs for each ``stratum`` of ``good``, the counts of texts labelled good.
 
     ``tuning`` tells the rows that set the levels from those that test them.
+    The bound takes rows as independent, so copies of a text must not be among them.
     A stratum with too few texts to pass at any level gets no cutoffs.
     """
     quantiles = [F.percentile_approx(m, [1 - level for level in LEVELS], 10_000).alias(f"m{i}") for i, m in enumerate(measures())]
@@ -152,12 +184,21 @@ def rejected(cutoffs: list[Cutoffs]) -> Column:
     return F.coalesce(_exceeds(values[F.col("stratum")]), F.lit(False))
 
 
+def one_of_each(counted: DataFrame, content: str) -> DataFrame:
+    """One row for each stratum and value of ``content``, with ``tuning`` set by that value.
+
+    So all copies of a text are on one side, and count once.
+    """
+    return counted.dropDuplicates(["stratum", content]).withColumn("tuning", F.pmod(F.xxhash64(content), F.lit(3)) == 0)
+
+
 def documents_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether it passes the basic and the certified rules, with languages as strata."""
-    documents = load_table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("stratum"))
+    documents = load_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce("lang", F.lit("")).alias("stratum"), F.xxhash64("text").alias("text_hash"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = stored(with_counts(documents).withColumn("base_failed", failed), "text-counts")
     labels = load_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    good = counted.where(~F.col("base_failed")).join(labels, "doc_id").withColumn("tuning", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0)
+    good = one_of_each(counted.where(~F.col("base_failed")).join(labels, "doc_id"), "text_hash")
     verdict = ~F.col("base_failed") & ~rejected(certify(good))
     return counted.select("doc_id", *COUNTS[:5], "base_failed", verdict.alias("kept"))

@@ -45,13 +45,57 @@ def test_samples_thin_copies_like_other_rows(spark, doc_id):
     assert 1_700 < copies.where(chance < 0.1).count() < 2_300
 
 
+def test_many_languages_and_labelled_texts_without_letters(spark):
+    """Seventy invented languages, each with an alphabet of its own, and one known only from texts without letters."""
+    alphabets = {f"l{i:02}": [chr(0x4E00 + 40 * i + j) for j in range(40)] for i in range(70)}
+    rng = random.Random(8)
+    rows = [(None, " ".join("".join(rng.choices(letters, k=3)) for _ in range(200)), lang) for lang, letters in alphabets.items() for _ in range(4)]
+    rows += [(None, text, lang) for text in ("", " ", "12 !") for lang in ("l00", "void")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = language.learn_languages(table)
+    assert sorted(filters.languages) == [*alphabets, "void"]
+    for r in language.predict_languages(table, filters).collect():
+        assert r["lang_pred"] == (r["lang"] if len(r["text"]) > 4 else "und")
+
+
+def test_shares_equal_looking_n_grams_up_in_sets():
+    rng = random.Random(9)
+    texts = {lang: invented_text(rng, lang, 300) for lang in SYLLABLES}
+    known = {lang: language.distinct_grams(text) for lang, text in texts.items()}
+    filters = language.LanguageFilters.build(known)
+    for text in (invented_text(rng, "aa", 40), texts["aa"][:500] + texts["bb"][:300], "É " + texts["bb"]):
+        # The same n-grams, taken from the text one by one.
+        data = b" " + bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in text.lower().encode()) + b"  "
+        grams = [data[i:i + 4] for i in range(len(data) - 3) if data[i + 1] != 32 and data[i + 2] != 32]
+        exact = [sum(int.from_bytes(g, "little") in set(gram.tolist()) for g in grams) / len(grams) for gram in known.values()]
+        assert np.allclose(filters.shares(text), exact, atol=0.005)
+
+
 def test_false_answers_of_full_filters_are_corrected():
     rng = np.random.default_rng(0)
-    filters = language.LanguageFilters.build({"full": rng.integers(0, 1 << 32, 900_000).astype(np.uint32), "small": np.unique(np.concatenate(list(language.grams("kalomite sukalo"))))})
+    filters = language.LanguageFilters.build({"full": rng.integers(0, 1 << 32, 900_000).astype(np.uint32), "small": language.distinct_grams("kalomite sukalo")})
     assert filters.false_yes[0] > 0.5
     assert filters.shares("kalomite sukalo")[1] == 1 and filters.shares("grunstav pelkvord schigrun stavpelk")[0] < 0.5
 
 
+def test_copies_of_a_text_count_once_on_one_side(spark):
+    rows = spark.createDataFrame([(i, "en", i % 10) for i in range(500)], "doc_id long, stratum string, text_hash long")
+    sides = quality_rules.one_of_each(rows, "text_hash").collect()
+    assert sorted(r["text_hash"] for r in sides) == list(range(10))
+    assert {r["tuning"] for r in sides} == {True, False}
+
+
+def test_copies_end_in_few_crowds(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TOGETHER", 16)  # so that a small table has as many stretches as a large one
+    rng = np.random.default_rng(6)
+    copied, others = rng.normal(size=8), rng.normal(size=(40, 8))
+    rows = [(i, copied.tolist()) for i in range(2_000)] + [(2_000 + i, v.tolist()) for i, v in enumerate(others)]
+    found = neighbours.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {(r["n_links"], r["component_id"]) for r in found.where("vec_id < 2000").collect()} == {(1_999, 0)}
+    units = neighbours.unit_vectors(spark.createDataFrame(rows[:2_000], "vec_id long, embedding array<double>"))
+    assert neighbours.condense(units, 0.95).select("node").distinct().count() < 8
+
+
 def quality_rows(rng: random.Random, n: int) -> list[tuple[int, str, int]]:
     """Made-up texts; the poor ones shout or consist of symbols."""
     rows = []
