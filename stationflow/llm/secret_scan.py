@@ -22,6 +22,7 @@ from stationflow.sources.tables import load_table
 Query = list[frozenset[frozenset[str]]]
 # Strings that a part of an expression may stand for are listed up to this many.
 _MAX_STRINGS = 64
+_TOGETHER = 256
 
 
 @dataclass(frozen=True)
@@ -147,7 +148,21 @@ def _spans(text: Column, rule: Rule, position: int) -> Column:
                         .otherwise(so_far["spans"]).alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{kind}>").alias("spans"))
-    return F.aggregate(parts, nothing, add, lambda x: x["spans"])
+
+    def group(parts: Column) -> Column:
+        """Spans of ``_TOGETHER`` matches at a time, as if each group began the text: growing one array for all would copy it for each."""
+        starts = F.sequence(F.lit(0), F.greatest(F.size(parts) - 1, F.lit(0)), F.lit(_TOGETHER))
+        return F.transform(starts, lambda i: F.aggregate(F.slice(parts, i + 1, F.lit(_TOGETHER)), nothing, add))
+
+    def move(so_far: Column, found: Column) -> Column:
+        moved = F.transform(found["spans"], lambda s: F.struct(
+            (s["start"] + so_far["end"]).alias("start"), s["position"].alias("position"), (s["end"] + so_far["end"]).alias("end"), s["kind"].alias("kind")))
+        return F.struct((so_far["end"] + found["end"]).alias("end"), F.concat(so_far["groups"], F.array(moved)).alias("groups"))
+
+    none = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<array<{kind}>>").alias("groups"))
+    # As the only element of an array, the matches are searched for once.
+    groups = F.transform(F.array(parts), group)[0]
+    return F.flatten(F.aggregate(groups, none, move, lambda x: x["groups"]))
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
