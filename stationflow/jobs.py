@@ -244,8 +244,7 @@ def releve_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def releve_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings after rebuilding every day that the raw file covers."""
     sink = _fresh_sink(spark, "backfill")
-    with sink:
-        sink.save(load_table(spark, data_dir, "prior_releve"), "releve", "overwrite")
+    _adopt_earlier_load(spark, data_dir, sink)
     repair.releve_backfill(snapshots(spark, data_dir), sink)
     return sink.table("releve").drop("inserted_at")
 
@@ -285,9 +284,13 @@ def latest_readings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
     return lookups.latest_readings(spark.read.parquet(path), k)
 
 
-def _fresh_sink(spark: SparkSession, purpose: str, limits: bool = False) -> CatalogSink:
+def _fresh_sink(spark: SparkSession, purpose: str) -> CatalogSink:
     """A catalog namespace of its own on the session's shared storage."""
-    return CatalogSink(spark, fresh_name(purpose), location=scratch_path(spark, purpose), limits=limits)
+    return CatalogSink(spark, fresh_name(purpose), location=scratch_path(spark, purpose))
+
+
+def _adopt_earlier_load(spark: SparkSession, data_dir: str, sink: CatalogSink) -> None:
+    loads.adopt_tables(sink, *(load_table(spark, data_dir, f"prior_{name}") for name in ("station", "releve", "meteo")))
 
 
 # Equivalent SQL (DuckDB) for the landed copy: every raw row once, all columns unchanged.
@@ -310,14 +313,13 @@ def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical load that writes only when every integrity check passes."""
     raw = loads.open_raw(spark, table_path(data_dir, "snapshots"))
-    return loads.strict_historical_load(raw, _fresh_sink(spark, "strict", limits=True)).drop("foreign_key_violations")
+    return loads.strict_historical_load(raw, _fresh_sink(spark, "strict")).drop("foreign_key_violations")
 
 
 def strict_load_on_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical load onto an earlier load's tables, written only if all checks hold over old and new rows."""
     sink = _fresh_sink(spark, "strict_stored")
-    loads.adopt_tables(sink, load_table(spark, data_dir, "prior_station"),
-                       load_table(spark, data_dir, "prior_releve"), load_table(spark, data_dir, "prior_meteo"))
+    _adopt_earlier_load(spark, data_dir, sink)
     return loads.strict_historical_load(loads.open_raw(spark, table_path(data_dir, "snapshots")), sink)
 
 
@@ -330,8 +332,7 @@ def saved_station_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _incremental_sink(spark: SparkSession, data_dir: str) -> tuple[CatalogSink, DataFrame]:
     sink = _fresh_sink(spark, "incremental")
-    loads.adopt_tables(sink, load_table(spark, data_dir, "prior_station"),
-                       load_table(spark, data_dir, "prior_releve"), load_table(spark, data_dir, "prior_meteo"))
+    _adopt_earlier_load(spark, data_dir, sink)
     deliveries = loads.deliveries_of(snapshots(spark, data_dir), load_table(spark, data_dir, "snapshot_batches"))
     report = loads.incremental_load(deliveries, sink)
     return sink, report
@@ -386,8 +387,7 @@ def empty_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _repaired(spark: SparkSession, data_dir: str, table_name: str, repair_rows) -> DataFrame:
     sink = _fresh_sink(spark, "repair")
-    loads.adopt_tables(sink, load_table(spark, data_dir, "prior_station"),
-                       load_table(spark, data_dir, "prior_releve"), load_table(spark, data_dir, "prior_meteo"))
+    _adopt_earlier_load(spark, data_dir, sink)
     repair.replace_table(sink, table_name, repair_rows(sink.table(table_name)))
     return sink.table(table_name)
 

@@ -23,7 +23,7 @@ from stationflow.plans.quality import snapshot_cast_check
 from stationflow.session import stored
 from stationflow.sinks.catalog import CatalogSink, DayRange
 from stationflow.sources.raw import REQUIRED_COLUMNS, land_once, ms_column, read_raw, require_columns
-from stationflow.tables import METEO, METEO_SPEC, RELEVE, RELEVE_SPEC, STATION, STATION_SPEC
+from stationflow.tables import INT32_MAX, INT32_MIN, METEO, METEO_SPEC, RELEVE, RELEVE_SPEC, STATION, STATION_SPEC
 
 LOAD_ORDER = (STATION, METEO, RELEVE)
 
@@ -39,8 +39,12 @@ def validate_casts(raw: DataFrame) -> None:
     value would otherwise surface only after earlier tables were written.
     The filter reads the checked values, so column pruning cannot skip it.
     """
-    if not _any_uncastable(raw):
+    if not _inspect_values(raw)[0]:
         return
+    _refuse_uncastable(raw)
+
+
+def _refuse_uncastable(raw: DataFrame) -> None:
     row = snapshot_cast_check(raw).take(1)[0]
     raise InvalidInput(f"row {row['src_order']}: {row['column_name']} value {row['raw_value']!r} "
                        "cannot be cast to an integer")
@@ -53,9 +57,19 @@ def _uncastable(raw: DataFrame) -> Column:
     return bad
 
 
-def _any_uncastable(raw: DataFrame) -> bool:
-    """One aggregate pass (a single job at any size) over the three checked columns."""
-    return bool(raw.select(_uncastable(raw).alias("bad")).agg(F.max("bad")).collect()[0][0])
+def _exceeding(raw: DataFrame) -> Column:
+    """Whether a raw row has a name or a count beyond the column limits of the tables."""
+    capacity, bikes = (try_long(c, raw.schema[c].dataType) for c in ("capacity", "bikes"))
+    beyond = F.length("name") > STATION_SPEC.max_length["name"]
+    for count in (capacity, bikes, F.try_subtract(capacity, bikes)):
+        beyond = F.coalesce(beyond, F.lit(False)) | ~F.coalesce(count.between(INT32_MIN, INT32_MAX), F.lit(False))
+    return beyond
+
+
+def _inspect_values(raw: DataFrame) -> tuple[bool, bool]:
+    """One aggregate pass (a single job at any size): whether any value cannot be cast, and any exceeds the limits."""
+    found = raw.select(_uncastable(raw).alias("bad"), _exceeding(raw).alias("beyond")).agg(F.max("bad"), F.max("beyond")).first()
+    return bool(found[0]), bool(found[1])
 
 
 def build_tables(raw: DataFrame) -> dict[str, DataFrame]:
@@ -92,9 +106,14 @@ def historical_load(raw: DataFrame, sink: CatalogSink) -> DataFrame:
     """Rebuild all three tables from ``raw``: overwrite station, append meteo, append releve.
 
     Returns one row per table with the rows written.  Nothing is written
-    when a raw value cannot be cast.
+    when a raw value cannot be cast.  Missing tables are created with their
+    column limits, unless ``raw`` itself has values beyond them.
     """
-    validate_casts(raw)
+    uncastable, beyond = _inspect_values(raw)
+    if uncastable:
+        _refuse_uncastable(raw)
+    sink.ensure_namespace()
+    sink.ensure_tables(limits=not beyond)
     return _report(raw.sparkSession, _write_tables(build_tables(raw), sink), "table_name string, rows_written bigint")
 
 
@@ -203,9 +222,12 @@ def incremental_load(deliveries: Iterable[tuple[int, DataFrame]], sink: CatalogS
     Stored rows are never changed and ``station`` is never replaced.  The
     stored tables are the only state: a stopped load is finished by running
     it again with the same deliveries, and a replayed delivery appends nothing.
+    Missing tables are created without column limits, as later deliveries may exceed them.
     """
     report = []
     spark = None
+    sink.ensure_namespace()
+    sink.ensure_tables(limits=False)
     with sink:
         for batch_id, raw in deliveries:
             spark = raw.sparkSession
@@ -228,7 +250,9 @@ def deliveries_of(snapshots: DataFrame, batches: DataFrame) -> list[tuple[int, D
 
 
 def adopt_tables(sink: CatalogSink, station: DataFrame, releve: DataFrame, meteo: DataFrame) -> None:
-    """Start a sink's tables from an earlier load's exported tables, rows unchanged."""
+    """Start a sink's tables from an earlier load's exported tables, rows unchanged even beyond the column limits."""
+    sink.ensure_namespace()
+    sink.ensure_tables(limits=False)
     with sink:
         sink.save(station, STATION, "overwrite")
         sink.save(releve, RELEVE, "overwrite")

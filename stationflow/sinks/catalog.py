@@ -4,6 +4,12 @@ The sink creates the namespace and the three typed tables if they are
 missing, refuses any other table name before writing, stamps fact rows with
 the load time, and reports the rows each write sent (counted while writing,
 without a second scan).
+
+Stored rows are never overwritten in place.  Their replacement is written to a
+folder of its own first; then the catalog is told, day by day, to look there.
+A job that stops at any point leaves each day with its old or its new rows,
+and readers that began earlier finish on the old files.  Those stay in the
+table's ``.versions`` folder, or where the day was before, until they are cleared away.
 """
 
 from __future__ import annotations
@@ -14,32 +20,36 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.session import fresh_name
 from stationflow.tables import DAY_COLUMN, SPECS, TableSpec, spec_for
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
+_VERSIONS = "/.versions/"
 
 
 def _ddl_type(dtype) -> str:
     return dtype.simpleString().upper()
 
 
-def create_table_sql(qualified: str, spec: TableSpec, fmt: str, location: str | None = None, limits: bool = False) -> str:
+def create_table_sql(qualified: str, spec: TableSpec, fmt: str, limits: bool = True) -> str:
     """``CREATE TABLE IF NOT EXISTS`` for a spec, its columns in spec order.
 
     With ``limits``, text columns get their greatest length and counts 32
-    bits, and Spark refuses to write values beyond them.
+    bits, and Spark refuses to write values beyond them.  The load time of fact
+    rows defaults to the time of the statement that inserts them.
 
     Fact tables get a trailing ``day`` partition column (the UTC day of their
     time), so loads and lookups that know their days read only those folders.
     """
     bounded = {c: f"VARCHAR({n})" for c, n in spec.max_length.items()} | dict.fromkeys(spec.int32_columns, "INT") if limits else {}
-    columns = [f"{f.name} {bounded.get(f.name) or _ddl_type(f.dataType)}" for f in spec.stored_schema.fields]
+    default = {"inserted_at": " DEFAULT current_timestamp()"} if fmt in FILE_FORMATS else {}
+    columns = [f"{f.name} {bounded.get(f.name) or _ddl_type(f.dataType)}{default.get(f.name, '')}" for f in spec.stored_schema.fields]
     partitioning = ""
     if spec.time_column:
         columns.append(f"{DAY_COLUMN} DATE")
         partitioning = f" PARTITIONED BY ({DAY_COLUMN})"
-    where = f" LOCATION '{location}'" if location else ""
-    return f"CREATE TABLE IF NOT EXISTS {qualified} ({', '.join(columns)}) USING {fmt}{partitioning}{where}"
+    return f"CREATE TABLE IF NOT EXISTS {qualified} ({', '.join(columns)}) USING {fmt}{partitioning}"
 
 
 def stored_columns(spec: TableSpec) -> list[str]:
@@ -63,22 +73,19 @@ class DayRange:
 class CatalogSink:
     """Writes the three tables into ``catalog.database`` as managed tables.
 
-    ``fmt`` is any table format the session supports; it defaults to Parquet,
-    which lacks the atomic multi-file commits of a transactional format.
+    ``fmt`` is any table format the session supports, Parquet by default.
     ``location`` puts the namespace on shared storage of the caller's choice.
-    ``limits`` creates missing tables with their column limits.
     """
 
     def __init__(self, spark: SparkSession, database: str, catalog: str = "spark_catalog",
                  fmt: str = "parquet", location: str | None = None,
-                 load_time: dt.datetime | None = None, limits: bool = False) -> None:
+                 load_time: dt.datetime | None = None) -> None:
         self.spark = spark
         self.catalog = catalog
         self.database = database
         self.fmt = fmt
         self.location = location
         self.load_time = load_time
-        self.limits = limits
 
     def __enter__(self) -> "CatalogSink":
         self.ensure_namespace()
@@ -96,13 +103,19 @@ class CatalogSink:
         spec_for(table_name)
         return f"{self.namespace}.{table_name}"
 
+    @property
+    def _in_folders(self) -> bool:
+        """Whether tables are plain folders of files, which have no transactions of their own."""
+        return self.catalog == "spark_catalog" and self.fmt in FILE_FORMATS
+
     def ensure_namespace(self) -> None:
         where = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}{where}")
 
-    def ensure_tables(self) -> None:
+    def ensure_tables(self, limits: bool = True) -> None:
+        """Create the missing tables; without ``limits``, for rows that are known to exceed them."""
         for spec in SPECS.values():
-            self.spark.sql(create_table_sql(self.qualified(spec.name), spec, self.fmt, limits=self.limits))
+            self.spark.sql(create_table_sql(self.qualified(spec.name), spec, self.fmt, limits))
 
     def table(self, table_name: str, days: DayRange | None = None) -> DataFrame:
         """The stored table as it is now, including writes made from other sessions.
@@ -138,20 +151,72 @@ class CatalogSink:
         # execution puts small days together and splits large ones.
         return rows.hint("rebalance", DAY_COLUMN)
 
+    def _location(self, target: str, partition: str = "") -> str:
+        """Where the catalog looks for the files of a table, or of one of its partitions."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {target} {partition}").where("col_name = 'Location'")
+        return described.first()["data_type"]
+
+    def _partitions(self, target: str) -> dict[str, str]:
+        """Folder name (``day=...``) of each partition, and the clause that names it in SQL."""
+        found = {}
+        for row in self.spark.sql(f"SHOW PARTITIONS {target}").collect():
+            value = row["partition"].split("=", 1)[1]
+            found[row["partition"]] = f"PARTITION ({DAY_COLUMN} = {'null' if value == '__HIVE_DEFAULT_PARTITION__' else repr(value)})"
+        return found
+
+    def _switch_days(self, target: str, new: dict[str, str], folder: str) -> None:
+        """Let each of the ``new`` partitions point to its folder; if one fails, all point back."""
+        held, done = self._partitions(target), []
+        try:
+            for name, clause in new.items():
+                before = self._location(target, clause) if name in held else None
+                done.append((clause, before))
+                self.spark.sql(f"ALTER TABLE {target} {clause} SET LOCATION '{folder}/{name}'" if before
+                               else f"ALTER TABLE {target} ADD {clause} LOCATION '{folder}/{name}'")
+        except BaseException:
+            for clause, before in reversed(done):
+                self.spark.sql(f"ALTER TABLE {target} {clause} SET LOCATION '{before}'" if before
+                               else f"ALTER TABLE {target} DROP IF EXISTS {clause}")
+            raise
+
+    def _replace(self, rows: DataFrame, table_name: str, whole: bool) -> None:
+        """Put stored rows in place of the whole table, or of the days they are of; they may come from the table."""
+        spec, target = spec_for(table_name), self.qualified(table_name)
+        folder = f"{self._location(target).split(_VERSIONS)[0]}{_VERSIONS}{fresh_name(table_name)}"
+        written = f"{self.database}.{fresh_name(table_name)}"
+        # A table like the target, so that Spark applies its types and limits.  Dropping it leaves the files.
+        self.spark.sql(f"CREATE TABLE {written} LIKE {self.database}.{table_name} USING {self.fmt} LOCATION '{folder}'")
+        try:
+            rows.write.insertInto(written)
+            if spec.time_column:
+                new = self._partitions(written)
+                self._switch_days(target, new, folder)
+                for name, clause in self._partitions(target).items() if whole else ():
+                    if name not in new:
+                        self.spark.sql(f"ALTER TABLE {target} DROP {clause}")
+            else:
+                self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
+        finally:
+            self.spark.sql(f"DROP TABLE {written}")
+            self.spark.catalog.refreshTable(target)
+
     def replace_days(self, df: DataFrame, table_name: str, dealt: bool = False) -> None:
-        """Put ``df`` in place of all stored rows of the days it has rows of, in one commit.
+        """Put ``df`` in place of all stored rows of the days it has rows of.
 
-        ``df`` must not read the table.  Rows of other days keep their files.
-        With ``dealt``, each partition of ``df`` becomes a file for each of its days.
+        Rows of other days keep their files.  With ``dealt``, each partition
+        of ``df`` becomes a file for each of its days.
         """
-        target, setting = self.qualified(table_name), "spark.sql.sources.partitionOverwriteMode"
+        rows = self._stored_rows(df, spec_for(table_name), dealt)
+        if self._in_folders:
+            self._replace(rows, table_name, whole=False)
+            return
+        setting = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(setting)
         self.spark.conf.set(setting, "dynamic")
         try:
-            self._stored_rows(df, spec_for(table_name), dealt).write.insertInto(target, overwrite=True)
+            rows.write.insertInto(self.qualified(table_name), overwrite=True)
         finally:
             self.spark.conf.set(setting, before)
-        self.spark.catalog.refreshTable(target)
 
     def save(self, df: DataFrame, table_name: str, mode: str = "append") -> int:
         """Write ``df`` into a registered table, matching columns by name; returns rows written."""
@@ -166,6 +231,9 @@ class CatalogSink:
             raise ValueError(f"table {target} already exists")
         observation = Observation(f"rows_{table_name}")
         observed = self._stored_rows(df, spec).observe(observation, F.count(F.lit(1)).alias("rows"))
-        observed.write.insertInto(target, overwrite=(mode == "overwrite"))
+        if mode == "overwrite" and self._in_folders and self.spark.table(target).inputFiles():
+            self._replace(observed, table_name, whole=True)
+        else:
+            observed.write.insertInto(target, overwrite=(mode == "overwrite"))
         self.spark.catalog.refreshTable(target)
         return int(observation.get["rows"])

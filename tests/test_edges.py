@@ -155,7 +155,7 @@ def test_a_delivery_of_many_days_reads_its_range_only(spark, frame, tmp_path):
 
 
 def test_column_limits_hold_for_later_writes(spark, frame, tmp_path):
-    sink = CatalogSink(spark, fresh_name("limits"), location=str(tmp_path / "store"), limits=True)
+    sink = CatalogSink(spark, fresh_name("limits"), location=str(tmp_path / "store"))
     assert all(r.written for r in loads.strict_historical_load(frame([report(1, 1, MARCH, 1)]), sink).collect())
     too_long = core.station_dimension(frame([report(1, 2, MARCH, 1)])).withColumn("name", F.repeat(F.lit("n"), 101))
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH|exceeds"):
@@ -163,6 +163,18 @@ def test_column_limits_hold_for_later_writes(spark, frame, tmp_path):
     assert sink.table("station").count() == 1
 
 
+def test_a_load_beyond_the_limits_gets_tables_without_them(spark, frame, tmp_path):
+    for bikes, wide in ((1, False), (2**31, True)):
+        sink = CatalogSink(spark, fresh_name("auto"), location=str(tmp_path / f"store{wide}"))
+        loads.historical_load(frame([report(1, 1, MARCH, bikes)]), sink)
+        insert = f"INSERT INTO {sink.qualified('station')} (station_id, name) VALUES (2, repeat('n', 101))"
+        if wide:
+            spark.sql(insert)
+        else:
+            with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+                spark.sql(insert)
+
+
 def test_backfill_replaces_covered_days_only(spark, frame, tmp_path):
     sink = CatalogSink(spark, fresh_name("backfill"), location=str(tmp_path / "store"))
     loads.historical_load(frame([report(1, 1, MARCH, 1), report(2, 2, MARCH, 1), report(3, 1, MARCH + DAY, 1)]), sink)
