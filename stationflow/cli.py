@@ -1,7 +1,8 @@
 """Command line: ``python -m stationflow --mode historical|incremental``.
 
 ``historical`` (the default) lands the raw file once, validates it and
-rebuilds the three tables in the target namespace.  ``incremental`` applies
+rebuilds the three tables in the target namespace; run again after a stop, it
+finishes the load.  ``incremental`` applies
 delivery files in order on top of the stored tables, appending unseen keys
 only; it can be rerun after a stop.
 """
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     sink = CatalogSink(spark, args.database, catalog=args.catalog, fmt=args.format)
     if args.mode == "historical":
         raw = loads.open_raw(spark, args.raw, args.landing)
-        report = loads.historical_load(raw, sink)
+        report = loads.historical_load(raw, sink, source=args.raw)
     else:
         folders = [args.raw, *args.deliveries]
         report = loads.incremental_load(((i, read_raw(spark, f)) for i, f in enumerate(folders)), sink)

@@ -281,7 +281,7 @@ def latest_readings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
     """Store readings laid out by day, then return each station's newest k."""
     path = scratch_path(spark, "readings-by-day")
     lookups.write_readings_by_day(core.availability_readings(snapshots(spark, data_dir), keep_ms=True), path)
-    return lookups.latest_readings(spark.read.parquet(path), k)
+    return lookups.latest_readings(spark, path, k)
 
 
 def _fresh_sink(spark: SparkSession, purpose: str) -> CatalogSink:
@@ -323,6 +323,16 @@ def strict_load_on_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.strict_historical_load(loads.open_raw(spark, table_path(data_dir, "snapshots")), sink)
 
 
+def readings_query_by_day_range(spark: SparkSession, data_dir: str, station_id: int = 99001,
+                                first_day: dt.date = dt.date(2025, 3, 10), last_day: dt.date = dt.date(2025, 3, 16)) -> DataFrame:
+    """Save the readings table, then read one station's readings of a range of days from it."""
+    sink = _fresh_sink(spark, "readings")
+    sink.ensure_namespace()
+    sink.ensure_tables(limits=False)
+    sink.save(core.availability_readings(snapshots(spark, data_dir)), "releve")
+    return lookups.readings_of_days(sink, station_id, first_day, last_day)
+
+
 def saved_station_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables, then count the saved station table by its three-part name."""
     sink = _fresh_sink(spark, "notebook")

@@ -9,6 +9,9 @@ stopped after any write is finished by running it again.
 
 from __future__ import annotations
 
+import copy
+import datetime as dt
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,19 +105,77 @@ def _write_tables(tables: dict[str, DataFrame], sink: CatalogSink) -> list[tuple
         return [(name, sink.save(tables[name], name, modes[name])) for name in LOAD_ORDER]
 
 
-def historical_load(raw: DataFrame, sink: CatalogSink) -> DataFrame:
+class RunLog:
+    """Which tables each load has written, kept in the namespace of its tables.
+
+    A load has a start time, which its fact rows carry as ``inserted_at``, and
+    is finished once all three tables are listed.  Starting it again with the
+    same ``source`` continues the last load if that is unfinished.
+    """
+
+    TABLE = "load_run"
+
+    def __init__(self, sink: CatalogSink, source: str) -> None:
+        self.spark, self.source, self.table = sink.spark, source, f"{sink.namespace}.{self.TABLE}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (source STRING, started BIGINT, table_name STRING, rows_written BIGINT) USING {sink.fmt}")
+        self.spark.catalog.refreshTable(self.table)
+        last = (self.spark.table(self.table).where(F.col("source") == source).groupBy("started")
+                .agg(F.map_from_entries(F.collect_set(F.when(F.col("table_name").isNotNull(), F.struct("table_name", "rows_written")))).alias("written"))
+                .orderBy(F.desc("started")).first())
+        self.written: dict[str, int] = last["written"] if last else {}
+        self.resumed = bool(last) and len(self.written) < len(LOAD_ORDER)
+        if self.resumed:
+            self.started = last["started"]
+        else:
+            self.written, self.started = {}, time.time_ns() // 1000
+            self._note(None, None)
+
+    def _note(self, table_name: str | None, rows: int | None) -> None:
+        schema = "source string, started bigint, table_name string, rows_written bigint"
+        self.spark.createDataFrame([(self.source, self.started, table_name, rows)], schema).coalesce(1).write.insertInto(self.table)
+
+    @property
+    def load_time(self) -> dt.datetime:
+        return dt.datetime(1970, 1, 1, tzinfo=dt.UTC) + dt.timedelta(microseconds=self.started)
+
+    def finished(self, table_name: str, rows: int) -> None:
+        self.written[table_name] = rows
+        self._note(table_name, rows)
+
+
+def _write_resumably(tables: dict[str, DataFrame], sink: CatalogSink, source: str) -> list[tuple[str, int]]:
+    """``_write_tables``, skipping the tables that a stopped load of the same source has finished."""
+    log, sink = RunLog(sink, source), copy.copy(sink)
+    sink.load_time = log.load_time
+    for name in LOAD_ORDER:
+        if name in log.written:
+            continue
+        if log.resumed and name != STATION:
+            # The load may have stopped within this write, or after it.
+            sink.remove_load(name)
+        log.finished(name, sink.save(tables[name], name, "overwrite" if name == STATION else "append"))
+    return [(name, log.written[name]) for name in LOAD_ORDER]
+
+
+def historical_load(raw: DataFrame, sink: CatalogSink, source: str | None = None) -> DataFrame:
     """Rebuild all three tables from ``raw``: overwrite station, append meteo, append releve.
 
     Returns one row per table with the rows written.  Nothing is written
     when a raw value cannot be cast.  Missing tables are created with their
     column limits, unless ``raw`` itself has values beyond them.
+
+    ``source`` names the file.  With it, a load that stopped part-way is
+    finished by running it again, and stores no row twice; after a finished
+    load, another run appends again.
     """
     uncastable, beyond = _inspect_values(raw)
     if uncastable:
         _refuse_uncastable(raw)
     sink.ensure_namespace()
     sink.ensure_tables(limits=not beyond)
-    return _report(raw.sparkSession, _write_tables(build_tables(raw), sink), "table_name string, rows_written bigint")
+    tables = build_tables(raw)
+    written = _write_resumably(tables, sink, source) if source else _write_tables(tables, sink)
+    return _report(raw.sparkSession, written, "table_name string, rows_written bigint")
 
 
 def integrity_counts(tables: dict[str, DataFrame], sink: CatalogSink) -> dict[str, tuple[int, int, int]]:
@@ -259,7 +320,25 @@ def adopt_tables(sink: CatalogSink, station: DataFrame, releve: DataFrame, meteo
         sink.save(meteo, METEO, "overwrite")
 
 
-# Equivalent SQL (DuckDB) over views named after the input tables.  The
+# Equivalent SQL (DuckDB) over views named after the input tables.  A load that
+# stopped after any table ends with the rows of one that never stopped.
+
+HISTORICAL_LOAD_RESTART_SQL = """
+WITH n AS (
+  SELECT 'station' AS table_name, count(DISTINCT CAST(station_id AS BIGINT)) AS rows FROM snapshots
+  UNION ALL
+  SELECT 'meteo', (SELECT count(*) FROM prior_meteo) + count(*) FROM (
+    SELECT DISTINCT round_even(CASE WHEN isnan(lat) THEN NULL ELSE lat END * 100, 0) / 100 AS la,
+           round_even(CASE WHEN isnan(lon) THEN NULL ELSE lon END * 100, 0) / 100 AS lo,
+           date_trunc('hour', epoch_ms(ts_utc)) AS t
+    FROM snapshots)
+  UNION ALL
+  SELECT 'releve', (SELECT count(*) FROM prior_releve) + count(*) FROM (SELECT DISTINCT CAST(station_id AS BIGINT), ts_utc FROM snapshots)
+)
+SELECT s.table_name AS stopped_after, n.table_name, n.rows FROM n, n s
+"""
+
+# The
 # incremental statements apply all deliveries at once: a key's first row over
 # every delivery is appended unless an earlier load stored that key.
 

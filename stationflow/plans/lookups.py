@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from stationflow.functions.time import ms_to_day
 from stationflow.operators.dedup import keep_first
 from stationflow.plans.core import READING_COLUMNS, reading_rows
+from stationflow.sinks.catalog import CatalogSink, DayRange
 from stationflow.sources.raw import ORDER_COLUMN, ms_column
+from stationflow.tables import RELEVE
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -33,31 +35,52 @@ def station_by_code(spark: SparkSession, path: str, code: str) -> DataFrame:
 
 
 def write_readings_by_day(readings: DataFrame, path: str) -> None:
-    """Store readings partitioned by UTC day, each day sorted by station and newest time first.
+    """Store readings by UTC day, each day sorted by station and newest time first, with a day index beside them.
 
     ``readings`` must carry ``ts_ms`` (epoch milliseconds of ``releve_time``);
     readings without a time go to the ``day=__HIVE_DEFAULT_PARTITION__`` folder.
+    The index has one row for each station and day with its number of readings.
     """
     laid_out = readings.withColumn("day", ms_to_day(F.col("ts_ms"))).drop("ts_ms")
     # Range partitioning on (day, station, time) gives each day several
     # balanced files, also when one station sends most of a day's rows.
     (laid_out.repartitionByRange("day", "station_id", "releve_time")
      .sortWithinPartitions("day", "station_id", F.col("releve_time").desc())
-     .write.mode("overwrite").partitionBy("day").parquet(path))
+     .write.mode("overwrite").partitionBy("day").parquet(f"{path}/readings"))
+    # From the stored table, of which this reads only the station numbers.
+    timed = readings_by_day(readings.sparkSession, path).where(F.col("day").isNotNull())
+    timed.groupBy("station_id", "day").agg(F.count("*").alias("readings")).write.mode("overwrite").parquet(f"{path}/day-index")
 
 
-def latest_readings(readings: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` newest timed readings of each station, ranked 1 (newest) to ``k``.
+def readings_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """Readings stored by ``write_readings_by_day``, with their ``day``."""
+    return spark.read.parquet(f"{path}/readings")
 
-    Spark keeps a per-task top ``k`` per station before the shuffle, so a
-    station with many readings ships at most ``k`` rows per task.
+
+def latest_readings(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
+    """The ``k`` newest timed readings of each stored station, ranked 1 (newest) to ``k``.
+
+    The day index tells on which days each station's newest readings lie.
+    Only these days are read: the last one or two if all stations are active,
+    whatever the length of the history.
     """
-    timed = readings.where(F.col("releve_time").isNotNull())
+    index = spark.read.parquet(f"{path}/day-index")
+    newer = Window.partitionBy("station_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    wanted = index.withColumn("newer", F.coalesce(F.sum("readings").over(newer), F.lit(0))).where(F.col("newer") < k).select("station_id", "day")
+    days = [r["day"] for r in wanted.select("day").distinct().collect()]
+    timed = readings_by_day(spark, path).where(F.col("day").isin(days)).join(wanted, ["station_id", "day"], "left_semi")
+    # Spark keeps a per-task top k per station before the shuffle.
     newest = Window.partitionBy("station_id").orderBy(F.col("releve_time").desc())
     ranked = timed.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= k)
     return ranked.select("station_id", "rank", "releve_time", "num_bikes_available", "num_docks_available")
 
 
+def readings_of_days(sink: CatalogSink, station_id: int, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Stored readings of one station from ``first_day`` to ``last_day``, both whole UTC days; other days stay unread."""
+    readings = sink.table(RELEVE, days=DayRange(first_day, last_day))
+    return readings.where(F.col("station_id") == station_id).select("station_id", "releve_time", "num_bikes_available", "num_docks_available")
+
+
 def availability_asof(raw: DataFrame, at: dt.datetime) -> DataFrame:
     """Each station's last reading at or before ``at`` (UTC wall-clock, no zone).
 
@@ -86,6 +109,11 @@ WITH r AS (
 )
 """
 
+READINGS_QUERY_BY_DAY_RANGE_SQL = _READINGS + """
+SELECT station_id, releve_time, num_bikes_available, num_docks_available
+FROM r WHERE station_id = 99001 AND CAST(releve_time AS DATE) BETWEEN DATE '2025-03-10' AND DATE '2025-03-16'
+"""
+
 LATEST_READINGS_SQL = _READINGS + """
 SELECT station_id,
        CAST(row_number() OVER (PARTITION BY station_id ORDER BY releve_time DESC) AS INTEGER) AS rank,

@@ -15,6 +15,7 @@ table's ``.versions`` folder, or where the day was before, until they are cleare
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,6 +27,12 @@ from stationflow.tables import DAY_COLUMN, SPECS, TableSpec, spec_for
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 _VERSIONS = "/.versions/"
+# Spark's name for the partition of rows without a value.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _micros(instant: dt.datetime) -> int:
+    return (instant.astimezone(dt.UTC) - dt.datetime(1970, 1, 1, tzinfo=dt.UTC)) // dt.timedelta(microseconds=1)
 
 
 def _ddl_type(dtype) -> str:
@@ -161,7 +168,7 @@ class CatalogSink:
         found = {}
         for row in self.spark.sql(f"SHOW PARTITIONS {target}").collect():
             value = row["partition"].split("=", 1)[1]
-            found[row["partition"]] = f"PARTITION ({DAY_COLUMN} = {'null' if value == '__HIVE_DEFAULT_PARTITION__' else repr(value)})"
+            found[row["partition"]] = f"PARTITION ({DAY_COLUMN} = {'null' if value == _NO_DAY else repr(value)})"
         return found
 
     def _switch_days(self, target: str, new: dict[str, str], folder: str) -> None:
@@ -179,8 +186,11 @@ class CatalogSink:
                                else f"ALTER TABLE {target} DROP IF EXISTS {clause}")
             raise
 
-    def _replace(self, rows: DataFrame, table_name: str, whole: bool) -> None:
-        """Put stored rows in place of the whole table, or of the days they are of; they may come from the table."""
+    def _replace(self, rows: DataFrame, table_name: str, emptied: Collection[str] | None = ()) -> None:
+        """Put stored rows in place of those of their days; they may come from the table itself.
+
+        Of the ``emptied`` partitions, all if it is None, those without new rows go.
+        """
         spec, target = spec_for(table_name), self.qualified(table_name)
         folder = f"{self._location(target).split(_VERSIONS)[0]}{_VERSIONS}{fresh_name(table_name)}"
         written = f"{self.database}.{fresh_name(table_name)}"
@@ -191,8 +201,8 @@ class CatalogSink:
             if spec.time_column:
                 new = self._partitions(written)
                 self._switch_days(target, new, folder)
-                for name, clause in self._partitions(target).items() if whole else ():
-                    if name not in new:
+                for name, clause in self._partitions(target).items():
+                    if name not in new and (emptied is None or name in emptied):
                         self.spark.sql(f"ALTER TABLE {target} DROP {clause}")
             else:
                 self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
@@ -208,7 +218,7 @@ class CatalogSink:
         """
         rows = self._stored_rows(df, spec_for(table_name), dealt)
         if self._in_folders:
-            self._replace(rows, table_name, whole=False)
+            self._replace(rows, table_name)
             return
         setting = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(setting)
@@ -218,6 +228,19 @@ class CatalogSink:
         finally:
             self.spark.conf.set(setting, before)
 
+    def remove_load(self, table_name: str) -> None:
+        """Take out the rows of a fact table that carry this sink's load time: what a stopped write left behind."""
+        target, loaded = self.qualified(table_name), F.col("inserted_at") == F.lit(self.load_time).cast("timestamp")
+        if not self._in_folders:
+            self.spark.sql(f"DELETE FROM {target} WHERE inserted_at = timestamp_micros({_micros(self.load_time)})")
+            return
+        table = self.spark.table(target)
+        days = [r[DAY_COLUMN] for r in table.where(loaded).select(DAY_COLUMN).distinct().collect()]
+        if days:
+            touched = F.col(DAY_COLUMN).isin([d for d in days if d]) | (F.col(DAY_COLUMN).isNull() if None in days else F.lit(False))
+            rest = self._stored_rows(table.where(touched & ~loaded).drop(DAY_COLUMN), spec_for(table_name))
+            self._replace(rest, table_name, {f"{DAY_COLUMN}={d or _NO_DAY}" for d in days})
+
     def save(self, df: DataFrame, table_name: str, mode: str = "append") -> int:
         """Write ``df`` into a registered table, matching columns by name; returns rows written."""
         spec = spec_for(table_name)
@@ -232,7 +255,7 @@ class CatalogSink:
         observation = Observation(f"rows_{table_name}")
         observed = self._stored_rows(df, spec).observe(observation, F.count(F.lit(1)).alias("rows"))
         if mode == "overwrite" and self._in_folders and self.spark.table(target).inputFiles():
-            self._replace(observed, table_name, whole=True)
+            self._replace(observed, table_name, emptied=None)
         else:
             observed.write.insertInto(target, overwrite=(mode == "overwrite"))
         self.spark.catalog.refreshTable(target)
