@@ -29,11 +29,9 @@ def with_row_numbers(rows: DataFrame, order: Sequence[str], out: str = "row_numb
     ranged = salted.repartitionByRange(*order, "__salt").sortWithinPartitions(*order, "__salt").drop("__salt")
     placed = stored(ranged.withColumn("__place", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright("__place", _ROW_BITS)
-    counts = sorted((r["part"], r["n"]) for r in placed.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect())
-    firsts = itertools.accumulate((n for _, n in counts), initial=0)
-    starts = {p: first for (p, _), first in zip(counts, firsts)}
-    if not starts:
-        return placed.withColumn(out, F.col("__place")).drop("__place")
-    start_of = F.create_map(*[F.lit(x) for pair in starts.items() for x in pair])
+    counts = {r["part"]: r["n"] for r in placed.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect()}
+    # By range number, so that each row finds its range's first number in one step.
+    starts = itertools.accumulate((counts.get(p, 0) for p in range(max(counts, default=0))), initial=0)
+    start_of = F.array(*(F.lit(first).cast("long") for first in starts))
     within = F.col("__place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return placed.withColumn(out, (start_of[part] + within).cast("long")).drop("__place")
+    return placed.withColumn(out, start_of[part.cast("int")] + within).drop("__place")
