@@ -11,7 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import analytics, core, forecast, loads, lookups, network, quality, repair, sketches, usage
+from stationflow.plans import (analytics, core, features, forecast, loads, lookups, network, quality, quarantine, repair, revisions,
+                               sketches, usage)
 from stationflow.session import fresh_name, scratch_path
 from stationflow.sinks import jdbc
 from stationflow.sinks.catalog import CatalogSink
@@ -333,6 +334,26 @@ def readings_query_by_day_range(spark: SparkSession, data_dir: str, station_id:
     return lookups.readings_of_days(sink, station_id, first_day, last_day)
 
 
+def quarantining_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what the three tables can take, and set all other raw rows aside with their reasons."""
+    raw = loads.open_raw(spark, table_path(data_dir, "snapshots"))
+    return quarantine.quarantining_load(raw, _fresh_sink(spark, "quarantining"), scratch_path(spark, "quarantine"))
+
+
+def forecast_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each station at each full hour, and its bikes one hour later."""
+    return features.forecast_feature_table(snapshots(spark, data_dir))
+
+
+def releve_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every reading after the raw file and all later deliveries."""
+    path = scratch_path(spark, "revisions")
+    revisions.start_revisions(spark, path)
+    for batch_id, raw in loads.deliveries_of(snapshots(spark, data_dir), load_table(spark, data_dir, "snapshot_batches")):
+        revisions.apply_revisions(raw, batch_id, path)
+    return revisions.releve_revisions(spark, path)
+
+
 def saved_station_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables, then count the saved station table by its three-part name."""
     sink = _fresh_sink(spark, "notebook")
