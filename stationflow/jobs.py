@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import (analytics, core, features, forecast, loads, lookups, network, quality, quarantine, repair, revisions,
+from stationflow.plans import (analytics, core, drift, features, forecast, loads, lookups, network, quality, quarantine, repair, revisions,
                                sketches, usage)
 from stationflow.session import fresh_name, scratch_path
 from stationflow.sinks import jdbc
@@ -345,6 +345,11 @@ def forecast_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.forecast_feature_table(snapshots(spark, data_dir))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of each delivery depart from those of the raw file."""
+    return drift.delivery_drift(snapshots(spark, data_dir), load_table(spark, data_dir, "snapshot_batches"))
+
+
 def releve_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every reading after the raw file and all later deliveries."""
     path = scratch_path(spark, "revisions")

@@ -12,7 +12,7 @@ import math
 
 import pytest
 
-from stationflow.plans import analytics, core, features, lookups, quality, quarantine, repair, revisions
+from stationflow.plans import analytics, core, drift, features, lookups, quality, quarantine, repair, revisions
 from stationflow.session import fresh_name
 from stationflow.sinks.catalog import CatalogSink
 
@@ -167,3 +167,15 @@ def test_corrections_become_current_and_old_values_stay(spark, tmp_path):
         revisions.apply_revisions(reports(spark, deliveries[number]), number, path)
     assert in_order(revisions.releve_revisions(spark, path).collect()) == [
         (1, at(10), 1, 5, 5, 0, False), (1, at(10), 2, 7, 3, 0, False), (1, at(10), 3, 9, 1, 1, True), (1, at(12), 1, 3, 7, 1, True)]
+
+
+def test_drift_of_a_delivery(spark, raw):
+    columns = ", ".join(f"{c} double" for c in drift.MEASURES)
+    # Bikes before: 0, 0, 2, 3, 4, 5, 7, 8, 9.  Up to 3 it is 4 of 9 there and all here.
+    rows = [(1, 46.001, 7.0, None, float(b), 5.0, float("nan"), 1.0) for b in (0, 0, 3, 3)]
+    found = drift.delivery_drift(raw, spark.createDataFrame(rows, f"batch_id long, {columns}")).collect()
+    by_column = {r["column_name"]: (r["missing_before"], r["missing_now"], r["distance"]) for r in found}
+    assert len(found) == len(by_column) == 7
+    assert by_column["lat"] == (0, 0, 0) and by_column["lon"] == (0, 0, 1)
+    assert by_column["capacity"] == by_column["precip_mm"] == (0, 1, None)
+    assert by_column["bikes"] == pytest.approx((0, 0, 5 / 9))
