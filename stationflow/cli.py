@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from stationflow.plans import loads
+from stationflow.plans.quarantine import quarantining_load
 from stationflow.sinks.catalog import CatalogSink
 from stationflow.sources.raw import read_raw
 
@@ -25,6 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--raw", required=True,
                         help="raw snapshot file or folder; in incremental mode the first delivery")
     parser.add_argument("--landing", help="landing location for the raw copy (historical mode)")
+    parser.add_argument("--quarantine", help="historical mode: folder for raw rows that the tables cannot take")
     parser.add_argument("--catalog", default="spark_catalog")
     parser.add_argument("--database", default="velo")
     parser.add_argument("--format", default="parquet", help="table format of the catalog tables")
@@ -39,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     sink = CatalogSink(spark, args.database, catalog=args.catalog, fmt=args.format)
     if args.mode == "historical":
         raw = loads.open_raw(spark, args.raw, args.landing)
-        report = loads.historical_load(raw, sink, source=args.raw)
+        report = quarantining_load(raw, sink, args.quarantine) if args.quarantine else loads.historical_load(raw, sink, source=args.raw)
     else:
         folders = [args.raw, *args.deliveries]
         report = loads.incremental_load(((i, read_raw(spark, f)) for i, f in enumerate(folders)), sink)

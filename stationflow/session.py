@@ -36,6 +36,10 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+# Locations handed out by this process; nothing else is ever removed.
+_OWN: set[str] = set()
+
+
 def _remove(target: JavaObject, settings: JavaObject) -> None:
     target.getFileSystem(settings).delete(target, True)
 
@@ -48,10 +52,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """
     root = shared_dir(spark).rstrip("/")
     path = f"{root}/stationflow/{purpose}-{uuid.uuid4().hex[:12]}"
+    _OWN.add(path)
     atexit.register(_remove, spark._jvm.org.apache.hadoop.fs.Path(path), spark._jsc.hadoopConfiguration())
     return path
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a location from ``scratch_path`` that nothing reads any more."""
+    if path in _OWN:
+        _OWN.remove(path)
+        _remove(spark._jvm.org.apache.hadoop.fs.Path(path), spark._jsc.hadoopConfiguration())
+
+
 def stored(df: DataFrame, purpose: str, *folders: str) -> DataFrame:
     """``df`` computed once, written to the shared folder and read back.
 

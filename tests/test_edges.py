@@ -194,6 +194,10 @@ def test_command_line_modes(spark, frame, tmp_path, monkeypatch):
     cli.main(["--mode", "incremental", "--raw", paths[0], "--deliveries", *paths[1:], "--database", database])
     spark.catalog.refreshTable(f"{database}.releve")
     assert spark.table(f"{database}.releve").count() == 3
+    database, aside = fresh_name("cli"), str(tmp_path / "aside")
+    frame([report(1, 1, MARCH, 1), report(2, "x", MARCH, 1)]).write.parquet(str(tmp_path / "bad"))
+    cli.main(["--raw", str(tmp_path / "bad"), "--database", database, "--quarantine", aside])
+    assert spark.table(f"{database}.releve").count() == 1 and spark.read.parquet(aside).count() == 2
 
 
 def test_compaction_changes_files_and_no_row(spark, frame, tmp_path):
