@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.session import fresh_name, scratch_path, stored
+from stationflow.session import discard, fresh_name, scratch_path, stored
 from stationflow.sources.tables import load_table
 
 MIN_CHARS = 20
@@ -46,13 +46,14 @@ class LineRuns:
         self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._fan_in = fan_in
         self._levels: list[list[str]] = []
-        self._tables: list[str] = []
+        # Every table written so far, and where.
+        self._tables: dict[str, str] = {}
 
     def _write(self, lines: DataFrame) -> str:
         name = fresh_name("line_run")
-        self._tables.append(name)
+        self._tables[name] = scratch_path(self._spark, name)
         # In the shared folder: the session's warehouse may be one that only this machine sees.
-        (lines.repartition(self._buckets, *_KEY).write.format("parquet").option("path", scratch_path(self._spark, name))
+        (lines.repartition(self._buckets, *_KEY).write.format("parquet").option("path", self._tables[name])
          .bucketBy(self._buckets, *_KEY).sortBy(*_KEY).saveAsTable(name))
         return name
 
@@ -74,10 +75,14 @@ class LineRuns:
                 return
             merged, self._levels[level] = self._levels[level], []
             new = self._write(self._total(merged))
-            for name in merged:
-                self._spark.sql(f"DROP TABLE {name}")
+            self._drop(merged)
             level += 1
 
+    def _drop(self, names: list[str]) -> None:
+        for name in names:
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+            discard(self._spark, self._tables.pop(name))
+
     def _total(self, names: list[str]) -> DataFrame:
         rows = self._spark.table(names[0])
         for name in names[1:]:
@@ -90,9 +95,8 @@ class LineRuns:
 
     def close(self) -> None:
         """Drop all tables written so far."""
-        for name in self._tables:
-            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self._levels, self._tables = [], []
+        self._drop(list(self._tables))
+        self._levels = []
 
 
 def _repeated_lines(documents: DataFrame, batches: int, min_chars: int, min_documents: int) -> DataFrame:
