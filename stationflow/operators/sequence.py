frozen_stations: number readings and find run ends within one pass

Symptom: frozen_stations shuffled several times the data it read, and read the snapshots four times.
Evidence: numbering the readings, and finding each station's last run and last reading, joined the readings with themselves. Each branch needed other columns, so each had a scan and a shuffle of all rows of its own (3.8 million snapshots: 15.4 million rows read, 388 MB shuffled).
Fix: the join that brings each hourly slice its previous reading now also brings the number of earlier readings and the station's last reading time. A run's end comes from the next run's first reading, so the extra joins are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1225 -> 566 s, shuffle 4.18 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.33 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 5421 -> 2127 s, shuffle 26.45 -> 13.93 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 1.98 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 1368 -> 494 s, shuffle 4.03 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.33 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 738 -> 537 MB.

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(df: DataFrame, entity: str, order: str, columns: Sequence[str],
-                  bucket: str = "bucket", prefix: str = "prev_") -> DataFrame:
+def with_previous(df: DataFrame, entity: str, order: str, columns: Sequence[str], bucket: str = "bucket",
+                  prefix: str = "prev_", backwards: bool = False, places: bool = False) -> DataFrame:
     """Add the previous row's ``order`` and ``columns`` within each entity.
 
     ``df`` must hold one row per (entity, order) with non-null ``order``
@@ -26,18 +26,33 @@ def with_previous(df: DataFrame, entity: str, order: str, columns: Sequence[str]
     entity gets nulls.  When ``df`` is already hash-partitioned on
     (entity, bucket) and filtered to non-null entity and bucket, its shuffle
     is reused by both branches and the join only moves the small carry table.
+
+    With ``backwards``, the rows are taken from last to first, so each gets the
+    values of the next one.  With ``places``, the carry table also brings what
+    tells a row's place among the rows of its entity: ``inside``, its place in
+    its slice from 1, ``before``, the rows of earlier slices, and of the whole
+    entity ``total``, its rows, and ``final``, its last ``order``.
     """
     carried = [order, *columns]
-    in_bucket = Window.partitionBy(entity, bucket).orderBy(order)
+    direction = F.desc if backwards else F.asc
+    in_bucket = Window.partitionBy(entity, bucket).orderBy(direction(order))
     staged = df
     for c in carried:
         staged = staged.withColumn(prefix + c, F.lag(c).over(in_bucket))
     staged = staged.withColumn("__is_last", F.lead(order).over(in_bucket).isNull())
+    if places:
+        staged = staged.withColumn("inside", F.row_number().over(in_bucket))
 
     # The last row of each slice, shifted to the next non-empty slice of the entity.
-    lasts = staged.where("__is_last").select(entity, bucket, *carried)
-    across = Window.partitionBy(entity).orderBy(bucket)
-    carry = lasts.select(entity, bucket, *[F.lag(c).over(across).alias("__carry_" + c) for c in carried])
+    across = Window.partitionBy(entity).orderBy(direction(bucket))
+    found = [F.lag(c).over(across).alias("__carry_" + c) for c in carried]
+    if places:
+        # The last row's place in its slice is the size of the slice.
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        found += [F.coalesce(F.sum("inside").over(earlier), F.lit(0)).alias("before"),
+                  F.sum("inside").over(whole).alias("total"), F.last(order).over(whole).alias("final")]
+    carry = staged.where("__is_last").select(entity, bucket, *found)
 
     joined = (staged.drop("__is_last").join(carry, [entity, bucket], "left")
               .withColumn("__first_in_bucket", F.col(prefix + order).isNull()))

@@ -77,11 +77,11 @@ def top_empty_stations(raw: DataFrame, k: int = 10) -> DataFrame:
     return top.select("day", "rank", "station_id", "empty_share", "empty_readings", "readings")
 
 
-def consecutive_readings(raw: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
-    """Each timed reading with the station's previous reading (``prev_*`` columns)."""
+def consecutive_readings(raw: DataFrame, bucket_ms: int = MS_PER_HOUR, places: bool = False) -> DataFrame:
+    """Each timed reading with the station's previous reading (``prev_*`` columns), and with ``places`` its place."""
     readings = timed_readings(raw, bucket_ms)
     return with_previous(readings, "station_id", "ts_ms",
-                         ["num_bikes_available", "num_docks_available", "releve_time"])
+                         ["num_bikes_available", "num_docks_available", "releve_time"], places=places)
 
 
 def station_bike_flows(raw: DataFrame) -> DataFrame:
@@ -359,39 +359,30 @@ def capacity_mismatches(raw: DataFrame) -> DataFrame:
 
 
 def _numbered(readings: DataFrame) -> DataFrame:
-    """Add ``nth``, each reading's place in its station's sequence, from 1, by way of the slices in ``bucket``."""
-    sizes = readings.groupBy("station_id", "bucket").agg(F.count("*").alias("size"))
-    earlier = Window.partitionBy("station_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("station_id", "bucket", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    inside = F.row_number().over(Window.partitionBy("station_id", "bucket").orderBy("ts_ms"))
-    return (readings.withColumn("inside", inside).join(before, ["station_id", "bucket"])
-            .withColumn("nth", F.col("before") + F.col("inside")).drop("before", "inside"))
+    """Add ``nth``, each reading's place in its station's sequence, from 1, by way of its place in its slice."""
+    return readings.withColumn("nth", F.col("before") + F.col("inside")).drop("before", "inside")
 
 
 def frozen_stations(raw: DataFrame, min_ms: int = 12 * MS_PER_HOUR) -> DataFrame:
     """Periods of at least ``min_ms`` in which every reading of a station had the same bikes and docks.
 
     Only the readings that begin a run go on from the comparison of
-    neighbours; a run ends with the reading before the next one that begins a run.
+    neighbours; a run ends with the reading before the next one that begins a
+    run, or with the station's last.
     """
     values = ["num_bikes_available", "num_docks_available"]
-    readings = _numbered(consecutive_readings(raw))
+    readings = _numbered(consecutive_readings(raw, places=True))
     same = F.lit(True)
     for value in values:
         same = same & F.col(value).eqNullSafe(F.col(f"prev_{value}"))
     begins = readings.where(F.col("prev_ts_ms").isNull() | ~same).select(
-        "station_id", "ts_ms", "bucket", *values, "nth", F.col("prev_ts_ms").alias("ended_ms"))
-    closed = with_previous(begins, "station_id", "ts_ms", [*values, "nth"]).where(F.col("prev_ts_ms").isNotNull()).select(
-        "station_id", F.col("prev_ts_ms").alias("from_ms"), F.col("ended_ms").alias("to_ms"),
-        (F.col("nth") - F.col("prev_nth")).alias("readings"), *(F.col(f"prev_{v}").alias(v) for v in values))
-    last = begins.groupBy("station_id").agg(F.max_by(F.struct("ts_ms", "nth", *values), "ts_ms").alias("run"))
-    ends = readings.groupBy("station_id").agg(F.max("ts_ms").alias("to_ms"), F.max("nth").alias("total"))
-    still_open = last.join(ends, "station_id").select(
-        "station_id", F.col("run.ts_ms").alias("from_ms"), "to_ms", (F.col("total") - F.col("run.nth") + 1).alias("readings"),
-        *(F.col(f"run.{v}").alias(v) for v in values))
-    runs = closed.unionByName(still_open).where(F.col("to_ms") - F.col("from_ms") >= min_ms)
-    return runs.select("station_id", ms_to_ntz(F.col("from_ms")).alias("frozen_from"), ms_to_ntz(F.col("to_ms")).alias("frozen_to"),
-                       "readings", *values)
+        "station_id", "ts_ms", "bucket", *values, "nth", "total", "final", F.col("prev_ts_ms").alias("ended_ms"))
+    runs = with_previous(begins, "station_id", "ts_ms", ["ended_ms", "nth"], prefix="next_", backwards=True).select(
+        "station_id", F.col("ts_ms").alias("from_ms"), F.coalesce("next_ended_ms", "final").alias("to_ms"),
+        (F.coalesce("next_nth", F.col("total") + 1) - F.col("nth")).alias("readings"), *values)
+    return runs.where(F.col("to_ms") - F.col("from_ms") >= min_ms).select(
+        "station_id", ms_to_ntz(F.col("from_ms")).alias("frozen_from"), ms_to_ntz(F.col("to_ms")).alias("frozen_to"),
+        "readings", *values)
 
 
 def station_lost_demand(raw: DataFrame, max_gap_ms: int = MS_PER_HOUR) -> DataFrame:

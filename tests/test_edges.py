@@ -91,6 +91,31 @@ def test_a_run_of_equal_readings_crosses_midnight_and_gaps(frame):
                      (2, start, start + dt.timedelta(hours=13), 2, 3, 17)]
 
 
+@pytest.mark.parametrize("least", [0, 90 * MINUTE])
+def test_runs_of_equal_readings_by_plain_python(frame, least):
+    rng = random.Random(least)
+    rows = [report(i, rng.choice([1, 1, 1, 1, 2, 3]), MARCH + rng.randrange(300) * 7 * MINUTE, rng.choice([4, 4, 4, 5])) for i in range(400)]
+    rows += [report(500, 1, None, 4), report(501, 4, None, 4), report(502, 5, MARCH, 4), report(503, 5, MARCH, 9)]  # no time; one time twice
+    first = {}
+    for r in rows:
+        if r[7] is not None:
+            first.setdefault((int(r[1]), r[7]), int(r[6]))
+    expected = []
+    for (station, ms), bikes in sorted(first.items()):
+        if expected and expected[-1][0] == station and expected[-1][4] == bikes:
+            expected[-1][2:4] = ms, expected[-1][3] + 1
+        else:
+            expected.append([station, ms, ms, 1, bikes])
+    found = analytics.frozen_stations(frame(rows), min_ms=least).collect()
+    instant = lambda t: int(t.replace(tzinfo=dt.UTC).timestamp() * 1000)
+    assert sorted([r.station_id, instant(r.frozen_from), instant(r.frozen_to), r.readings, r.num_bikes_available] for r in found) == [
+        run for run in expected if run[2] - run[1] >= least]
+
+
+def test_no_readings_give_no_frozen_periods(frame):
+    assert analytics.frozen_stations(frame([]), min_ms=0).count() == 0
+
+
 def test_lost_demand_uses_the_rate_of_the_same_hour(frame):
     # From noon: 6 bikes leave in 30 minutes, then the station is empty for 20.
     rows = [report(1, 1, MARCH + 12 * HOUR, 6), report(2, 1, MARCH + 12 * HOUR + 30 * MINUTE, 0), report(3, 1, MARCH + 12 * HOUR + 50 * MINUTE, 1)]

@@ -38,6 +38,21 @@ def test_with_previous_equals_plain_lag(sequence_rows):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_with_previous_backwards_equals_plain_lead(sequence_rows):
+    got = with_previous(sequence_rows, "entity", "t", ["v"], prefix="next_", backwards=True).select("entity", "t", "next_t", "next_v")
+    w = Window.partitionBy("entity").orderBy("t")
+    expected = sequence_rows.select("entity", "t", F.lead("t").over(w), F.lead("v").over(w))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_places_count_the_rows_of_an_entity(sequence_rows):
+    got = with_previous(sequence_rows, "entity", "t", ["v"], places=True)
+    got = got.select("entity", "t", F.col("before") + F.col("inside"), "total", "final")
+    ordered, whole = Window.partitionBy("entity").orderBy("t"), Window.partitionBy("entity")
+    expected = sequence_rows.select("entity", "t", F.row_number().over(ordered), F.count("*").over(whole), F.max("t").over(whole))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 @pytest.mark.parametrize("block", [1, 7, 1 << 20])
 def test_max_before_equals_running_max(spark, block):
     rng = random.Random(block)

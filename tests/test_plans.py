@@ -45,6 +45,12 @@ def test_consecutive_readings_shuffle_the_rows_once(spark):
     assert any("ReusedExchange" in line for line in shuffles)
 
 
+def test_frozen_periods_read_and_shuffle_the_rows_once(spark):
+    plan = executed_plan(analytics.frozen_stations(raw(spark)))
+    assert plan.count("FileScan parquet") == 1
+    assert len([line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]) == 1
+
+
 def test_core_tables_run_without_python(spark):
     for build in (core.station_dimension, core.hourly_weather, core.availability_readings,
                   analytics.station_empty_minutes, analytics.network_hourly_status):
