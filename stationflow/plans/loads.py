historical_load_restart: check the file and build its tables once for all runs

Symptom: historical_load_restart read the whole snapshots file 18 times to run one load six times.
Evidence: each run checked all values again and sorted and shuffled the same rows again for every table it wrote. With 3.8 million snapshots, that was 101 million rows read and 612 MB shuffled.
Fix: loads.check_tables checks a file and builds its three tables; with keep=True it stores them, and historical_load takes the result in place of the raw rows. All six runs share it. The run log, the removal of a stopped write and every table write are as before. A load restarted in a new session still reads the file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2125 -> 1277 s, shuffle 6.74 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 3.09 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 10004 -> 4528 s, shuffle 41.48 -> 25.57 GB, spill 0.00 -> 0.00 GB, read 35.39 -> 18.79 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 3292 -> 1100 s, shuffle 6.65 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 3.00 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -13,6 +13,7 @@ import copy
 import datetime as dt
 import time
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,29 @@ def build_tables(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+@dataclass(frozen=True)
+class CheckedTables:
+    """The three tables of one raw input whose values can all be cast, and whether any is beyond the column limits."""
+
+    tables: dict[str, DataFrame]
+    beyond: bool
+
+
+def check_tables(raw: DataFrame, keep: bool = False) -> CheckedTables:
+    """Check every value of ``raw``, then build its three tables.
+
+    With ``keep`` they are computed once and stored, for loads that run more
+    than once in a session: into several sinks, or again after a stop.
+    """
+    uncastable, beyond = _inspect_values(raw)
+    if uncastable:
+        _refuse_uncastable(raw)
+    tables = build_tables(raw)
+    if keep:
+        tables = {name: stored(table, f"new-{name}") for name, table in tables.items()}
+    return CheckedTables(tables, beyond)
+
+
 def open_raw(spark: SparkSession, raw_path: str, landing_path: str | None = None) -> DataFrame:
     """Read the raw snapshots, first landing a copy at ``landing_path`` when one is given."""
     if landing_path is not None:
@@ -157,7 +181,7 @@ def _write_resumably(tables: dict[str, DataFrame], sink: CatalogSink, source: st
     return [(name, log.written[name]) for name in LOAD_ORDER]
 
 
-def historical_load(raw: DataFrame, sink: CatalogSink, source: str | None = None) -> DataFrame:
+def historical_load(raw: DataFrame | CheckedTables, sink: CatalogSink, source: str | None = None) -> DataFrame:
     """Rebuild all three tables from ``raw``: overwrite station, append meteo, append releve.
 
     Returns one row per table with the rows written.  Nothing is written
@@ -166,16 +190,14 @@ def historical_load(raw: DataFrame, sink: CatalogSink, source: str | None = None
 
     ``source`` names the file.  With it, a load that stopped part-way is
     finished by running it again, and stores no row twice; after a finished
-    load, another run appends again.
+    load, another run appends again.  Runs that share the result of
+    ``check_tables`` read the file only once between them.
     """
-    uncastable, beyond = _inspect_values(raw)
-    if uncastable:
-        _refuse_uncastable(raw)
+    new = raw if isinstance(raw, CheckedTables) else check_tables(raw)
     sink.ensure_namespace()
-    sink.ensure_tables(limits=not beyond)
-    tables = build_tables(raw)
-    written = _write_resumably(tables, sink, source) if source else _write_tables(tables, sink)
-    return _report(raw.sparkSession, written, "table_name string, rows_written bigint")
+    sink.ensure_tables(limits=not new.beyond)
+    written = _write_resumably(new.tables, sink, source) if source else _write_tables(new.tables, sink)
+    return _report(sink.spark, written, "table_name string, rows_written bigint")
 
 
 def integrity_counts(tables: dict[str, DataFrame], sink: CatalogSink) -> dict[str, tuple[int, int, int]]:

@@ -60,6 +60,38 @@ def test_a_stopped_load_is_finished_without_repeating_rows(spark, tmp_path, stop
             times = 3
 
 
+def test_runs_that_share_checked_tables_leave_the_file_alone(spark, tmp_path):
+    class Stopping(CatalogSink):
+        def save(self, df, table_name, mode="append"):
+            super().save(df, table_name, mode)
+            if table_name == "meteo":
+                raise Stopped
+
+    file = str(tmp_path / "raw")
+    rows = raw_rows(spark)
+    # Made-up odd rows: a report sent twice, one without name and position, and one with a capacity beyond 32 bits.
+    odd = spark.createDataFrame([(40, "1", "Made-up", 46.0, 6.0, 20.0, 1.0, MARCH + 7 * HOUR, 1.0, 0.0, 1.0), (41, "8", None, None, float("nan"), 20.0, 1.0, MARCH, None, None, None),
+                                 (42, "9", "Made-up", 46.0, 6.0, 4294967295.0, 1.0, None, 1.0, 0.0, 1.0)], RAW)
+    rows.unionByName(odd).write.parquet(file)
+    raw = spark.read.parquet(file)
+    new = loads.check_tables(raw, keep=True)
+    assert new.beyond and not {f for table in new.tables.values() for f in table.inputFiles()} & {*raw.inputFiles()}
+    shared = {"database": fresh_name("shared"), "location": str(tmp_path / "shared")}
+    with pytest.raises(Stopped):
+        loads.historical_load(new, Stopping(spark, **shared), source="file")
+    loads.historical_load(new, CatalogSink(spark, **shared), source="file")
+    plain = CatalogSink(spark, fresh_name("plain"), location=str(tmp_path / "plain"))
+    loads.historical_load(raw, plain)
+    for name in loads.LOAD_ORDER:
+        found, expected = (sink.table(name).drop("inserted_at") for sink in (CatalogSink(spark, **shared), plain))
+        assert expected.count() and found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+
+
+def test_checked_tables_refuse_a_value_that_is_no_number(spark):
+    with pytest.raises(loads.InvalidInput):
+        loads.check_tables(raw_rows(spark).withColumn("station_id", F.lit("seven")), keep=True)
+
+
 @pytest.fixture(scope="module")
 def daily(spark, tmp_path_factory):
     """Two stations with readings every eight hours for forty days; a third fell silent on the second day."""
