@@ -76,12 +76,12 @@ def _inspect_values(raw: DataFrame) -> tuple[bool, bool]:
     return bool(found[0]), bool(found[1])
 
 
-def build_tables(raw: DataFrame) -> dict[str, DataFrame]:
-    """The station, meteo and releve tables of one raw input."""
+def build_tables(raw: DataFrame, keep_key: bool = False) -> dict[str, DataFrame]:
+    """The station, meteo and releve tables of one raw input; with ``keep_key``, releve has the columns of ``core.READING_KEY``."""
     return {
         STATION: core.station_dimension(raw),
         METEO: core.hourly_weather(raw),
-        RELEVE: core.availability_readings(raw),
+        RELEVE: core.availability_readings(raw, keep_key=keep_key),
     }
 
 
@@ -246,9 +246,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, key: Iterable[str]) -> Colu
     return condition
 
 
-def unseen(new_rows: DataFrame, held: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``new_rows`` whose key the stored table does not hold; null parts match each other."""
+def unseen(new_rows: DataFrame, held: DataFrame, key: list[str], never_null: bool = False) -> DataFrame:
+    """Rows of ``new_rows`` whose key the stored table does not hold; null parts match each other.
+
+    ``never_null`` says that ``new_rows`` have no null parts, so a plain join does.
+    """
     stored_keys = held.select(*key)
+    if never_null:
+        return new_rows.join(stored_keys, key, "left_anti")
     return new_rows.join(stored_keys, _null_safe_on(new_rows, stored_keys, key), "left_anti")
 
 
@@ -291,10 +296,14 @@ def apply_delivery(raw: DataFrame, sink: CatalogSink) -> dict[str, int]:
     has_bad, days = inspect_delivery(raw)
     if has_bad:
         validate_casts(raw)
-    tables = build_tables(raw)
+    tables = build_tables(raw, keep_key=True)
     appended = {}
     for name in LOAD_ORDER:
-        new_rows = unseen(tables[name], stored_for(sink, name, days), TABLE_KEYS[name])
+        held = stored_for(sink, name, days)
+        if name == RELEVE:
+            new_rows = unseen(tables[name], core.with_time_key(held), core.READING_KEY, never_null=True)
+        else:
+            new_rows = unseen(tables[name], held, TABLE_KEYS[name])
         appended[name] = sink.save(new_rows, name, "append")
     return appended
 

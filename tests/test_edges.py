@@ -112,6 +112,18 @@ def test_runs_of_equal_readings_by_plain_python(frame, least):
         run for run in expected if run[2] - run[1] >= least]
 
 
+def test_a_missing_time_is_a_key_of_its_own_in_incremental_loads(frame, tmp_path):
+    rows = frame([report(1, 1, None, 1), report(2, 1, MARCH, 2)])
+    sink = CatalogSink(rows.sparkSession, fresh_name("timeless"), location=str(tmp_path / "store"))
+    loads.incremental_load([(0, rows)], sink)
+    # 1970 began at 0 ms: a time like any other.
+    later = frame([report(3, 1, None, 3), report(4, 1, 0, 4), report(5, 2, None, 5), report(6, 2, None, 6), report(7, 1, MARCH, 7)])
+    report_rows = loads.incremental_load([(1, later), (2, later)], sink).where("table_name = 'releve'").collect()
+    assert [r.rows_appended for r in report_rows] == [2, 0]
+    found = {(r.station_id, r.releve_time, r.num_bikes_available) for r in sink.table("releve").collect()}
+    assert found == {(1, None, 1), (1, dt.datetime(2025, 3, 1), 2), (1, dt.datetime(1970, 1, 1), 4), (2, None, 5)}
+
+
 def test_no_readings_give_no_frozen_periods(frame):
     assert analytics.frozen_stations(frame([]), min_ms=0).count() == 0
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from table_checks import sf_dir
 from stationflow import jobs
-from stationflow.plans import analytics, core, lookups
+from stationflow.plans import analytics, core, loads, lookups
 from stationflow.sources.tables import load_table
 
 
@@ -51,6 +51,13 @@ def test_frozen_periods_read_and_shuffle_the_rows_once(spark):
     assert len([line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]) == 1
 
 
+def test_new_readings_are_compared_with_stored_ones_where_the_dedup_left_them(spark):
+    new = core.availability_readings(raw(spark), keep_key=True)
+    held = core.with_time_key(load_table(spark, sf_dir("sf0.001"), "prior_releve")).hint("merge")
+    plan = executed_plan(loads.unseen(new, held, core.READING_KEY, never_null=True))
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2  # one for each side
+
+
 def test_core_tables_run_without_python(spark):
     for build in (core.station_dimension, core.hourly_weather, core.availability_readings,
                   analytics.station_empty_minutes, analytics.network_hourly_status):
